@@ -108,4 +108,8 @@ def encode_json_object(columns: Iterable[Column | str]) -> Column:
 
 def decode_changelog_value(value: Column, schema: T.StructType) -> Column:
     """Struct of a changelog value written by this library (lenient: bad fields become NULL)."""
-    return F.from_json(value, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(
+        value,
+        schema,
+        {"mode": "PERMISSIVE", "timestampFormat": EVENT_TIME_WRITE_FORMAT, "timeZone": "UTC"},
+    )

@@ -94,6 +94,17 @@ CHANGELOGS: dict[str, tuple[tuple[str, ...], T.StructType]] = {
     ),
 }
 
+# Per UTC event hour and channel: a changelog keyed by (hour, referrer).
+HOURLY_CONVERSION = T.StructType(
+    [
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("referrer", T.StringType()),
+        T.StructField("clicks", T.LongType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("conversion_rate", T.DoubleType()),
+    ]
+)
+
 # The five changelogs that are also served from a database table.
 SERVED_CHANGELOGS = (
     "retail_agg_orders_per_user",
