@@ -263,3 +263,25 @@ def _served_sql() -> str:
 
 
 SHOP_KPI_STREAMING_JOB_SQL = _served_sql()
+
+
+def stream_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen broker rules computed as a stream, each tick emitted once when it closes."""
+    from shoppulse.streaming import metric_rollup
+
+    run = _Run(spark, "stream_metric_rollup")
+    control, out, ckpt = run.path("control"), run.path("recorded"), run.path("checkpoint")
+    finish(metric_rollup.start_metric_rollup(spark, stream_table(spark, folder, "metric_samples"), control, out, ckpt))
+    metric_rollup.close_input(spark, control)
+    finish(metric_rollup.start_metric_rollup(spark, stream_table(spark, folder, "metric_samples"), control, out, ckpt))
+    return metric_rollup.read_rollup(spark, out)
+
+
+def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed records of the three event topics, as set aside by their ingest jobs."""
+    run = _Run(spark, "quarantine_bad_messages")
+    records = stream_table(spark, folder, "topic_messages")
+    paths = ingest.topic_paths(run.path("decoded"))
+    finish(*[ingest.start_topic_ingest(records, t, paths[t], run.path("checkpoint", t)) for t in schemas.EVENT_TOPICS])
+    parts = [ingest.read_quarantined(spark, paths[t], t) for t in schemas.EVENT_TOPICS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
