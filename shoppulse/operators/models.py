@@ -46,25 +46,39 @@ def user_behaviour_features(clicks: DataFrame, orders: DataFrame, payments: Data
     )
 
 
-def user_segments(
+def fit_user_segments(
     clicks: DataFrame, orders: DataFrame, payments: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30
-) -> DataFrame:
-    """(username, segment, clicks, orders, total_amount, distance): k-means segments of known users.
+) -> tuple[list[list[float]], DataFrame]:
+    """Fit k-means on standardised behaviour features.
 
-    Features are standardised before clustering; distance is the Euclidean distance
-    to the assigned segment's centre in that standardised space.
+    Returns the segment centres and (username, segment, clicks, orders,
+    total_amount, features) with features as the standardised array.
     """
     feats = user_behaviour_features(clicks, orders, payments)
     assembler = VectorAssembler(inputCols=["f_clicks", "f_orders", "f_amount"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
-    centres = model.stages[-1].clusterCenters()
-    scored = model.transform(feats)
-    centre_arr = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    point = vector_to_array("features")
+    centres = [[float(x) for x in c] for c in model.stages[-1].clusterCenters()]
+    scored = model.transform(feats).select(
+        "username", "segment", "clicks", "orders", "total_amount", vector_to_array("features").alias("features")
+    )
+    return centres, scored
+
+
+def user_segments(
+    clicks: DataFrame, orders: DataFrame, payments: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30
+) -> DataFrame:
+    """(username, segment, clicks, orders, total_amount, distance): k-means segments of known users.
+
+    distance is the Euclidean distance to the assigned segment's centre in the
+    standardised feature space.
+    """
+    centres, scored = fit_user_segments(clicks, orders, payments, k, seed, max_iter)
+    centre_arr = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     own = F.element_at(centre_arr, F.col("segment") + 1)
-    dist = F.sqrt(F.aggregate(F.zip_with(point, own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
+    sq = F.zip_with(F.col("features"), own, lambda a, b: (a - b) * (a - b))
+    dist = F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
     return scored.select("username", "segment", "clicks", "orders", "total_amount", dist.alias("distance"))
 
 
