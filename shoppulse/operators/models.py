@@ -54,7 +54,9 @@ def fit_user_segments(
     Returns the segment centres and (username, segment, clicks, orders,
     total_amount, features) with features as the standardised array.
     """
-    feats = user_behaviour_features(clicks, orders, payments)
+    # Training passes over the features many times; a reliable checkpoint means a lost
+    # executor costs a re-read of the features, not a recomputation from the events.
+    feats = user_behaviour_features(clicks, orders, payments).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=["f_clicks", "f_orders", "f_amount"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment")
@@ -119,7 +121,11 @@ def conversion_propensity(clicks: DataFrame, orders: DataFrame, holdout_percent:
     The model is fitted on users outside the hold-out; every user is scored, so
     hold-out rows measure accuracy on users the model has not seen.
     """
-    feats = propensity_features(clicks, orders).withColumn("holdout", holdout_flag(F.col("username"), holdout_percent))
+    feats = (
+        propensity_features(clicks, orders)
+        .withColumn("holdout", holdout_flag(F.col("username"), holdout_percent))
+        .checkpoint(eager=True)
+    )
     inputs = ["log_clicks"] + [c for c in feats.columns if c.startswith("share_")]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

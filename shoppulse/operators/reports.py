@@ -43,3 +43,14 @@ def report_revenue(revenue_by_user: DataFrame) -> DataFrame:
     return keep_fields(revenue_by_user, ["username", "total_amount"]).orderBy(
         F.desc_nulls_last("total_amount"), F.asc("username")
     )
+
+
+def orders_with_avg_from_tables(order_counts: DataFrame, avg_values: DataFrame) -> DataFrame:
+    """(username, total_orders, avg_order): served order counts joined with served averages.
+
+    The dashboard's own join of two per-user tables (inner, on username). Both
+    inputs have one row per user, so the join is a plain equi-join with no fan-out.
+    """
+    return order_counts.select("username", "total_orders").join(
+        avg_values.select("username", "avg_order"), "username", "inner"
+    )

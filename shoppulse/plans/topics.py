@@ -195,3 +195,55 @@ FROM l {join} r ON l.{key_name} = r.{key_name}
 
 USER_CONVERSION_FROM_CHANGELOGS_SQL = _join_sql("clicks_per_user", "orders_per_user", "username", "left")
 REFERRER_CONVERSION_FROM_CHANGELOGS_SQL = _join_sql("clicks_per_referrer", "orders_per_referrer", "referrer", "inner")
+
+
+# Dashboard reports read from the served tables, as the dashboards do: each served
+# table is the current state of its changelog, and the orders report joins two of them.
+def served_report_channel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels by served conversion rate, highest first."""
+    from shoppulse.operators import reports
+
+    return reports.report_channel_conversion(served_table("conversion_by_referrer")(spark, folder))
+
+
+def served_report_user_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by served conversion rate, highest first, users without orders last."""
+    from shoppulse.operators import reports
+
+    return reports.report_user_conversion(served_table("retail_conversion_rate")(spark, folder))
+
+
+def served_report_orders_and_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Served order counts joined with served average order values, most orders first."""
+    from shoppulse.operators import reports
+
+    joined = reports.orders_with_avg_from_tables(
+        served_table("retail_agg_orders_per_user")(spark, folder), served_table("retail_avg_order_value")(spark, folder)
+    )
+    return reports.report_orders_and_avg(joined)
+
+
+def served_report_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Served revenue per user, highest first."""
+    from shoppulse.operators import reports
+
+    return reports.report_revenue(served_table("retail_sales_revenue")(spark, folder))
+
+
+SERVED_REPORT_CHANNEL_CONVERSION_SQL = f"""
+SELECT referrer, conversion_rate FROM ({PUBLISH_REFERRER_CONVERSION_SQL})
+ORDER BY conversion_rate DESC NULLS LAST, referrer
+"""
+SERVED_REPORT_USER_CONVERSION_SQL = f"""
+SELECT username, conversion_rate FROM ({PUBLISH_USER_CONVERSION_SQL})
+ORDER BY conversion_rate DESC NULLS LAST, username
+"""
+SERVED_REPORT_ORDERS_AND_AVG_SQL = f"""
+SELECT a.username, a.total_orders, v.avg_order
+FROM ({PUBLISH_ORDER_COUNT_SQL}) a JOIN ({PUBLISH_AVG_ORDER_VALUE_SQL}) v ON a.username = v.username
+ORDER BY a.total_orders DESC NULLS LAST, a.username
+"""
+SERVED_REPORT_REVENUE_SQL = f"""
+SELECT username, total_amount FROM ({PUBLISH_REVENUE_SQL})
+ORDER BY total_amount DESC NULLS LAST, username
+"""

@@ -60,3 +60,13 @@ def finish(*queries: StreamingQuery) -> None:
     """Wait for backfill queries to stop; a failed query raises its error."""
     for q in queries:
         q.awaitTermination()
+
+
+def with_late_event_allowance(events: DataFrame, delay: str = "5 seconds", ts: str = "ts") -> DataFrame:
+    """Declare how far event time may run behind on a click or order stream.
+
+    The KPI jobs group by user or channel, never by event time, so the watermark
+    only bounds state of event-time operators added downstream: late rows are still
+    counted by every KPI.
+    """
+    return events.withWatermark(ts, delay)

@@ -154,3 +154,9 @@ def test_matches_reference_sql(spark, request, tables, name, ordered):
 def test_hourly_batch_matches_reference_sql(spark, small_tables):
     df = shop.hourly_conversion_by_referrer_batch(spark, small_tables)
     assert_matches_sql(df, small_tables, shop.HOURLY_CONVERSION_BY_REFERRER_SQL)
+
+
+def test_report_from_served_tables(spark, golden):
+    clicks, orders, payments = golden
+    joined = reports.orders_with_avg_from_tables(kpis.order_count_by_user(orders), kpis.avg_order_value(orders, payments))
+    assert rows(joined) == rows(kpis.orders_with_avg_value(orders, payments))

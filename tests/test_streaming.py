@@ -174,3 +174,15 @@ def test_metric_rollup_stream_emits_each_tick_once_and_equals_batch(spark, scrat
 )
 def test_stream_jobs_match_reference_sql_on_odd_rows(spark, odd_tables, job, sql):
     assert_matches_sql(job(spark, odd_tables), odd_tables, sql)
+
+
+def test_watermark_on_events_drops_no_late_row_from_kpis(spark, scratch):
+    from shoppulse.streaming.runner import with_late_event_allowance
+
+    path = os.path.join(scratch, "o")
+    _append(spark, path, [("u", _ts(10), 1, 1, "g")], schemas.ORDERS)
+    _append(spark, path, [("u", _ts(1, 2023), 2, 1, "g")], schemas.ORDERS)  # far behind the watermark
+    log = FileChangelog("orders_per_user", os.path.join(scratch, "log"))
+    stream = with_late_event_allowance(_stream(spark, path, schemas.ORDERS))
+    finish(kpi_jobs.start_orders_by_user(stream, log.write, os.path.join(scratch, "ck")))
+    assert [tuple(r) for r in changelog_rows(log.records(spark), log.name).collect()] == [("u", 2)]
