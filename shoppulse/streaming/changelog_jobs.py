@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoppulse import schemas
 from shoppulse.operators import changelogs
 from shoppulse.sources.sinks import FileServingTable, JdbcServingTable
 from shoppulse.sources.topics import distinct_records
@@ -72,20 +71,19 @@ def start_changelog_join(
     return start_changelog_job(out, [key_name], write, checkpoint, trigger)
 
 
-def start_user_conversion_from_changelogs(records, write, checkpoint, trigger=None) -> StreamingQuery:
+def start_user_conversion_from_changelogs(
+    records: DataFrame, write: ChangelogWriter, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """retail_conversion_rate from clicks_per_user left-joined with orders_per_user."""
-    return start_changelog_job_join(records, "clicks_per_user", "orders_per_user", "username", "left", write, checkpoint, trigger)
+    return start_changelog_join(
+        records, "clicks_per_user", "orders_per_user", "username", "left", "clicks", "orders", write, checkpoint, trigger
+    )
 
 
-def start_referrer_conversion_from_changelogs(records, write, checkpoint, trigger=None) -> StreamingQuery:
+def start_referrer_conversion_from_changelogs(
+    records: DataFrame, write: ChangelogWriter, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """conversion_by_referrer from clicks_per_referrer inner-joined with orders_per_referrer."""
-    return start_changelog_job_join(
-        records, "clicks_per_referrer", "orders_per_referrer", "referrer", "inner", write, checkpoint, trigger
+    return start_changelog_join(
+        records, "clicks_per_referrer", "orders_per_referrer", "referrer", "inner", "clicks", "orders", write, checkpoint, trigger
     )
-
-
-def start_changelog_job_join(records, left, right, key_name, how, write, checkpoint, trigger) -> StreamingQuery:
-    return start_changelog_join(records, left, right, key_name, how, "clicks", "orders", write, checkpoint, trigger)
-
-
-SERVED = schemas.SERVED_CHANGELOGS
