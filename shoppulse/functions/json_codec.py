@@ -35,11 +35,6 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
 
 
-def format_event_time(ts: Column) -> Column:
-    """UTC text 'yyyy-MM-dd HH:mm:ss.SSS' of a timestamp."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz")), EVENT_TIME_WRITE_FORMAT)
-
-
 def _kind(doc: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators.kpis import known_users
+from shoppulse.session import checkpoint_root
 from shoppulse.operators.summaries import user_kpi_summary
 
 # Channels and pages the shop uses; anything else is counted as "other".
@@ -56,6 +57,7 @@ def fit_user_segments(
     """
     # Training passes over the features many times; a reliable checkpoint means a lost
     # executor costs a re-read of the features, not a recomputation from the events.
+    checkpoint_root(clicks.sparkSession)
     feats = user_behaviour_features(clicks, orders, payments).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=["f_clicks", "f_orders", "f_amount"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
@@ -121,6 +123,7 @@ def conversion_propensity(clicks: DataFrame, orders: DataFrame, holdout_percent:
     The model is fitted on users outside the hold-out; every user is scored, so
     hold-out rows measure accuracy on users the model has not seen.
     """
+    checkpoint_root(clicks.sparkSession)
     feats = (
         propensity_features(clicks, orders)
         .withColumn("holdout", holdout_flag(F.col("username"), holdout_percent))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,16 +33,24 @@ def build_session(master: str | None = None, app_name: str = "shoppulse", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: stateful jobs need a shared folder for their "
-            "checkpoints and outputs"
-        )
-    return root
+    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
+
+    A local session without one gets a fresh folder of its own, also used for
+    ``DataFrame.checkpoint``; on a cluster the setting is required, because a
+    machine-local folder does not survive the loss of that machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="shoppulse-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: stateful jobs need a shared folder for their checkpoints and outputs"
+    )
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

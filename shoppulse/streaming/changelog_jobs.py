@@ -15,7 +15,7 @@ from shoppulse.operators import changelogs
 from shoppulse.sources.sinks import FileServingTable, JdbcServingTable
 from shoppulse.sources.topics import distinct_records
 from shoppulse.streaming.kpi_jobs import ChangelogWriter, start_changelog_job
-from shoppulse.streaming.runner import start_foreach_batch
+from shoppulse.streaming.runner import computed_once, start_foreach_batch
 
 REDELIVERY_HORIZON = "1 hour"
 
@@ -39,9 +39,10 @@ def start_publish(
     own = distinct_records(records.where(F.col("topic") == topic), redelivery_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if isinstance(table, FileServingTable):
-            table.reject(changelogs.rejected_records(batch, topic), batch_id)
-        table.upsert(changelogs.serving_changes(batch, topic), batch_id)
+        with computed_once(batch) as records_once:
+            if isinstance(table, FileServingTable):
+                table.reject(changelogs.rejected_records(records_once, topic), batch_id)
+            table.upsert(changelogs.serving_changes(records_once, topic), batch_id)
 
     return start_foreach_batch(own, handle, checkpoint, "append", trigger)
 

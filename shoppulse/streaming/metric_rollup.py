@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoppulse import schemas
 from shoppulse.operators.metrics import BROKER_RULES, recording_rules
 from shoppulse.schemas import SERIES_LABELS
-from shoppulse.streaming.runner import start_foreach_batch
+from shoppulse.streaming.runner import computed_once, start_foreach_batch
 
 OUT_OF_ORDER_ALLOWANCE = "10 minutes"
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -63,8 +63,9 @@ def start_metric_rollup(
     snapshot = streaming_snapshot(samples.unionByName(control), allowance)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rules = recording_rules(batch.where(F.col("metric").isNotNull()), BROKER_RULES)
-        rules.write.mode("overwrite").parquet(posixpath.join(output_path, f"batch_id={int(batch_id)}"))
+        with computed_once(batch.where(F.col("metric").isNotNull())) as snapshot_rows:
+            rules = recording_rules(snapshot_rows, BROKER_RULES)
+            rules.write.mode("overwrite").parquet(posixpath.join(output_path, f"batch_id={int(batch_id)}"))
 
     return start_foreach_batch(snapshot, handle, checkpoint, "append", trigger)
 

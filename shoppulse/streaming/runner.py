@@ -8,8 +8,10 @@ where the last committed micro-batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,3 +72,14 @@ def with_late_event_allowance(events: DataFrame, delay: str = "5 seconds", ts: s
     counted by every KPI.
     """
     return events.withWatermark(ts, delay)
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch that feeds several outputs, so its plan (state updates
+    included) runs once rather than once per output."""
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()

@@ -22,7 +22,6 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +31,7 @@ from shoppulse.functions.columns import ratio
 from shoppulse.operators.changelogs import encode_changelog
 from shoppulse.operators.kpis import avg_order_value_expr
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
-from shoppulse.streaming.runner import start_foreach_batch
+from shoppulse.streaming.runner import computed_once, start_foreach_batch
 
 USER, REFERRER = "user", "referrer"
 
@@ -107,9 +106,8 @@ def start_shop_kpis(
     """Keep the nine changelogs and the five served tables current from three typed event streams."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tables = changelog_rows(batch)
+        with computed_once(batch) as totals:
+            tables = changelog_rows(totals)
             for name, rows in tables.items():
                 keys, _ = schemas.CHANGELOGS[name]
                 if name in changelogs:
@@ -119,8 +117,6 @@ def start_shop_kpis(
                         "*", F.lit(False).alias("deleted"), F.lit(int(batch_id)).cast("long").alias("msg_offset")
                     )
                     served[name].upsert(changes, batch_id)
-        finally:
-            batch.unpersist()
 
     return start_foreach_batch(shop_totals(clicks, orders, payments), handle, checkpoint, "update", trigger)
 

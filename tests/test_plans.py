@@ -48,3 +48,33 @@ def test_kpis_shuffle_once_and_read_only_needed_columns(spark, small_tables, nam
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))):
         read |= {f.split(":")[0] for f in schema.split(",")}
     assert read == columns
+
+
+@pytest.mark.parametrize("name", ["daily_shop_totals", "hourly_conversion_by_referrer_batch"])
+def test_time_buckets_are_utc_in_any_session_zone(spark, small_tables, name):
+    from tests.oracle import assert_matches_sql
+
+    sql = shop.DAILY_SHOP_TOTALS_SQL if name == "daily_shop_totals" else shop.HOURLY_CONVERSION_BY_REFERRER_SQL
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = getattr(shop, name)(spark, small_tables)
+        if "hour" in df.columns:
+            df = df.selectExpr("unix_micros(hour) AS hour_us", "referrer", "clicks", "orders", "conversion_rate")
+            sql = f"SELECT epoch_us(hour) AS hour_us, referrer, clicks, orders, conversion_rate FROM ({sql})"
+        assert_matches_sql(df, small_tables, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_metric_ticks_are_utc_minutes_in_any_session_zone(spark, small_tables):
+    from tests.oracle import assert_matches_sql
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        df = pm.metric_snapshot(spark, small_tables).selectExpr("unix_micros(eval_ts) AS t", "metric", "kafka_cluster_id", "kafka_broker_id", "topic", "`partition`", "value")
+        sql = f'SELECT epoch_us(eval_ts) AS t, metric, kafka_cluster_id, kafka_broker_id, topic, "partition", value FROM ({pm.METRIC_SNAPSHOT_SQL})'
+        assert_matches_sql(df, small_tables, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
