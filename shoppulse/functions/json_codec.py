@@ -36,7 +36,12 @@ def parse_event_time(text: Column) -> Column:
 
 
 def _kind(doc: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
+
+
+def _get(doc: Column, field: str, type_name: str) -> Column:
+    # try_: a value out of the target range must mark the record malformed, not fail the job.
+    return F.try_variant_get(doc, f"$.{field}", type_name)
 
 
 def _absent(kind: Column) -> Column:
@@ -48,20 +53,24 @@ def _decode_field(doc: Column, name: str, data_type: T.DataType) -> tuple[Column
     kind = _kind(doc, name)
     absent = _absent(kind)
     if isinstance(data_type, T.StringType):
-        return F.variant_get(doc, f"$.{name}", "string"), absent | (kind == "STRING")
+        return F.when(kind == "STRING", _get(doc, name, "string")), absent | (kind == "STRING")
     if isinstance(data_type, T.TimestampType):
-        text = F.when(kind == "STRING", F.variant_get(doc, f"$.{name}", "string"))
+        text = F.when(kind == "STRING", _get(doc, name, "string"))
         value = parse_event_time(text)
         return value, absent | value.isNotNull()
     if isinstance(data_type, T.LongType):
-        return F.variant_get(doc, f"$.{name}", "bigint"), absent | kind.isin(*_INTEGER_KINDS)
+        value = _get(doc, name, "bigint")
+        fits = kind.isin(*_INTEGER_KINDS) & value.isNotNull()
+        return F.when(fits, value), absent | fits
     if isinstance(data_type, T.IntegerType):
-        wide = F.variant_get(doc, f"$.{name}", "bigint")
+        wide = _get(doc, name, "bigint")
         fits = kind.isin(*_INTEGER_KINDS) & wide.between(_INT32_MIN, _INT32_MAX)
         return F.when(fits, wide.cast("int")), absent | fits
     if isinstance(data_type, T.DoubleType):
         numeric = kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-        return F.when(numeric, F.variant_get(doc, f"$.{name}", "double")), absent | numeric
+        value = _get(doc, name, "double")
+        fits = numeric & value.isNotNull()
+        return F.when(fits, value), absent | fits
     raise TypeError(f"unsupported field type {data_type!r} for {name}")
 
 

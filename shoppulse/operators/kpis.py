@@ -137,9 +137,10 @@ def avg_order_value_expr(n: Column, k: Column, m: Column, s: Column) -> Column:
     """Sum of amount over count of order ids across all n*m order-payment pairs.
 
     Each payment pairs with n orders and each order id with m payments, so the
-    ratio is n*S / (k*m); NULL when k = 0 or every amount is NULL.
+    ratio is n*S / (k*m); NULL when k = 0 or every amount is NULL. The product
+    k*m is formed in double: for a very active user it can exceed 64-bit integers.
     """
-    return F.try_divide(n * s, (k * m).cast("double"))
+    return F.try_divide(n * s, k.cast("double") * m.cast("double"))
 
 
 def avg_order_value(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -104,3 +104,17 @@ def test_file_changelog_round_trip_keeps_null_keys(spark, scratch):
 
 def test_empty_file_changelog_reads_empty(spark, scratch):
     assert FileChangelog("clicks_per_user", f"{scratch}/none").records(spark).count() == 0
+
+
+def test_jdbc_served_table_statements():
+    from shoppulse.sources.sinks import JdbcServingTable
+
+    statements = []
+    keys, schema = schemas.CHANGELOGS["conversion_by_referrer"]
+    table = JdbcServingTable("jdbc:none", "conversion_by_referrer", keys, schema, statements.append)
+    table.create_if_missing()
+    merge = table.merge_sql("stage")
+    assert 'PRIMARY KEY ("referrer")' in statements[0]
+    assert 'ON t."referrer" = s."referrer"' in merge
+    assert 'WHEN MATCHED AND s."deleted" THEN DELETE' in merge
+    assert 'WHEN NOT MATCHED AND NOT s."deleted" THEN INSERT' in merge

@@ -78,3 +78,10 @@ def test_metric_ticks_are_utc_minutes_in_any_session_zone(spark, small_tables):
         assert_matches_sql(df, small_tables, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("name", ["conversion_by_user", "user_kpi_summary", "clicks_by_referrer"])
+def test_hot_keys_are_reduced_before_the_shuffle(spark, small_tables, name):
+    plan = _plan(getattr(shop, name)(spark, small_tables))
+    before_exchange = plan[plan.index("Exchange"):]
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*\], functions=\[partial_", before_exchange)
