@@ -117,11 +117,12 @@ def holdout_flag(username: Column, percent: int = 20) -> Column:
     return F.pmod(F.xxhash64(username), F.lit(100)) < percent
 
 
-def conversion_propensity(clicks: DataFrame, orders: DataFrame, holdout_percent: int = 20) -> DataFrame:
+def conversion_propensity(clicks: DataFrame, orders: DataFrame, holdout_percent: int = 0) -> DataFrame:
     """(username, clicks, ordered, propensity, holdout): logistic-regression score of each clicking user.
 
-    The model is fitted on users outside the hold-out; every user is scored, so
-    hold-out rows measure accuracy on users the model has not seen.
+    The model is fitted on every clicking user outside the hold-out (by default there
+    is none) and every user is scored, so with a hold-out its rows measure accuracy on
+    users the model has not seen.
     """
     checkpoint_root(clicks.sparkSession)
     feats = (

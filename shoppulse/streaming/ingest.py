@@ -23,9 +23,15 @@ REDELIVERY_HORIZON = "1 hour"
 TYPED, QUARANTINED = "typed", "quarantined"
 
 
-def decoded_for_storage(records: DataFrame, topic: str, redelivery_horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Decoded records of one topic with a status column; raw text kept only for malformed ones."""
-    decoded = decode_topic(distinct_records(records, redelivery_horizon), topic)
+def decoded_for_storage(records: DataFrame, topic: str, redelivery_horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
+    """Decoded records of one topic with a status column; raw text kept only for malformed ones.
+
+    With ``redelivery_horizon=None`` records are not de-duplicated: right for a Kafka
+    source, which never delivers the same (topic, partition, offset) twice to one
+    checkpointed query, and saves the de-duplication shuffle and state.
+    """
+    unique = distinct_records(records, redelivery_horizon) if redelivery_horizon else records
+    decoded = decode_topic(unique, topic)
     fields = [f.name for f in schemas.EVENT_SCHEMAS[topic].fields]
     return decoded.select(
         "topic",
@@ -43,7 +49,7 @@ def start_topic_ingest(
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    redelivery_horizon: str = REDELIVERY_HORIZON,
+    redelivery_horizon: str | None = REDELIVERY_HORIZON,
 ) -> StreamingQuery:
     """Decode one event topic from a record stream into path (partitioned by status)."""
     out = decoded_for_storage(records.where(F.col("topic") == topic), topic, redelivery_horizon)

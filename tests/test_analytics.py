@@ -83,9 +83,16 @@ def test_kmeans_assigns_every_user_to_its_nearest_centre(spark, small_tables):
 
 def test_propensity_model_ranks_held_out_users(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    scored = analytics.conversion_propensity_model(spark, folder)
+    scored = models.conversion_propensity(_read(spark, folder, "web_clicks"), _read(spark, folder, "web_orders"), holdout_percent=20)
     holdout = scored.where("holdout").withColumn("label", F.col("ordered").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="propensity", labelCol="label").evaluate(holdout)
     assert holdout.count() > 50
     assert auc > 0.75
     assert scored.where("propensity < 0 OR propensity > 1").count() == 0
+
+
+def test_propensity_job_scores_every_clicking_user(spark, small_tables):
+    scored = analytics.conversion_propensity_model(spark, small_tables)
+    clicking = _read(spark, small_tables, "web_clicks").where("username IS NOT NULL").select("username").distinct()
+    assert scored.count() == clicking.count()
+    assert scored.where("holdout").count() == 0
