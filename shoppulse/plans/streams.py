@@ -212,12 +212,8 @@ def referrer_conversion_from_changelogs(spark: SparkSession, folder: str) -> Dat
 def shop_kpi_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole shop job: decode three topics, keep nine changelogs, publish five served tables."""
     run = _Run(spark, "shop_kpi_streaming_job")
-    records = stream_table(spark, folder, "topic_messages")
-    paths = ingest.topic_paths(run.path("decoded"))
-    finish(*[ingest.start_topic_ingest(records, t, paths[t], run.path("checkpoint", "ingest", t)) for t in schemas.EVENT_TOPICS])
-    logs, served = shop_job.outputs_under(run.path("outputs"))
-    typed = [ingest.stream_typed(spark, paths[t], t) for t in schemas.EVENT_TOPICS]
-    finish(shop_job.start_shop_kpis(*typed, logs, served, run.path("checkpoint", "kpis")))
+    finish(*shop_job.start_shop_pipeline(spark, stream_table(spark, folder, "topic_messages"), run.root))
+    _, served = shop_job.outputs_under(run.root)
     return shop_job.served_long_table(served, spark)
 
 

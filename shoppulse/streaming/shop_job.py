@@ -22,7 +22,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +31,8 @@ from shoppulse.functions.columns import ratio
 from shoppulse.operators.changelogs import encode_changelog
 from shoppulse.operators.kpis import avg_order_value_expr
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
-from shoppulse.streaming.runner import computed_once, start_foreach_batch
+from shoppulse.streaming import ingest
+from shoppulse.streaming.runner import BACKFILL, computed_once, start_foreach_batch
 
 USER, REFERRER = "user", "referrer"
 
@@ -154,3 +155,37 @@ def served_long_table(served: Mapping[str, FileServingTable], spark) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def start_shop_pipeline(
+    spark: SparkSession,
+    records: DataFrame,
+    root: str,
+    trigger: dict | None = None,
+    redelivery_horizon: str | None = ingest.REDELIVERY_HORIZON,
+) -> list[StreamingQuery]:
+    """Start the whole shop job over a raw record stream: three ingest queries and the KPI query.
+
+    Outputs live under root: ``decoded/<topic>`` (typed and quarantined records),
+    ``changelogs/<name>`` and ``served/<name>``, with checkpoints under
+    ``checkpoint/``. The ingest queries commit a first micro-batch before the KPI
+    query starts, so the typed tables it streams from exist. With the default
+    available-now trigger every query replays what is available and stops;
+    with a processing-time trigger they keep running and stay current.
+    """
+    paths = ingest.topic_paths(posixpath.join(root, "decoded"))
+    ingests = [
+        ingest.start_topic_ingest(
+            records, t, paths[t], posixpath.join(root, "checkpoint", "ingest", t), trigger, redelivery_horizon
+        )
+        for t in schemas.EVENT_TOPICS
+    ]
+    for q in ingests:
+        if (trigger or BACKFILL).get("availableNow"):
+            q.awaitTermination()
+        else:
+            q.processAllAvailable()
+    logs, served = outputs_under(root)
+    typed = [ingest.stream_typed(spark, paths[t], t) for t in schemas.EVENT_TOPICS]
+    kpis = start_shop_kpis(*typed, logs, served, posixpath.join(root, "checkpoint", "kpis"), trigger)
+    return [*ingests, kpis]

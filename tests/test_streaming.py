@@ -186,3 +186,51 @@ def test_watermark_on_events_drops_no_late_row_from_kpis(spark, scratch):
     stream = with_late_event_allowance(_stream(spark, path, schemas.ORDERS))
     finish(kpi_jobs.start_orders_by_user(stream, log.write, os.path.join(scratch, "ck")))
     assert [tuple(r) for r in changelog_rows(log.records(spark), log.name).collect()] == [("u", 2)]
+
+
+def test_shop_pipeline_stays_current_while_running(spark, scratch):
+    from shoppulse.streaming.shop_job import outputs_under, served_long_table, start_shop_pipeline
+
+    src = os.path.join(scratch, "records")
+    ts = dt.datetime(2026, 2, 1, tzinfo=UTC)
+
+    def records(offset, rows):
+        return [(topic, 0, offset + i, None, value, ts) for i, (topic, value) in enumerate(rows)]
+
+    # Made-up raw records of the three event topics.
+    _append(
+        spark,
+        src,
+        records(0, [
+            ("retail_clicks", '{"username":"u1","ts":"2026-02-01 10:00:00","referrer":"google"}'),
+            ("retail_clicks", '{"username":"u1","ts":"2026-02-01 10:00:01","referrer":"google"}'),
+            ("retail_orders", '{"username":"u1","ts":"2026-02-01 10:00:01","order_id":7,"referrer":"google"}'),
+            ("retail_payments", '{"username":"u1","ts":"2026-02-01 10:00:02","amount":10.0}'),
+            ("retail_orders", '{"order_id":"8"}'),
+        ]),
+        schemas.TOPIC_RECORDS,
+    )
+    root = os.path.join(scratch, "job")
+    stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src)
+    queries = start_shop_pipeline(spark, stream, root, trigger={"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        served = {(r.served_table, r.key): r for r in served_long_table(outputs_under(root)[1], spark).collect()}
+        assert served[("conversion_by_referrer", "google")].conversion_rate == 0.5
+        assert served[("retail_avg_order_value", "u1")].avg_order == 10.0
+        _append(
+            spark,
+            src,
+            records(100, [("retail_orders", '{"username":"u1","ts":"2026-02-01 11:00:00","order_id":9,"referrer":"google"}')]),
+            schemas.TOPIC_RECORDS,
+        )
+        for q in queries:
+            q.processAllAvailable()
+        served = {(r.served_table, r.key): r for r in served_long_table(outputs_under(root)[1], spark).collect()}
+        assert served[("conversion_by_referrer", "google")].conversion_rate == 1.0
+        assert served[("retail_agg_orders_per_user", "u1")].total_orders == 2
+        assert served[("retail_avg_order_value", "u1")].avg_order == 10.0
+    finally:
+        for q in queries:
+            q.stop()
