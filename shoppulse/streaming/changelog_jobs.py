@@ -1,8 +1,9 @@
 """Streaming jobs over keyed changelogs: publishing to served tables and joining changelogs.
 
 Changelog records arrive as a stream of (topic, msg_partition, msg_offset, key,
-value, msg_ts). Redelivered copies of a record are dropped within a horizon of
-broker append time before anything is applied.
+value, msg_ts). Both jobs keep, per key, the record with the highest offset, so a
+redelivered copy (same offset, same value) changes nothing and needs no separate
+de-duplication step or state.
 """
 
 from __future__ import annotations
@@ -13,20 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators import changelogs
 from shoppulse.sources.sinks import FileServingTable, JdbcServingTable
-from shoppulse.sources.topics import distinct_records
 from shoppulse.streaming.kpi_jobs import ChangelogWriter, start_changelog_job
 from shoppulse.streaming.runner import computed_once, start_foreach_batch
 
-REDELIVERY_HORIZON = "1 hour"
-
-
 def start_publish(
     records: DataFrame,
     topic: str,
     table: FileServingTable | JdbcServingTable,
     checkpoint: str,
     trigger: dict | None = None,
-    redelivery_horizon: str = REDELIVERY_HORIZON,
 ) -> StreamingQuery:
     """Keep a served table equal to a keyed changelog by upserting and deleting by key.
 
@@ -36,7 +32,7 @@ def start_publish(
     """
     if isinstance(table, JdbcServingTable):
         table.create_if_missing()
-    own = distinct_records(records.where(F.col("topic") == topic), redelivery_horizon)
+    own = records.where(F.col("topic") == topic)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as records_once:
@@ -58,7 +54,6 @@ def start_changelog_join(
     write: ChangelogWriter,
     checkpoint: str,
     trigger: dict | None = None,
-    redelivery_horizon: str = REDELIVERY_HORIZON,
 ) -> StreamingQuery:
     """Join two keyed changelogs' current states into a third changelog, deletes included.
 
@@ -66,7 +61,7 @@ def start_changelog_join(
     either side revises the joined row, and a key that loses a required side is
     deleted downstream rather than left stale.
     """
-    own = distinct_records(records.where(F.col("topic").isin(left_topic, right_topic)), redelivery_horizon)
+    own = records.where(F.col("topic").isin(left_topic, right_topic))
     joined = changelogs.join_changelogs(own, left_topic, right_topic, key_name, how, left_field, right_field)
     out = joined.withColumnRenamed("deleted", "_deleted")
     return start_changelog_job(out, [key_name], write, checkpoint, trigger)
