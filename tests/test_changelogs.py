@@ -118,3 +118,12 @@ def test_jdbc_served_table_statements():
     assert 'ON t."referrer" = s."referrer"' in merge
     assert 'WHEN MATCHED AND s."deleted" THEN DELETE' in merge
     assert 'WHEN NOT MATCHED AND NOT s."deleted" THEN INSERT' in merge
+
+
+def test_encoded_row_without_orders_is_an_update_not_a_delete(spark):
+    rows = spark.createDataFrame([("u2", 1, None, None)], "username string, clicks bigint, orders bigint, conversion_rate double")
+    rec = changelogs.encode_changelog(rows, ["username"]).first()
+    assert json.loads(rec.key) == {"username": "u2"}
+    assert rec.value is not None and json.loads(rec.value) == {"username": "u2", "clicks": 1, "orders": None, "conversion_rate": None}
+    deleted = rows.withColumn("_deleted", F.lit(True))
+    assert changelogs.encode_changelog(deleted, ["username"]).first().value is None
