@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,61 +35,92 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
 
 
+# Spark's JSON parsers stop after the first complete value and ignore what follows,
+# so '{} {}' or '{"a":1} junk' would parse. The record is therefore parsed inside an
+# array followed by a sentinel element: it is a single value exactly when the array
+# holds that value and then the sentinel. A stray ']' in the record could close the
+# array early, so records containing ']' are confirmed with a second sentinel; no
+# text can satisfy both.
+_SENTINEL_A = "end-of-record-a"
+_SENTINEL_B = "end-of-record-b"
+
+
+def _wrapped(value: Column, sentinel: str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{sentinel}"]')))
+
+
+def _ends_with(wrapped: Column, sentinel: str) -> Column:
+    second = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(sentinel)
+    no_third = F.schema_of_variant(F.try_variant_get(wrapped, "$[2]", "variant")).isNull()
+    return second & no_third
+
+
 def _kind(doc: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.try_variant_get(doc, f"$[0].{field}", "variant"))
 
 
 def _get(doc: Column, field: str, type_name: str) -> Column:
     # try_: a value out of the target range must mark the record malformed, not fail the job.
-    return F.try_variant_get(doc, f"$.{field}", type_name)
-
-
-def _absent(kind: Column) -> Column:
-    return kind.isNull() | (kind == _JSON_NULL)
+    return F.try_variant_get(doc, f"$[0].{field}", type_name)
 
 
-def _decode_field(doc: Column, name: str, data_type: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one declared field of a JSON object."""
-    kind = _kind(doc, name)
-    absent = _absent(kind)
+def _decode_field(doc: Column, kind: Column, name: str, data_type: T.DataType) -> tuple[Column, Column]:
+    """(value, ok) for one declared field, given its JSON kind."""
+    absent = kind.isNull() | (kind == _JSON_NULL)
     if isinstance(data_type, T.StringType):
         return F.when(kind == "STRING", _get(doc, name, "string")), absent | (kind == "STRING")
     if isinstance(data_type, T.TimestampType):
-        text = F.when(kind == "STRING", _get(doc, name, "string"))
-        value = parse_event_time(text)
+        value = parse_event_time(F.when(kind == "STRING", _get(doc, name, "string")))
         return value, absent | value.isNotNull()
     if isinstance(data_type, T.LongType):
-        value = _get(doc, name, "bigint")
-        fits = kind.isin(*_INTEGER_KINDS) & value.isNotNull()
-        return F.when(fits, value), absent | fits
+        value = F.when(kind.isin(*_INTEGER_KINDS), _get(doc, name, "bigint"))
+        return value, absent | value.isNotNull()
     if isinstance(data_type, T.IntegerType):
-        wide = _get(doc, name, "bigint")
-        fits = kind.isin(*_INTEGER_KINDS) & wide.between(_INT32_MIN, _INT32_MAX)
-        return F.when(fits, wide.cast("int")), absent | fits
+        wide = F.when(kind.isin(*_INTEGER_KINDS), _get(doc, name, "bigint"))
+        value = F.when(wide.between(_INT32_MIN, _INT32_MAX), wide.cast("int"))
+        return value, absent | value.isNotNull()
     if isinstance(data_type, T.DoubleType):
         numeric = kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-        value = _get(doc, name, "double")
-        fits = numeric & value.isNotNull()
-        return F.when(fits, value), absent | fits
+        value = F.when(numeric, _get(doc, name, "double"))
+        return value, absent | value.isNotNull()
     raise TypeError(f"unsupported field type {data_type!r} for {name}")
 
 
-def decode_json_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
+def decode_json_records(df: DataFrame, schema: T.StructType, value_col: str = "value") -> DataFrame:
     """Decode a JSON text column against a declared schema.
 
-    Returns (row, well_formed): row is a struct of the schema's fields, NULL when the
-    record is malformed; well_formed is true exactly when the text is one JSON object
-    whose declared fields, where present and not null, have the declared kind.
+    Returns df with ``well_formed`` and the schema's fields added (all NULL when the
+    record is malformed). A record is well formed exactly when its text is one JSON
+    object (white space around it allowed, nothing else) whose declared fields, where
+    present and not null, have the declared kind. The text is parsed once, and each
+    field's kind is computed once, in stacked projections.
     """
-    doc = F.try_parse_json(value)
-    is_object = doc.isNotNull() & value.rlike(r"^[ \t\r\n]*\{")
-    values, checks = [], [is_object]
-    for field in schema.fields:
-        v, ok = _decode_field(doc, field.name, field.dataType)
-        values.append(v.alias(field.name))
-        checks.append(ok)
-    well_formed = F.coalesce(_all(checks), F.lit(False))
-    return F.when(well_formed, F.struct(*values)), well_formed
+    value = F.col(value_col)
+    keep = df.columns
+    parsed = df.select("*", _wrapped(value, _SENTINEL_A).alias("_doc"))
+    doc = F.col("_doc")
+    single = _ends_with(doc, _SENTINEL_A) & F.when(F.instr(value, "]") == 0, F.lit(True)).otherwise(
+        _ends_with(_wrapped(value, _SENTINEL_B), _SENTINEL_B)
+    )
+    is_object = doc.isNotNull() & single & value.rlike(r"^[ \t\r\n]*\{")
+    kinds = parsed.select(
+        "*", is_object.alias("_is_object"), *[_kind(doc, f.name).alias(f"_kind_{f.name}") for f in schema.fields]
+    )
+    fields = [
+        _decode_field(doc, F.col(f"_kind_{f.name}"), f.name, f.dataType) for f in schema.fields
+    ]
+    typed = kinds.select(
+        *keep,
+        F.col("_is_object"),
+        *[v.alias(f"_value_{f.name}") for (v, _), f in zip(fields, schema.fields)],
+        *[ok.alias(f"_ok_{f.name}") for (_, ok), f in zip(fields, schema.fields)],
+    )
+    well_formed = F.coalesce(_all([F.col("_is_object"), *[F.col(f"_ok_{f.name}") for f in schema.fields]]), F.lit(False))
+    return typed.select(
+        *keep,
+        well_formed.alias("well_formed"),
+        *[F.when(well_formed, F.col(f"_value_{f.name}")).alias(f.name) for f in schema.fields],
+    )
 
 
 def _all(conditions: Sequence[Column]) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
-from shoppulse.functions.json_codec import decode_json_object, encode_json_object
+from shoppulse.functions.json_codec import decode_json_records, encode_json_object
 
 RECORD_ID = ("topic", "msg_partition", "msg_offset")
 
@@ -53,10 +53,11 @@ def kafka_topic_records(
 
 
 def distinct_records(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """One row per record id.
+    """One row per record id (topic, msg_partition, msg_offset).
 
-    On a batch table this is an exact de-duplication. On a stream, pass the horizon
-    within which a redelivered copy can follow the original (by broker append time):
+    On a batch table this is an exact de-duplication (an aggregation whose partial
+    step drops copies before the shuffle). On a stream, pass the horizon within which
+    a redelivered copy can follow the original by broker append time (``msg_ts``):
     state is then kept only for that long, and an older copy is dropped as late.
     """
     if records.isStreaming:
@@ -69,15 +70,13 @@ def distinct_records(records: DataFrame, redelivery_horizon: str | None = None)
 def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     """Every record of one event topic with its typed row and a well-formed flag.
 
-    Returns (topic, msg_partition, msg_offset, value, well_formed, <schema fields>).
+    Returns (topic, msg_partition, msg_offset, msg_ts, value, well_formed, <schema
+    fields>). Decoding is a per-record map, so it runs in the scan stage, before any
+    de-duplication shuffle; copies of a record decode identically.
     """
-    schema = schemas.EVENT_SCHEMAS[topic]
-    row, ok = decode_json_object(F.col("value"), schema)
-    return (
-        records.where(F.col("topic") == topic)
-        .select("topic", "msg_partition", "msg_offset", "value", row.alias("row"), ok.alias("well_formed"))
-        .select("topic", "msg_partition", "msg_offset", "value", "well_formed", *[f"row.{f.name}" for f in schema.fields])
-    )
+    ts = F.col("msg_ts") if "msg_ts" in records.columns else F.lit(None).cast("timestamp").alias("msg_ts")
+    own = records.where(F.col("topic") == topic).select("topic", "msg_partition", "msg_offset", ts, "value")
+    return decode_json_records(own, schemas.EVENT_SCHEMAS[topic])
 
 
 def typed_rows(decoded: DataFrame, topic: str) -> DataFrame:
@@ -92,18 +91,17 @@ def malformed(decoded: DataFrame) -> DataFrame:
 
 
 def ingest_topic(records: DataFrame, topic: str) -> DataFrame:
-    """Typed rows of one event topic from raw records, each record decoded once."""
-    return typed_rows(decode_topic(distinct_records(records), topic), topic)
+    """Typed rows of one event topic from raw records, one row per record."""
+    return typed_rows(distinct_records(decode_topic(records, topic)), topic)
 
 
 def quarantine(records: DataFrame, topics: Sequence[str] = schemas.EVENT_TOPICS) -> DataFrame:
     """Every malformed record of the event topics, once each."""
-    unique = distinct_records(records.where(F.col("topic").isin(*topics)))
-    parts = [malformed(decode_topic(unique, t)) for t in topics]
+    parts = [malformed(decode_topic(records, t)) for t in topics]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.dropDuplicates(list(RECORD_ID))
 
 
 def encode_events(df: DataFrame, topic: str) -> DataFrame:

@@ -30,8 +30,9 @@ def decoded_for_storage(records: DataFrame, topic: str, redelivery_horizon: str
     source, which never delivers the same (topic, partition, offset) twice to one
     checkpointed query, and saves the de-duplication shuffle and state.
     """
-    unique = distinct_records(records, redelivery_horizon) if redelivery_horizon else records
-    decoded = decode_topic(unique, topic)
+    decoded = decode_topic(records, topic)
+    if redelivery_horizon:
+        decoded = distinct_records(decoded, redelivery_horizon)
     fields = [f.name for f in schemas.EVENT_SCHEMAS[topic].fields]
     return decoded.select(
         "topic",
