@@ -1,0 +1 @@
+"""Reading and writing: stored tables, raw event topics, changelog and served-table sinks."""

@@ -13,6 +13,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse import schemas
@@ -57,9 +58,7 @@ def start_topic_ingest(
     return start_file_sink(out, path, checkpoint, partition_by=("status",), trigger=trigger)
 
 
-def _stored_schema(topic: str):
-    from pyspark.sql import types as T
-
+def _stored_schema(topic: str) -> T.StructType:
     return T.StructType(
         [
             T.StructField("topic", T.StringType()),

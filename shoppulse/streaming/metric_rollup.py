@@ -18,8 +18,10 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse import schemas
@@ -28,6 +30,12 @@ from shoppulse.schemas import SERIES_LABELS
 from shoppulse.streaming.runner import computed_once, start_foreach_batch
 
 OUT_OF_ORDER_ALLOWANCE = "10 minutes"
+
+RECORDED_SERIES = T.StructType(
+    [T.StructField("record", T.StringType()), T.StructField("eval_ts", T.TimestampType())]
+    + [T.StructField(n, T.StringType()) for n in ("kafka_cluster_id", "kafka_broker_id", "topic")]
+    + [T.StructField("value", T.DoubleType())]
+)
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -80,15 +88,7 @@ def close_input(spark: SparkSession, control_path: str) -> None:
 
 def read_rollup(spark: SparkSession, output_path: str) -> DataFrame:
     """All recorded series emitted so far: (record, eval_ts, kafka_cluster_id, kafka_broker_id, topic, value)."""
-    cols = ["record", "eval_ts", "kafka_cluster_id", "kafka_broker_id", "topic", "value"]
     try:
-        return spark.read.parquet(output_path).select(*cols)
-    except Exception:
-        from pyspark.sql import types as T
-
-        schema = T.StructType(
-            [T.StructField("record", T.StringType()), T.StructField("eval_ts", T.TimestampType())]
-            + [T.StructField(n, T.StringType()) for n in ("kafka_cluster_id", "kafka_broker_id", "topic")]
-            + [T.StructField("value", T.DoubleType())]
-        )
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(RECORDED_SERIES).parquet(output_path).select(*RECORDED_SERIES.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], RECORDED_SERIES)
