@@ -123,23 +123,25 @@ def recording_rules(snapshot: DataFrame, rules: Sequence[RecordingRule] = BROKER
     Labels a rule does not group by are NULL; a NULL grouped label is its own group.
     Direct rules become entries of one exploded array, so all of them share a single
     final aggregation. Max-then-sum rules first take, once per metric, the largest
-    value per (eval_ts, cluster, topic, partition) across brokers.
+    value per (eval_ts, cluster, topic, partition) across brokers. Both branches pick
+    their rows by exploding (never by filtering the snapshot), so the snapshot below
+    them stays one identical plan and Spark computes and shuffles it once.
     """
     direct = [r for r in rules if r.op in ("sum", "count_positive")]
     tiered = [r for r in rules if r.op == "max_then_sum"]
     parts: list[DataFrame] = []
     if direct:
-        metrics = sorted({r.metric for r in direct})
         entries = F.filter(F.array(*[_rule_entry(r) for r in direct]), lambda e: e.isNotNull())
         parts.append(
-            snapshot.where(F.col("metric").isin(*metrics))
-            .select("eval_ts", F.explode(entries).alias("e"))
-            .select("e.record", "eval_ts", *[f"e.{n}" for n in OUTPUT_LABELS], "e.value")
+            snapshot.select("eval_ts", F.explode(entries).alias("e")).select(
+                "e.record", "eval_ts", *[f"e.{n}" for n in OUTPUT_LABELS], "e.value"
+            )
         )
     for metric in sorted({r.metric for r in tiered}):
         same = [r for r in tiered if r.metric == metric]
+        mine = F.when(F.col("metric") == metric, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
         per_partition = (
-            snapshot.where(F.col("metric") == metric)
+            snapshot.select("eval_ts", CLUSTER, TOPIC, PARTITION, "value", F.explode(mine).alias("_mine"))
             .groupBy("eval_ts", CLUSTER, TOPIC, PARTITION)
             .agg(F.max("value").alias("value"))
         )
@@ -157,16 +159,25 @@ def recording_rules(snapshot: DataFrame, rules: Sequence[RecordingRule] = BROKER
     return rows.groupBy("record", "eval_ts", *OUTPUT_LABELS).agg(F.sum("value").alias("value"))
 
 
+def rule_metrics(rules: Sequence[RecordingRule]) -> list[str]:
+    return sorted({r.metric for r in rules})
+
+
 def rule_series(samples: DataFrame, record: str) -> DataFrame:
     """One recording rule over raw samples: (eval_ts, grouped labels..., value)."""
     rule = RULES_BY_NAME[record]
-    out = recording_rules(metric_snapshot(samples), [rule])
+    snapshot = metric_snapshot(samples.where(F.col("metric") == rule.metric))
+    out = recording_rules(snapshot, [rule])
     return out.select("eval_ts", *[n for n in OUTPUT_LABELS if n in rule.by], "value")
 
 
-def broker_recording_rules(samples: DataFrame) -> DataFrame:
-    """All fifteen broker rules over raw samples as one long table tagged by record."""
-    return recording_rules(metric_snapshot(samples), BROKER_RULES)
+def broker_recording_rules(samples: DataFrame, rules: Sequence[RecordingRule] = BROKER_RULES) -> DataFrame:
+    """All broker rules over raw samples as one long table tagged by record.
+
+    Only the rules' metrics are read, and the snapshot is computed once for all rules.
+    """
+    snapshot = metric_snapshot(samples.where(F.col("metric").isin(*rule_metrics(rules))))
+    return recording_rules(snapshot, rules)
 
 
 # Resource attributes promoted to labels; dots in names become underscores.
