@@ -8,7 +8,7 @@ field names are case-sensitive; a missing or JSON-null field decodes to NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,63 +64,94 @@ def _get(doc: Column, field: str, type_name: str) -> Column:
     return F.try_variant_get(doc, f"$[0].{field}", type_name)
 
 
-def _decode_field(doc: Column, kind: Column, name: str, data_type: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one declared field, given its JSON kind."""
-    absent = kind.isNull() | (kind == _JSON_NULL)
+def _field_value(doc: Column, kind: Column, name: str, data_type: T.DataType) -> Column:
+    """The typed value of one declared field, NULL when absent, JSON null or of the wrong kind."""
     if isinstance(data_type, T.StringType):
-        return F.when(kind == "STRING", _get(doc, name, "string")), absent | (kind == "STRING")
+        return F.when(kind == "STRING", _get(doc, name, "string"))
     if isinstance(data_type, T.TimestampType):
-        value = parse_event_time(F.when(kind == "STRING", _get(doc, name, "string")))
-        return value, absent | value.isNotNull()
+        return parse_event_time(F.when(kind == "STRING", _get(doc, name, "string")))
     if isinstance(data_type, T.LongType):
-        value = F.when(kind.isin(*_INTEGER_KINDS), _get(doc, name, "bigint"))
-        return value, absent | value.isNotNull()
+        return F.when(kind.isin(*_INTEGER_KINDS), _get(doc, name, "bigint"))
     if isinstance(data_type, T.IntegerType):
         wide = F.when(kind.isin(*_INTEGER_KINDS), _get(doc, name, "bigint"))
-        value = F.when(wide.between(_INT32_MIN, _INT32_MAX), wide.cast("int"))
-        return value, absent | value.isNotNull()
+        return F.when(wide.between(_INT32_MIN, _INT32_MAX), wide.cast("int"))
     if isinstance(data_type, T.DoubleType):
         numeric = kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-        value = F.when(numeric, _get(doc, name, "double"))
-        return value, absent | value.isNotNull()
+        return F.when(numeric, _get(doc, name, "double"))
     raise TypeError(f"unsupported field type {data_type!r} for {name}")
 
 
+def _field_ok(kind: Column, value: Column) -> Column:
+    """A declared field is fine when absent, JSON null, or decoded to a value of its kind."""
+    return kind.isNull() | (kind == _JSON_NULL) | value.isNotNull()
+
+
 def decode_json_records(df: DataFrame, schema: T.StructType, value_col: str = "value") -> DataFrame:
     """Decode a JSON text column against a declared schema.
 
     Returns df with ``well_formed`` and the schema's fields added (all NULL when the
     record is malformed). A record is well formed exactly when its text is one JSON
     object (white space around it allowed, nothing else) whose declared fields, where
-    present and not null, have the declared kind. The text is parsed once, and each
-    field's kind is computed once, in stacked projections.
+    present and not null, have the declared kind.
+    """
+    decoded = decode_json_records_by_kind(df, {"_": schema}, F.lit("_"), value_col)
+    return decoded.select(*df.columns, "well_formed", *[F.col(f"row__.{f.name}").alias(f.name) for f in schema.fields])
+
+
+def decode_json_records_by_kind(
+    df: DataFrame, schemas: Mapping[str, T.StructType], kind_of_record: Column, value_col: str = "value"
+) -> DataFrame:
+    """Decode records of several kinds in one pass, each against its own declared schema.
+
+    ``kind_of_record`` names each record's schema (for instance its topic). Returns df
+    with ``well_formed`` and one struct column ``row_<kind>`` per schema, set only for
+    well-formed records of that kind. The text is parsed once, and the JSON kind of
+    every declared field name is computed once, in stacked projections.
     """
     value = F.col(value_col)
     keep = df.columns
-    parsed = df.select("*", _wrapped(value, _SENTINEL_A).alias("_doc"))
+    parsed = df.select("*", kind_of_record.alias("_record_kind"), _wrapped(value, _SENTINEL_A).alias("_doc"))
     doc = F.col("_doc")
     single = _ends_with(doc, _SENTINEL_A) & F.when(F.instr(value, "]") == 0, F.lit(True)).otherwise(
         _ends_with(_wrapped(value, _SENTINEL_B), _SENTINEL_B)
     )
     is_object = doc.isNotNull() & single & value.rlike(r"^[ \t\r\n]*\{")
-    kinds = parsed.select(
-        "*", is_object.alias("_is_object"), *[_kind(doc, f.name).alias(f"_kind_{f.name}") for f in schema.fields]
-    )
-    fields = [
-        _decode_field(doc, F.col(f"_kind_{f.name}"), f.name, f.dataType) for f in schema.fields
-    ]
-    typed = kinds.select(
+    names = sorted({f.name for s in schemas.values() for f in s.fields})
+    kinds = parsed.select("*", is_object.alias("_is_object"), *[_kind(doc, n).alias(f"_kind_{n}") for n in names])
+    slots: dict[tuple[str, str], int] = {}
+    values = []
+    for sch in schemas.values():
+        for f in sch.fields:
+            key = (f.name, f.dataType.simpleString())
+            if key not in slots:
+                slots[key] = len(slots)
+                kind = F.col(f"_kind_{f.name}")
+                values.append(_field_value(doc, kind, f.name, f.dataType).alias(f"_value_{slots[key]}"))
+    # Values are materialised first; each check then reads its value column instead of
+    # evaluating the value again inside a short-circuit condition.
+    valued = kinds.select(*keep, "_record_kind", "_is_object", *[F.col(f"_kind_{n}") for n in names], *values)
+    typed = valued.select(
         *keep,
-        F.col("_is_object"),
-        *[v.alias(f"_value_{f.name}") for (v, _), f in zip(fields, schema.fields)],
-        *[ok.alias(f"_ok_{f.name}") for (_, ok), f in zip(fields, schema.fields)],
-    )
-    well_formed = F.coalesce(_all([F.col("_is_object"), *[F.col(f"_ok_{f.name}") for f in schema.fields]]), F.lit(False))
-    return typed.select(
-        *keep,
-        well_formed.alias("well_formed"),
-        *[F.when(well_formed, F.col(f"_value_{f.name}")).alias(f.name) for f in schema.fields],
+        "_record_kind",
+        "_is_object",
+        *[F.col(f"_value_{i}") for i in slots.values()],
+        *[_field_ok(F.col(f"_kind_{name}"), F.col(f"_value_{i}")).alias(f"_ok_{i}") for (name, _), i in slots.items()],
     )
+    ok_by_kind = {
+        kind: _all([F.col("_is_object"), *[F.col(f"_ok_{slots[(f.name, f.dataType.simpleString())]}") for f in s.fields]])
+        for kind, s in schemas.items()
+    }
+    well_formed = F.lit(False)
+    for kind, ok in ok_by_kind.items():
+        well_formed = F.when(F.col("_record_kind") == kind, F.coalesce(ok, F.lit(False))).otherwise(well_formed)
+    rows = [
+        F.when(
+            (F.col("_record_kind") == kind) & F.coalesce(ok_by_kind[kind], F.lit(False)),
+            F.struct(*[F.col(f"_value_{slots[(f.name, f.dataType.simpleString())]}").alias(f.name) for f in s.fields]),
+        ).alias(f"row_{kind}")
+        for kind, s in schemas.items()
+    ]
+    return typed.select(*keep, well_formed.alias("well_formed"), *rows)
 
 
 def _all(conditions: Sequence[Column]) -> Column:

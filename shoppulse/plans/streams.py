@@ -120,28 +120,29 @@ def hourly_conversion_by_referrer(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def _ingest(spark: SparkSession, folder: str, topic: str, job: str) -> tuple[str, _Run]:
+def _ingest(spark: SparkSession, folder: str, job: str, topics) -> str:
     run = _Run(spark, job)
-    out = run.path("decoded", topic)
-    finish(ingest.start_topic_ingest(stream_table(spark, folder, "topic_messages"), topic, out, run.path("checkpoint", topic)))
-    return out, run
+    out = run.path("decoded")
+    records = stream_table(spark, folder, "topic_messages")
+    finish(ingest.start_ingest(records, out, run.path("checkpoint"), topics=topics))
+    return out
 
 
 def ingest_click_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Typed click rows decoded from the raw click topic, malformed records set aside."""
-    out, _ = _ingest(spark, folder, schemas.CLICK_TOPIC, "ingest_click_topic")
+    out = _ingest(spark, folder, "ingest_click_topic", [schemas.CLICK_TOPIC])
     return ingest.read_typed(spark, out, schemas.CLICK_TOPIC)
 
 
 def ingest_order_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Typed order rows decoded from the raw order topic, malformed records set aside."""
-    out, _ = _ingest(spark, folder, schemas.ORDER_TOPIC, "ingest_order_topic")
+    out = _ingest(spark, folder, "ingest_order_topic", [schemas.ORDER_TOPIC])
     return ingest.read_typed(spark, out, schemas.ORDER_TOPIC)
 
 
 def ingest_payment_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Typed payment rows decoded from the raw payment topic, ts kept as text."""
-    out, _ = _ingest(spark, folder, schemas.PAYMENT_TOPIC, "ingest_payment_topic")
+    out = _ingest(spark, folder, "ingest_payment_topic", [schemas.PAYMENT_TOPIC])
     return ingest.read_typed(spark, out, schemas.PAYMENT_TOPIC)
 
 
@@ -274,10 +275,6 @@ def stream_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed records of the three event topics, as set aside by their ingest jobs."""
-    run = _Run(spark, "quarantine_bad_messages")
-    records = stream_table(spark, folder, "topic_messages")
-    paths = ingest.topic_paths(run.path("decoded"))
-    finish(*[ingest.start_topic_ingest(records, t, paths[t], run.path("checkpoint", t)) for t in schemas.EVENT_TOPICS])
-    parts = [ingest.read_quarantined(spark, paths[t], t) for t in schemas.EVENT_TOPICS]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Malformed records of the three event topics, as the ingest job sets them aside."""
+    out = _ingest(spark, folder, "quarantine_bad_messages", schemas.EVENT_TOPICS)
+    return ingest.read_quarantined(spark, out)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
-from shoppulse.functions.json_codec import decode_json_records, encode_json_object
+from shoppulse.functions.json_codec import decode_json_records, decode_json_records_by_kind, encode_json_object
 
 RECORD_ID = ("topic", "msg_partition", "msg_offset")
 
@@ -79,6 +79,18 @@ def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     return decode_json_records(own, schemas.EVENT_SCHEMAS[topic])
 
 
+def decode_event_records(records: DataFrame, topics: Sequence[str] = schemas.EVENT_TOPICS) -> DataFrame:
+    """Every record of the event topics, each decoded once with its own topic's schema.
+
+    Returns (topic, msg_partition, msg_offset, msg_ts, value, well_formed) and one
+    struct column ``row_<topic>`` per event topic, set for that topic's well-formed
+    records. One pass serves all topics, so the records are read once.
+    """
+    ts = F.col("msg_ts") if "msg_ts" in records.columns else F.lit(None).cast("timestamp").alias("msg_ts")
+    own = records.where(F.col("topic").isin(*topics)).select("topic", "msg_partition", "msg_offset", ts, "value")
+    return decode_json_records_by_kind(own, schemas.EVENT_SCHEMAS, F.col("topic"))
+
+
 def typed_rows(decoded: DataFrame, topic: str) -> DataFrame:
     """Well-formed rows: (msg_partition, msg_offset, <schema fields>)."""
     fields = [f.name for f in schemas.EVENT_SCHEMAS[topic].fields]
@@ -97,11 +109,7 @@ def ingest_topic(records: DataFrame, topic: str) -> DataFrame:
 
 def quarantine(records: DataFrame, topics: Sequence[str] = schemas.EVENT_TOPICS) -> DataFrame:
     """Every malformed record of the event topics, once each."""
-    parts = [malformed(decode_topic(records, t)) for t in topics]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.dropDuplicates(list(RECORD_ID))
+    return malformed(decode_event_records(records, topics)).dropDuplicates(list(RECORD_ID))
 
 
 def encode_events(df: DataFrame, topic: str) -> DataFrame:

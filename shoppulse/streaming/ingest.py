@@ -1,15 +1,16 @@
 """Streaming ingest of the event topics into typed tables, malformed records set aside.
 
-One query per topic reads the raw records from the earliest offset, drops
-redelivered copies, decodes each record once with the declared schema, and
-appends the result to a Parquet folder with Spark's exactly-once file sink,
-partitioned by ``status``: ``typed`` rows and ``quarantined`` raw records.
-Restarting with the same checkpoint resumes without losing or repeating records.
+One query reads the raw records of the event topics from the earliest offset,
+decodes each record once with its own topic's declared schema, drops redelivered
+copies, and appends the result to a Parquet folder with Spark's exactly-once file
+sink, partitioned by ``topic`` and ``status``: ``typed`` rows (in a ``row_<topic>``
+struct) and ``quarantined`` raw records. Restarting with the same checkpoint resumes
+without losing or repeating records.
 """
 
 from __future__ import annotations
 
-import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,79 +18,83 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse import schemas
-from shoppulse.sources.topics import decode_topic, distinct_records
+from shoppulse.sources.topics import decode_event_records, distinct_records
 from shoppulse.streaming.runner import start_file_sink
 
 REDELIVERY_HORIZON = "1 hour"
 TYPED, QUARANTINED = "typed", "quarantined"
 
+# Stored layout: one struct per event topic, the raw text of malformed records, and
+# the two partition columns.
+STORED = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        *[T.StructField(f"row_{t}", schemas.EVENT_SCHEMAS[t]) for t in schemas.EVENT_TOPICS],
+        T.StructField("value", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+def decoded_for_storage(
+    records: DataFrame,
+    topics: Sequence[str] = schemas.EVENT_TOPICS,
+    redelivery_horizon: str | None = REDELIVERY_HORIZON,
+) -> DataFrame:
+    """Decoded event records in the stored layout; raw text kept only for malformed ones.
 
-def decoded_for_storage(records: DataFrame, topic: str, redelivery_horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
-    """Decoded records of one topic with a status column; raw text kept only for malformed ones.
-
-    With ``redelivery_horizon=None`` records are not de-duplicated: right for a Kafka
+    Decoding is a per-record map and runs before the de-duplication shuffle. With
+    ``redelivery_horizon=None`` records are not de-duplicated: right for a Kafka
     source, which never delivers the same (topic, partition, offset) twice to one
-    checkpointed query, and saves the de-duplication shuffle and state.
+    checkpointed query.
     """
-    decoded = decode_topic(records, topic)
+    decoded = decode_event_records(records, topics)
     if redelivery_horizon:
         decoded = distinct_records(decoded, redelivery_horizon)
-    fields = [f.name for f in schemas.EVENT_SCHEMAS[topic].fields]
     return decoded.select(
-        "topic",
         "msg_partition",
         "msg_offset",
-        *fields,
+        *[f"row_{t}" for t in schemas.EVENT_TOPICS],
         F.when(~F.col("well_formed"), F.col("value")).alias("value"),
+        "topic",
         F.when(F.col("well_formed"), F.lit(TYPED)).otherwise(F.lit(QUARANTINED)).alias("status"),
     )
 
 
-def start_topic_ingest(
+def start_ingest(
     records: DataFrame,
-    topic: str,
     path: str,
     checkpoint: str,
+    topics: Sequence[str] = schemas.EVENT_TOPICS,
     trigger: dict | None = None,
     redelivery_horizon: str | None = REDELIVERY_HORIZON,
 ) -> StreamingQuery:
-    """Decode one event topic from a record stream into path (partitioned by status)."""
-    out = decoded_for_storage(records.where(F.col("topic") == topic), topic, redelivery_horizon)
-    return start_file_sink(out, path, checkpoint, partition_by=("status",), trigger=trigger)
-
-
-def _stored_schema(topic: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("topic", T.StringType()),
-            T.StructField("msg_partition", T.IntegerType()),
-            T.StructField("msg_offset", T.LongType()),
-            *schemas.EVENT_SCHEMAS[topic].fields,
-            T.StructField("value", T.StringType()),
-            T.StructField("status", T.StringType()),
-        ]
-    )
+    """Decode the given event topics from a record stream into path (partitioned by topic and status)."""
+    out = decoded_for_storage(records, topics, redelivery_horizon)
+    return start_file_sink(out, path, checkpoint, partition_by=("topic", "status"), trigger=trigger)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED).parquet(path)
+
+
+def _typed(stored: DataFrame, topic: str) -> DataFrame:
+    return stored.where((F.col("topic") == topic) & (F.col("status") == TYPED))
 
 
 def read_typed(spark: SparkSession, path: str, topic: str) -> DataFrame:
     """Typed rows an ingest job has committed: (msg_partition, msg_offset, <schema fields>)."""
-    fields = [f.name for f in schemas.EVENT_SCHEMAS[topic].fields]
-    stored = spark.read.schema(_stored_schema(topic)).parquet(path)
-    return stored.where(F.col("status") == TYPED).select("msg_partition", "msg_offset", *fields)
+    return _typed(_stored(spark, path), topic).select("msg_partition", "msg_offset", f"row_{topic}.*")
 
 
-def read_quarantined(spark: SparkSession, path: str, topic: str) -> DataFrame:
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
     """Malformed records an ingest job has set aside: (topic, msg_partition, msg_offset, value)."""
-    stored = spark.read.schema(_stored_schema(topic)).parquet(path)
+    stored = _stored(spark, path)
     return stored.where(F.col("status") == QUARANTINED).select("topic", "msg_partition", "msg_offset", "value")
 
 
 def stream_typed(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """Typed rows of an ingest job's output as a stream, for downstream streaming jobs."""
-    fields = [f.name for f in schemas.EVENT_SCHEMAS[topic].fields]
-    stored = spark.readStream.schema(_stored_schema(topic)).parquet(path)
-    return stored.where(F.col("status") == TYPED).select(*fields)
-
-
-def topic_paths(root: str) -> dict[str, str]:
-    return {t: posixpath.join(root.rstrip("/"), t) for t in schemas.EVENT_TOPICS}
+    """Typed rows of one topic from an ingest job's output, as a stream for downstream jobs."""
+    return _typed(spark.readStream.schema(STORED).parquet(path), topic).select(f"row_{topic}.*")

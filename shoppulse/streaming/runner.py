@@ -9,6 +9,7 @@ where the last committed micro-batch ended.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -83,3 +84,15 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
+
+
+def run_concurrently(writes: list[Callable[[], None]], max_workers: int = 8) -> None:
+    """Run independent Spark writes of one micro-batch as concurrent jobs; re-raise the first failure.
+
+    The outputs of a batch do not depend on each other, so their jobs can share the
+    cluster instead of queueing. A failure fails the batch, which is then replayed
+    and rewrites every output.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from shoppulse.operators.changelogs import encode_changelog
 from shoppulse.operators.kpis import avg_order_value_expr
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
 from shoppulse.streaming import ingest
-from shoppulse.streaming.runner import BACKFILL, computed_once, start_foreach_batch
+from shoppulse.streaming.runner import BACKFILL, computed_once, run_concurrently, start_foreach_batch
 
 USER, REFERRER = "user", "referrer"
 
@@ -108,16 +109,17 @@ def start_shop_kpis(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as totals:
-            tables = changelog_rows(totals)
-            for name, rows in tables.items():
+            writes = []
+            for name, rows in changelog_rows(totals).items():
                 keys, _ = schemas.CHANGELOGS[name]
                 if name in changelogs:
-                    changelogs[name].write(encode_changelog(rows, keys), batch_id)
+                    writes.append(partial(changelogs[name].write, encode_changelog(rows, keys), batch_id))
                 if name in served:
                     changes = rows.select(
                         "*", F.lit(False).alias("deleted"), F.lit(int(batch_id)).cast("long").alias("msg_offset")
                     )
-                    served[name].upsert(changes, batch_id)
+                    writes.append(partial(served[name].upsert, changes, batch_id))
+            run_concurrently(writes)
 
     return start_foreach_batch(shop_totals(clicks, orders, payments), handle, checkpoint, "update", trigger)
 
@@ -164,28 +166,24 @@ def start_shop_pipeline(
     trigger: dict | None = None,
     redelivery_horizon: str | None = ingest.REDELIVERY_HORIZON,
 ) -> list[StreamingQuery]:
-    """Start the whole shop job over a raw record stream: three ingest queries and the KPI query.
-
-    Outputs live under root: ``decoded/<topic>`` (typed and quarantined records),
-    ``changelogs/<name>`` and ``served/<name>``, with checkpoints under
-    ``checkpoint/``. The ingest queries commit a first micro-batch before the KPI
-    query starts, so the typed tables it streams from exist. With the default
-    available-now trigger every query replays what is available and stops;
-    with a processing-time trigger they keep running and stay current.
+    """Start the whole shop job over a raw record stream: one ingest query and the KPI query.
+
+    Outputs live under root: ``decoded`` (typed and quarantined records of the three
+    topics), ``changelogs/<name>`` and ``served/<name>``, with checkpoints under
+    ``checkpoint/``. The ingest query commits a first micro-batch before the KPI
+    query starts, so the typed table it streams from exists. With the default
+    available-now trigger both queries replay what is available and stop; with a
+    processing-time trigger they keep running and stay current.
     """
-    paths = ingest.topic_paths(posixpath.join(root, "decoded"))
-    ingests = [
-        ingest.start_topic_ingest(
-            records, t, paths[t], posixpath.join(root, "checkpoint", "ingest", t), trigger, redelivery_horizon
-        )
-        for t in schemas.EVENT_TOPICS
-    ]
-    for q in ingests:
-        if (trigger or BACKFILL).get("availableNow"):
-            q.awaitTermination()
-        else:
-            q.processAllAvailable()
+    decoded = posixpath.join(root, "decoded")
+    first = ingest.start_ingest(
+        records, decoded, posixpath.join(root, "checkpoint", "ingest"), trigger=trigger, redelivery_horizon=redelivery_horizon
+    )
+    if (trigger or BACKFILL).get("availableNow"):
+        first.awaitTermination()
+    else:
+        first.processAllAvailable()
     logs, served = outputs_under(root)
-    typed = [ingest.stream_typed(spark, paths[t], t) for t in schemas.EVENT_TOPICS]
+    typed = [ingest.stream_typed(spark, decoded, t) for t in schemas.EVENT_TOPICS]
     kpis = start_shop_kpis(*typed, logs, served, posixpath.join(root, "checkpoint", "kpis"), trigger)
-    return [*ingests, kpis]
+    return [first, kpis]

@@ -85,3 +85,12 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, small_tables, name):
     plan = _plan(getattr(shop, name)(spark, small_tables))
     before_exchange = plan[plan.index("Exchange"):]
     assert re.search(r"HashAggregate\(keys=\[[^\]]*\], functions=\[partial_", before_exchange)
+
+
+def test_broker_rules_read_the_samples_once(spark, small_tables):
+    df = pm.broker_metric_recording_rules(spark, small_tables)
+    df.collect()
+    plan = _plan(df)
+    final = plan[plan.index("== Final Plan =="):plan.index("== Initial Plan ==")]
+    assert final.count("FileScan") == 1
+    assert "ReusedExchange" in final

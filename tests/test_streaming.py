@@ -134,10 +134,10 @@ def test_ingest_resumes_without_losing_or_repeating(spark, scratch):
     for rows in (first, second):
         _append(spark, src, rows, schemas.TOPIC_RECORDS)
         stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src)
-        finish(ingest.start_topic_ingest(stream, schemas.CLICK_TOPIC, out, ckpt))
+        finish(ingest.start_ingest(stream, out, ckpt))
     typed = sorted((r.msg_offset, r.username) for r in ingest.read_typed(spark, out, schemas.CLICK_TOPIC).collect())
     assert typed == [(0, "a"), (2, "b")]
-    assert [r.value for r in ingest.read_quarantined(spark, out, schemas.CLICK_TOPIC).collect()] == ["{oops"]
+    assert [(r.topic, r.value) for r in ingest.read_quarantined(spark, out).collect()] == [("retail_clicks", "{oops")]
 
 
 def test_metric_rollup_stream_emits_each_tick_once_and_equals_batch(spark, scratch):
