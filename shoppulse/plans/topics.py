@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse import schemas
 from shoppulse.operators import changelogs
 from shoppulse.sources import topics
+from shoppulse.session import new_work_dir
 from shoppulse.sources.tables import read_table
 
 
@@ -43,12 +44,19 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_events_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Click, order and payment rows encoded as unkeyed JSON event records for their topics."""
-    return topics.export_events(
+    """Click, order and payment rows encoded as unkeyed JSON event records, one folder per topic.
+
+    The records are written under the session's checkpoint folder as UTF-8 JSON lines
+    (``topic=<name>/``) and the written records are returned as (topic, value).
+    """
+    records = topics.export_events(
         read_table(spark, folder, "web_clicks"),
         read_table(spark, folder, "web_orders"),
         read_table(spark, folder, "web_payments"),
     )
+    out = new_work_dir(spark, "export_events_json")
+    topics.write_event_records(records, out)
+    return topics.read_event_records(spark, out)
 
 
 def changelog_current_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,6 +135,11 @@ def write_event_records(records: DataFrame, path: str, mode: str = "overwrite")
     records.write.mode(mode).partitionBy("topic").text(path)
 
 
+def read_event_records(spark: SparkSession, path: str) -> DataFrame:
+    """(topic, value) records written by write_event_records."""
+    return spark.read.schema("value string, topic string").text(path).select("topic", "value")
+
+
 def write_event_records_to_kafka(records: DataFrame, bootstrap_servers: str, **options: str) -> None:
     """Send (topic, value) records to Kafka unkeyed; needs the Spark Kafka connector."""
     writer = records.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)

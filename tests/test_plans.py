@@ -93,4 +93,5 @@ def test_broker_rules_read_the_samples_once(spark, small_tables):
     plan = _plan(df)
     final = plan[plan.index("== Final Plan =="):plan.index("== Initial Plan ==")]
     assert final.count("FileScan") == 1
-    assert "ReusedExchange" in final
+    snapshot_shuffles = re.findall(r"(?<!Reused)Exchange hashpartitioning\(tick_us", final)
+    assert len(snapshot_shuffles) == 1
