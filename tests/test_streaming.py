@@ -234,3 +234,31 @@ def test_shop_pipeline_stays_current_while_running(spark, scratch):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_publish_resumes_and_applies_changes_across_restarts(spark, scratch):
+    import json
+
+    from shoppulse.sources.sinks import FileServingTable
+    from shoppulse.streaming.changelog_jobs import start_publish
+
+    topic = "retail_sales_revenue"
+    keys, schema = schemas.CHANGELOGS[topic]
+    table = FileServingTable(os.path.join(scratch, "served"), keys, schema)
+    src, ckpt = os.path.join(scratch, "records"), os.path.join(scratch, "ckpt")
+
+    def rec(offset, user, amount, deleted=False):
+        key = json.dumps({"username": user})
+        value = None if deleted else json.dumps({"username": user, "total_amount": amount})
+        return (topic, 0, offset, key, value, dt.datetime(2026, 2, 1, tzinfo=UTC))
+
+    arrivals = [
+        [rec(0, "a", 1.0), rec(1, "b", 2.0), rec(2, None, 9.0), rec(1, "b", 2.0)],  # a NULL key and a copy
+        [rec(3, "a", None, deleted=True), rec(4, "b", 5.0), rec(5, "c", 7.0)],
+    ]
+    expected = [{("a", 1.0), ("b", 2.0)}, {("b", 5.0), ("c", 7.0)}]
+    for rows, want in zip(arrivals, expected):
+        _append(spark, src, rows, schemas.CHANGELOG_RECORDS)
+        finish(start_publish(spark.readStream.schema(schemas.CHANGELOG_RECORDS).parquet(src), topic, table, ckpt))
+        assert {tuple(r) for r in table.read(spark).collect()} == want
+    assert table.rejected(spark).count() == 1
