@@ -97,4 +97,14 @@ def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_typed(spark: SparkSession, path: str, topic: str) -> DataFrame:
     """Typed rows of one topic from an ingest job's output, as a stream for downstream jobs."""
-    return _typed(spark.readStream.schema(STORED).parquet(path), topic).select(f"row_{topic}.*")
+    return stream_typed_topics(spark, path, [topic])[topic]
+
+
+def stream_typed_topics(spark: SparkSession, path: str, topics: Sequence[str]) -> dict[str, DataFrame]:
+    """Typed rows of several topics from one stream over an ingest job's output.
+
+    The topics share a single file-stream source, so each new file is listed and
+    read once per micro-batch however many topics a downstream job uses.
+    """
+    stored = spark.readStream.schema(STORED).parquet(path)
+    return {t: _typed(stored, t).select(f"row_{t}.*") for t in topics}

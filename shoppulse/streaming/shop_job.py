@@ -184,6 +184,8 @@ def start_shop_pipeline(
     else:
         first.processAllAvailable()
     logs, served = outputs_under(root)
-    typed = [ingest.stream_typed(spark, decoded, t) for t in schemas.EVENT_TOPICS]
-    kpis = start_shop_kpis(*typed, logs, served, posixpath.join(root, "checkpoint", "kpis"), trigger)
+    typed = ingest.stream_typed_topics(spark, decoded, schemas.EVENT_TOPICS)
+    kpis = start_shop_kpis(
+        *[typed[t] for t in schemas.EVENT_TOPICS], logs, served, posixpath.join(root, "checkpoint", "kpis"), trigger
+    )
     return [first, kpis]
