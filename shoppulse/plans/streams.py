@@ -21,6 +21,14 @@ from shoppulse.sources.tables import stream_table
 from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, shop_job
 from shoppulse.streaming.runner import finish
 
+# A replay of history proceeds in micro-batches of at most this many files, so that
+# a large table is consumed in steady steps rather than one giant first batch.
+REPLAY_FILES_PER_BATCH = 1000
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return stream_table(spark, folder, name, max_files_per_trigger=REPLAY_FILES_PER_BATCH)
+
 
 class _Run:
     def __init__(self, spark: SparkSession, job: str):
@@ -33,7 +41,7 @@ class _Run:
 def _changelog_job(spark: SparkSession, folder: str, job: str, changelog: str, start, inputs, value_schema=None):
     run = _Run(spark, job)
     log = FileChangelog(changelog, run.path("changelog", changelog))
-    streams = [stream_table(spark, folder, t) for t in inputs]
+    streams = [_stream(spark, folder, t) for t in inputs]
     finish(start(*streams, log.write, run.path("checkpoint")))
     return changelog_rows(log.records(spark), changelog, value_schema)
 
@@ -123,7 +131,7 @@ def hourly_conversion_by_referrer(spark: SparkSession, folder: str) -> DataFrame
 def _ingest(spark: SparkSession, folder: str, job: str, topics) -> str:
     run = _Run(spark, job)
     out = run.path("decoded")
-    records = stream_table(spark, folder, "topic_messages")
+    records = _stream(spark, folder, "topic_messages")
     finish(ingest.start_ingest(records, out, run.path("checkpoint"), topics=topics))
     return out
 
@@ -150,7 +158,7 @@ def _publish(spark: SparkSession, folder: str, changelog: str, job: str) -> Data
     run = _Run(spark, job)
     keys, schema = schemas.CHANGELOGS[changelog]
     table = FileServingTable(run.path("served", changelog), keys, schema)
-    records = stream_table(spark, folder, "changelog_records")
+    records = _stream(spark, folder, "changelog_records")
     finish(changelog_jobs.start_publish(records, changelog, table, run.path("checkpoint")))
     return table.read(spark)
 
@@ -183,7 +191,7 @@ def publish_referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def _join(spark: SparkSession, folder: str, job: str, out_changelog: str, start) -> DataFrame:
     run = _Run(spark, job)
     log = FileChangelog(out_changelog, run.path("changelog", out_changelog))
-    records = stream_table(spark, folder, "changelog_records")
+    records = _stream(spark, folder, "changelog_records")
     finish(start(records, log.write, run.path("checkpoint")))
     return changelog_rows(log.records(spark), out_changelog)
 
@@ -213,7 +221,7 @@ def referrer_conversion_from_changelogs(spark: SparkSession, folder: str) -> Dat
 def shop_kpi_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole shop job: decode three topics, keep nine changelogs, publish five served tables."""
     run = _Run(spark, "shop_kpi_streaming_job")
-    finish(*shop_job.start_shop_pipeline(spark, stream_table(spark, folder, "topic_messages"), run.root))
+    finish(*shop_job.start_shop_pipeline(spark, _stream(spark, folder, "topic_messages"), run.root))
     _, served = shop_job.outputs_under(run.root)
     return shop_job.served_long_table(served, spark)
 
@@ -268,9 +276,9 @@ def stream_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
     run = _Run(spark, "stream_metric_rollup")
     control, out, ckpt = run.path("control"), run.path("recorded"), run.path("checkpoint")
-    finish(metric_rollup.start_metric_rollup(spark, stream_table(spark, folder, "metric_samples"), control, out, ckpt))
+    finish(metric_rollup.start_metric_rollup(spark, _stream(spark, folder, "metric_samples"), control, out, ckpt))
     metric_rollup.close_input(spark, control)
-    finish(metric_rollup.start_metric_rollup(spark, stream_table(spark, folder, "metric_samples"), control, out, ckpt))
+    finish(metric_rollup.start_metric_rollup(spark, _stream(spark, folder, "metric_samples"), control, out, ckpt))
     return metric_rollup.read_rollup(spark, out)
 
 
