@@ -95,3 +95,13 @@ def test_broker_rules_read_the_samples_once(spark, small_tables):
     assert final.count("FileScan") == 1
     snapshot_shuffles = re.findall(r"(?<!Reused)Exchange hashpartitioning\(tick_us", final)
     assert len(snapshot_shuffles) == 1
+
+
+def test_command_line_runner(spark, small_tables, scratch):
+    from shoppulse.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"conversion_by_user", "broker_metric_recording_rules", "shop_kpi_streaming_job"} <= set(registry)
+    out = f"{scratch}/out"
+    assert main(["run", "clicks_by_referrer", small_tables, out]) == 0
+    assert spark.read.parquet(out).count() == shop.clicks_by_referrer(spark, small_tables).count()
