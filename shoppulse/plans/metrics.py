@@ -116,7 +116,7 @@ BROKER_METRIC_RECORDING_RULES_SQL = "\nUNION ALL\n".join(_long_rule_sql(r) for r
 
 def promote_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Six resource attributes of raw metric points as label columns."""
-    return m.promote_attributes(spark.read.parquet(f"{folder.rstrip('/')}/otlp_points.parquet"))
+    return m.promote_attributes(read_table(spark, folder, "otlp_points"))
 
 
 def _attr_sql(name: str) -> str:

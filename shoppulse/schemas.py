@@ -128,3 +128,16 @@ METRIC_SAMPLES = T.StructType(
 
 # Labels that, with the metric name, identify one time series.
 SERIES_LABELS = ("kafka_cluster_id", "kafka_broker_id", "topic", "partition")
+
+# Raw metric points with resource attributes as parallel name and value arrays.
+OTLP_POINTS = T.StructType(
+    [
+        T.StructField("metric", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.StringType()),
+        T.StructField("attr_keys", T.ArrayType(T.StringType())),
+        T.StructField("attr_values", T.ArrayType(T.StringType())),
+    ]
+)

@@ -21,6 +21,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "topic_messages": schemas.TOPIC_RECORDS,
     "changelog_records": schemas.CHANGELOG_RECORDS,
     "metric_samples": schemas.METRIC_SAMPLES,
+    "otlp_points": schemas.OTLP_POINTS,
 }
 
 
