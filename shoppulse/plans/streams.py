@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse import schemas
 from shoppulse.operators.changelogs import changelog_rows
+from shoppulse.plans import shop, topics
 from shoppulse.session import new_work_dir
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
 from shoppulse.sources.tables import stream_table
-from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, shop_job
+from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, shop_job
 from shoppulse.streaming.runner import finish
 
 # A replay of history proceeds in micro-batches of at most this many files, so that
@@ -229,9 +230,6 @@ def shop_kpi_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL for the whole shop job: the three decoded topics stand in for the
 # event tables, and the five served tables are stacked into one long table.
 def _served_sql() -> str:
-    from shoppulse.plans import shop
-    from shoppulse.plans import topics as t
-
     def part(name: str, key: str, sql: str, **cols: str) -> str:
         names = ["clicks", "orders", "total_orders", "total_amount", "avg_order", "conversion_rate"]
         types = {"clicks": "BIGINT", "orders": "BIGINT", "total_orders": "BIGINT"}
@@ -262,8 +260,8 @@ def _served_sql() -> str:
         ]
     )
     return (
-        f"WITH web_clicks AS ({t.INGEST_CLICK_TOPIC_SQL}), web_orders AS ({t.INGEST_ORDER_TOPIC_SQL}), "
-        f"web_payments AS ({t.INGEST_PAYMENT_TOPIC_SQL}) {body}"
+        f"WITH web_clicks AS ({topics.INGEST_CLICK_TOPIC_SQL}), web_orders AS ({topics.INGEST_ORDER_TOPIC_SQL}), "
+        f"web_payments AS ({topics.INGEST_PAYMENT_TOPIC_SQL}) {body}"
     )
 
 
@@ -272,8 +270,6 @@ SHOP_KPI_STREAMING_JOB_SQL = _served_sql()
 
 def stream_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen broker rules computed as a stream, each tick emitted once when it closes."""
-    from shoppulse.streaming import metric_rollup
-
     run = _Run(spark, "stream_metric_rollup")
     control, out, ckpt = run.path("control"), run.path("recorded"), run.path("checkpoint")
     finish(metric_rollup.start_metric_rollup(spark, _stream(spark, folder, "metric_samples"), control, out, ckpt))

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse import schemas
-from shoppulse.operators import changelogs
-from shoppulse.sources import topics
+from shoppulse.operators import changelogs, reports
 from shoppulse.session import new_work_dir
+from shoppulse.sources import topics
 from shoppulse.sources.tables import read_table
 
 
@@ -209,22 +209,16 @@ REFERRER_CONVERSION_FROM_CHANGELOGS_SQL = _join_sql("clicks_per_referrer", "orde
 # table is the current state of its changelog, and the orders report joins two of them.
 def served_report_channel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Channels by served conversion rate, highest first."""
-    from shoppulse.operators import reports
-
     return reports.report_channel_conversion(served_table("conversion_by_referrer")(spark, folder))
 
 
 def served_report_user_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Users by served conversion rate, highest first, users without orders last."""
-    from shoppulse.operators import reports
-
     return reports.report_user_conversion(served_table("retail_conversion_rate")(spark, folder))
 
 
 def served_report_orders_and_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Served order counts joined with served average order values, most orders first."""
-    from shoppulse.operators import reports
-
     joined = reports.orders_with_avg_from_tables(
         served_table("retail_agg_orders_per_user")(spark, folder), served_table("retail_avg_order_value")(spark, folder)
     )
@@ -233,8 +227,6 @@ def served_report_orders_and_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def served_report_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Served revenue per user, highest first."""
-    from shoppulse.operators import reports
-
     return reports.report_revenue(served_table("retail_sales_revenue")(spark, folder))
 
 
