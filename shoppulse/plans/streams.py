@@ -18,7 +18,7 @@ from shoppulse.operators.changelogs import changelog_rows
 from shoppulse.plans import shop, topics
 from shoppulse.session import new_work_dir
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
-from shoppulse.sources.tables import stream_table
+from shoppulse.sources.tables import stream_table, table_bytes
 from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, shop_job
 from shoppulse.streaming.runner import finish
 
@@ -27,10 +27,21 @@ from shoppulse.streaming.runner import finish
 REPLAY_FILES_PER_BATCH = 1000
 
 
+# A new replay sizes its state stores to its input: one state partition per this many
+# input bytes, at most the session's shuffle partitions.
+INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
+
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_table(spark, folder, name, max_files_per_trigger=REPLAY_FILES_PER_BATCH)
 
 
+def _state_partitions(spark: SparkSession, folder: str, tables: list[str]) -> int:
+    total = sum(table_bytes(spark, folder, t) for t in tables)
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-total // INPUT_BYTES_PER_STATE_PARTITION)))
+
+
 class _Run:
     def __init__(self, spark: SparkSession, job: str):
         self.root = new_work_dir(spark, job)
@@ -43,7 +54,8 @@ def _changelog_job(spark: SparkSession, folder: str, job: str, changelog: str, s
     run = _Run(spark, job)
     log = FileChangelog(changelog, run.path("changelog", changelog))
     streams = [_stream(spark, folder, t) for t in inputs]
-    finish(start(*streams, log.write, run.path("checkpoint")))
+    parts = _state_partitions(spark, folder, inputs)
+    finish(start(*streams, log.write, run.path("checkpoint"), state_partitions=parts))
     return changelog_rows(log.records(spark), changelog, value_schema)
 
 
@@ -133,7 +145,8 @@ def _ingest(spark: SparkSession, folder: str, job: str, topics) -> str:
     run = _Run(spark, job)
     out = run.path("decoded")
     records = _stream(spark, folder, "topic_messages")
-    finish(ingest.start_ingest(records, out, run.path("checkpoint"), topics=topics))
+    parts = _state_partitions(spark, folder, ["topic_messages"])
+    finish(ingest.start_ingest(records, out, run.path("checkpoint"), topics=topics, state_partitions=parts))
     return out
 
 
@@ -193,7 +206,8 @@ def _join(spark: SparkSession, folder: str, job: str, out_changelog: str, start)
     run = _Run(spark, job)
     log = FileChangelog(out_changelog, run.path("changelog", out_changelog))
     records = _stream(spark, folder, "changelog_records")
-    finish(start(records, log.write, run.path("checkpoint")))
+    parts = _state_partitions(spark, folder, ["changelog_records"])
+    finish(start(records, log.write, run.path("checkpoint"), state_partitions=parts))
     return changelog_rows(log.records(spark), out_changelog)
 
 
@@ -222,7 +236,9 @@ def referrer_conversion_from_changelogs(spark: SparkSession, folder: str) -> Dat
 def shop_kpi_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole shop job: decode three topics, keep nine changelogs, publish five served tables."""
     run = _Run(spark, "shop_kpi_streaming_job")
-    finish(*shop_job.start_shop_pipeline(spark, _stream(spark, folder, "topic_messages"), run.root))
+    parts = _state_partitions(spark, folder, ["topic_messages"])
+    records = _stream(spark, folder, "topic_messages")
+    finish(*shop_job.start_shop_pipeline(spark, records, run.root, state_partitions=parts))
     _, served = shop_job.outputs_under(run.root)
     return shop_job.served_long_table(served, spark)
 
@@ -272,7 +288,9 @@ def stream_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen broker rules computed as a stream, each tick emitted once when it closes."""
     run = _Run(spark, "stream_metric_rollup")
     control, out, ckpt = run.path("control"), run.path("recorded"), run.path("checkpoint")
-    finish(metric_rollup.start_metric_rollup(spark, _stream(spark, folder, "metric_samples"), control, out, ckpt))
+    parts = _state_partitions(spark, folder, ["metric_samples"])
+    samples = _stream(spark, folder, "metric_samples")
+    finish(metric_rollup.start_metric_rollup(spark, samples, control, out, ckpt, state_partitions=parts))
     metric_rollup.close_input(spark, control)
     finish(metric_rollup.start_metric_rollup(spark, _stream(spark, folder, "metric_samples"), control, out, ckpt))
     return metric_rollup.read_rollup(spark, out)

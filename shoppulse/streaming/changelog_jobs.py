@@ -54,6 +54,7 @@ def start_changelog_join(
     write: ChangelogWriter,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Join two keyed changelogs' current states into a third changelog, deletes included.
 
@@ -64,22 +65,22 @@ def start_changelog_join(
     own = records.where(F.col("topic").isin(left_topic, right_topic))
     joined = changelogs.join_changelogs(own, left_topic, right_topic, key_name, how, left_field, right_field)
     out = joined.withColumnRenamed("deleted", "_deleted")
-    return start_changelog_job(out, [key_name], write, checkpoint, trigger)
+    return start_changelog_job(out, [key_name], write, checkpoint, trigger, state_partitions)
 
 
 def start_user_conversion_from_changelogs(
-    records: DataFrame, write: ChangelogWriter, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, write: ChangelogWriter, checkpoint: str, **job
 ) -> StreamingQuery:
     """retail_conversion_rate from clicks_per_user left-joined with orders_per_user."""
     return start_changelog_join(
-        records, "clicks_per_user", "orders_per_user", "username", "left", "clicks", "orders", write, checkpoint, trigger
+        records, "clicks_per_user", "orders_per_user", "username", "left", "clicks", "orders", write, checkpoint, **job
     )
 
 
 def start_referrer_conversion_from_changelogs(
-    records: DataFrame, write: ChangelogWriter, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, write: ChangelogWriter, checkpoint: str, **job
 ) -> StreamingQuery:
     """conversion_by_referrer from clicks_per_referrer inner-joined with orders_per_referrer."""
     return start_changelog_join(
-        records, "clicks_per_referrer", "orders_per_referrer", "referrer", "inner", "clicks", "orders", write, checkpoint, trigger
+        records, "clicks_per_referrer", "orders_per_referrer", "referrer", "inner", "clicks", "orders", write, checkpoint, **job
     )

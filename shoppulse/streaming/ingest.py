@@ -70,10 +70,13 @@ def start_ingest(
     topics: Sequence[str] = schemas.EVENT_TOPICS,
     trigger: dict | None = None,
     redelivery_horizon: str | None = REDELIVERY_HORIZON,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Decode the given event topics from a record stream into path (partitioned by topic and status)."""
     out = decoded_for_storage(records, topics, redelivery_horizon)
-    return start_file_sink(out, path, checkpoint, partition_by=("topic", "status"), trigger=trigger)
+    return start_file_sink(
+        out, path, checkpoint, partition_by=("topic", "status"), trigger=trigger, state_partitions=state_partitions
+    )
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:

@@ -64,6 +64,7 @@ def start_metric_rollup(
     checkpoint: str,
     trigger: dict | None = None,
     allowance: str = OUT_OF_ORDER_ALLOWANCE,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Roll up a sample stream into recorded series at output_path (one folder per micro-batch)."""
     _ensure_control(spark, control_path)
@@ -75,7 +76,7 @@ def start_metric_rollup(
             rules = recording_rules(snapshot_rows, BROKER_RULES)
             rules.write.mode("overwrite").parquet(posixpath.join(output_path, f"batch_id={int(batch_id)}"))
 
-    return start_foreach_batch(snapshot, handle, checkpoint, "append", trigger)
+    return start_foreach_batch(snapshot, handle, checkpoint, "append", trigger, state_partitions=state_partitions)
 
 
 def close_input(spark: SparkSession, control_path: str) -> None:

@@ -14,11 +14,29 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BACKFILL = {"availableNow": True}
 
 
+def _start(writer: DataStreamWriter, stream: DataFrame, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; with state_partitions, a new query sizes its state stores to it.
+
+    Spark takes the partition count of a stateful query from the session when the
+    query first starts and keeps it in the checkpoint, so the setting only matters for
+    a new checkpoint and is restored in the session right after the start.
+    """
+    if not state_partitions:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_foreach_batch(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -26,6 +44,7 @@ def start_foreach_batch(
     output_mode: str = "update",
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run handle_batch(batch_df, batch_id) on each micro-batch of stream."""
     writer = (
@@ -36,7 +55,7 @@ def start_foreach_batch(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return _start(writer, stream, state_partitions)
 
 
 def start_file_sink(
@@ -45,6 +64,7 @@ def start_file_sink(
     checkpoint: str,
     partition_by: tuple[str, ...] = (),
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder with Spark's exactly-once file sink."""
     writer = (
@@ -56,7 +76,7 @@ def start_file_sink(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    return _start(writer, stream, state_partitions)
 
 
 def finish(*queries: StreamingQuery) -> None:

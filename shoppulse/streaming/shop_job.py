@@ -104,6 +104,7 @@ def start_shop_kpis(
     served: Mapping[str, FileServingTable],
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the nine changelogs and the five served tables current from three typed event streams."""
 
@@ -121,7 +122,9 @@ def start_shop_kpis(
                     writes.append(partial(served[name].upsert, changes, batch_id))
             run_concurrently(writes)
 
-    return start_foreach_batch(shop_totals(clicks, orders, payments), handle, checkpoint, "update", trigger)
+    return start_foreach_batch(
+        shop_totals(clicks, orders, payments), handle, checkpoint, "update", trigger, state_partitions=state_partitions
+    )
 
 
 def outputs_under(root: str) -> tuple[dict[str, FileChangelog], dict[str, FileServingTable]]:
@@ -165,6 +168,7 @@ def start_shop_pipeline(
     root: str,
     trigger: dict | None = None,
     redelivery_horizon: str | None = ingest.REDELIVERY_HORIZON,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the whole shop job over a raw record stream: one ingest query and the KPI query.
 
@@ -177,7 +181,12 @@ def start_shop_pipeline(
     """
     decoded = posixpath.join(root, "decoded")
     first = ingest.start_ingest(
-        records, decoded, posixpath.join(root, "checkpoint", "ingest"), trigger=trigger, redelivery_horizon=redelivery_horizon
+        records,
+        decoded,
+        posixpath.join(root, "checkpoint", "ingest"),
+        trigger=trigger,
+        redelivery_horizon=redelivery_horizon,
+        state_partitions=state_partitions,
     )
     if (trigger or BACKFILL).get("availableNow"):
         first.awaitTermination()
@@ -186,6 +195,11 @@ def start_shop_pipeline(
     logs, served = outputs_under(root)
     typed = ingest.stream_typed_topics(spark, decoded, schemas.EVENT_TOPICS)
     kpis = start_shop_kpis(
-        *[typed[t] for t in schemas.EVENT_TOPICS], logs, served, posixpath.join(root, "checkpoint", "kpis"), trigger
+        *[typed[t] for t in schemas.EVENT_TOPICS],
+        logs,
+        served,
+        posixpath.join(root, "checkpoint", "kpis"),
+        trigger,
+        state_partitions,
     )
     return [first, kpis]

@@ -262,3 +262,20 @@ def test_publish_resumes_and_applies_changes_across_restarts(spark, scratch):
         finish(start_publish(spark.readStream.schema(schemas.CHANGELOG_RECORDS).parquet(src), topic, table, ckpt))
         assert {tuple(r) for r in table.read(spark).collect()} == want
     assert table.rejected(spark).count() == 1
+
+
+def test_new_query_takes_its_state_partitions_and_keeps_them(spark, scratch):
+    import json
+
+    path = os.path.join(scratch, "o")
+    _append(spark, path, [("u", _ts(1), 1, 1, "g")], schemas.ORDERS)
+    log = FileChangelog("orders_per_user", os.path.join(scratch, "log"))
+    ckpt = os.path.join(scratch, "ck")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    finish(kpi_jobs.start_orders_by_user(_stream(spark, path, schemas.ORDERS), log.write, ckpt, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted(os.listdir(os.path.join(ckpt, "offsets")), key=lambda n: int(n) if n.isdigit() else -1)
+    with open(os.path.join(ckpt, "offsets", offsets[-1])) as f:
+        meta = json.loads(f.read().splitlines()[1])
+    assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert [tuple(r) for r in changelog_rows(log.records(spark), log.name).collect()] == [("u", 1)]
