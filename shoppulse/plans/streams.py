@@ -28,7 +28,7 @@ REPLAY_FILES_PER_BATCH = 1000
 
 
 # A new replay sizes its state stores to its input: one state partition per this many
-# input bytes, at most the session's shuffle partitions.
+# input bytes, but at least one per core and at most the session's shuffle partitions.
 INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
 
@@ -39,7 +39,8 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _state_partitions(spark: SparkSession, folder: str, tables: list[str]) -> int:
     total = sum(table_bytes(spark, folder, t) for t in tables)
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-total // INPUT_BYTES_PER_STATE_PARTITION)))
+    by_size = -(-total // INPUT_BYTES_PER_STATE_PARTITION)
+    return max(1, min(cap, max(spark.sparkContext.defaultParallelism, by_size)))
 
 
 class _Run:
