@@ -34,6 +34,10 @@ _CHANGELOG_FILE_SCHEMA = T.StructType(
 )
 
 
+# Folder id of a compacted base; micro-batch ids start at 0, so it never collides.
+COMPACTED_BASE = -1
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return posixpath.join(root.rstrip("/"), f"batch_id={int(batch_id)}")
 
@@ -61,6 +65,21 @@ class FileChangelog:
         out = records.select("key", "value", F.lit(int(batch_id)).cast("long").alias("msg_offset"))
         out.write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
 
+    def compact_to(self, spark: SparkSession, path: str) -> FileChangelog:
+        """Write the last record of every live key, with its offset, as a new changelog at path.
+
+        Like a compacted topic: deleted keys and superseded records are left behind.
+        Later batches go to the returned changelog with their own batch ids, which are
+        higher than any offset kept here. Nothing is removed here.
+        """
+        raw = _read_or_empty(spark, self.path, _CHANGELOG_FILE_SCHEMA)
+        last = raw.groupBy("key").agg(F.max_by(F.struct("value", "msg_offset"), "msg_offset").alias("last"))
+        live = last.where(F.col("last.value").isNotNull()).select(
+            "key", F.col("last.value").alias("value"), F.col("last.msg_offset").alias("msg_offset")
+        )
+        live.write.mode("overwrite").parquet(_batch_path(path, COMPACTED_BASE))
+        return FileChangelog(self.name, path)
+
     def records(self, spark: SparkSession) -> DataFrame:
         """All records, named like a changelog topic dump (topic, msg_partition, msg_offset, key, value, msg_ts)."""
         raw = _read_or_empty(spark, self.path, _CHANGELOG_FILE_SCHEMA)
@@ -121,13 +140,30 @@ class FileServingTable:
     def rejected(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, posixpath.join(self.path, "_rejected"), schemas.CHANGELOG_RECORDS)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _latest(self, spark: SparkSession) -> DataFrame:
         stored = _read_or_empty(spark, self.path, self._stored_schema)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         last = stored.groupBy(*self.keys).agg(
-            F.max_by(F.struct("deleted", *values), F.struct("msg_offset", "deleted")).alias("last")
+            F.max_by(F.struct("deleted", "msg_offset", *values), F.struct("msg_offset", "deleted")).alias("last")
+        )
+        return last.select(*self.keys, *[F.col(f"last.{c}").alias(c) for c in ("deleted", "msg_offset", *values)])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        return self._latest(spark).where(~F.col("deleted")).select(*self.keys, *values)
+
+    def compact_to(self, spark: SparkSession, path: str) -> FileServingTable:
+        """Write the live rows, with their offsets, as the first batch of a new table at path.
+
+        Reads of the new table touch only the live rows instead of every change ever
+        written; later upserts go to the returned table. Nothing is removed here.
+        """
+        live = self._latest(spark).where(~F.col("deleted"))
+        compacted = FileServingTable(path, self.keys, self.schema)
+        live.select(*[f.name for f in self._stored_schema.fields]).write.mode("overwrite").parquet(
+            _batch_path(path, COMPACTED_BASE)
         )
-        return last.where(~F.col("last.deleted")).select(*self.keys, *[F.col(f"last.{v}").alias(v) for v in values])
+        return compacted
 
 
 @dataclass(frozen=True)

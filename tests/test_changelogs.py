@@ -127,3 +127,26 @@ def test_encoded_row_without_orders_is_an_update_not_a_delete(spark):
     assert rec.value is not None and json.loads(rec.value) == {"username": "u2", "clicks": 1, "orders": None, "conversion_rate": None}
     deleted = rows.withColumn("_deleted", F.lit(True))
     assert changelogs.encode_changelog(deleted, ["username"]).first().value is None
+
+
+def test_compacted_copies_read_the_same_and_keep_accepting_changes(spark, scratch):
+    t = "retail_sales_revenue"
+    keys, schema = schemas.CHANGELOGS[t]
+    table = FileServingTable(f"{scratch}/served", keys, schema)
+    table.upsert(changelogs.serving_changes(_rec(spark, [(t, 1, {"username": "a"}, {"username": "a", "total_amount": 1.0}),
+                                                       (t, 2, {"username": "b"}, {"username": "b", "total_amount": 2.0})]), t), 0)
+    table.upsert(changelogs.serving_changes(_rec(spark, [(t, 3, {"username": "a"}, None)]), t), 1)
+    compacted = table.compact_to(spark, f"{scratch}/served2")
+    assert sorted(map(tuple, compacted.read(spark).collect())) == sorted(map(tuple, table.read(spark).collect())) == [("b", 2.0)]
+    compacted.upsert(changelogs.serving_changes(_rec(spark, [(t, 4, {"username": "b"}, {"username": "b", "total_amount": 3.0})]), t), 2)
+    assert sorted(map(tuple, compacted.read(spark).collect())) == [("b", 3.0)]
+
+    log = FileChangelog("clicks_per_user", f"{scratch}/log")
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "username string, clicks bigint")
+    log.write(changelogs.encode_changelog(df, ["username"]), 0)
+    log.write(changelogs.encode_changelog(df.where("username = 'a'").withColumn("_deleted", F.lit(True)), ["username"]), 1)
+    small = log.compact_to(spark, f"{scratch}/log2")
+    assert small.records(spark).count() == 1
+    assert [tuple(r) for r in changelogs.changelog_rows(small.records(spark), small.name).collect()] == [("b", 2)]
+    small.write(changelogs.encode_changelog(df.where("username = 'b'").withColumn("clicks", F.lit(5).cast("bigint")), ["username"]), 2)
+    assert [tuple(r) for r in changelogs.changelog_rows(small.records(spark), small.name).collect()] == [("b", 5)]
