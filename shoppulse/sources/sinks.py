@@ -10,6 +10,9 @@ it: the output is exactly-once together with the query checkpoint.
 * ``FileServingTable``: a keyed table kept by upserts and deletes; reads return the
   latest row per key (merge on read). ``JdbcServingTable`` does the same in a
   relational database with one MERGE per batch.
+
+Both file forms can be compacted into a new location (``compact_to``), after which
+reads touch only the live keys.
 """
 
 from __future__ import annotations
