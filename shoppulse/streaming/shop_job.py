@@ -4,9 +4,9 @@ Stage 1 (``shoppulse.streaming.ingest``) decodes the three topics into typed
 tables, setting malformed records aside. Stage 2 streams the typed tables into
 one stateful aggregation that keeps every KPI current:
 
-* every event contributes a row to its user's group and a row to its channel's
-  group (kind ``user`` or ``referrer``), with flags for clicks, order rows, order
-  ids and payments, and its amount;
+* every click and order contributes a row to its user's group and a row to its
+  channel's group (kind ``user`` or ``referrer``), a payment to its user's group
+  only, with flags for clicks, order rows, order ids and payments, and the amount;
 * one ``groupBy(kind, key)`` in update mode holds five running sums per key;
 * after each micro-batch, the changed keys' sums are turned into the nine
   changelogs and the five served tables, which are filters and projections of
