@@ -67,6 +67,23 @@ def distinct_records(records: DataFrame, redelivery_horizon: str | None = None)
     return records.dropDuplicates(list(RECORD_ID))
 
 
+def distinct_records_reduced(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Streaming de-duplication by record id with a map-side step.
+
+    An aggregation by (record id, broker time) under the broker-time watermark, in
+    append mode: copies of a record collapse in each task before the shuffle, so a
+    record copied into a large share of the stream does not load one task. A record
+    is emitted once the watermark passes its broker time (one horizon later); a copy
+    arriving after that is dropped as late. Other columns are taken from any copy
+    (copies are identical). Pass ``horizon=None`` when the stream already carries a
+    watermark on ``msg_ts``.
+    """
+    keys = [*RECORD_ID, "msg_ts"]
+    others = [c for c in records.columns if c not in keys]
+    watermarked = records.withWatermark("msg_ts", horizon) if horizon else records
+    return watermarked.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+
+
 def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     """Every record of one event topic with its typed row and a well-formed flag.
 

@@ -15,7 +15,6 @@ bounded source. The marker has no metric and contributes to no rule.
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
 
 from pyspark.errors import AnalysisException
@@ -27,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoppulse import schemas
 from shoppulse.operators.metrics import BROKER_RULES, recording_rules
 from shoppulse.schemas import SERIES_LABELS
-from shoppulse.streaming.runner import computed_once, start_foreach_batch
+from shoppulse.streaming.runner import close_input as close_control
+from shoppulse.streaming.runner import computed_once, start_foreach_batch, with_control
 
 OUT_OF_ORDER_ALLOWANCE = "10 minutes"
 
@@ -36,7 +36,6 @@ RECORDED_SERIES = T.StructType(
     + [T.StructField(n, T.StringType()) for n in ("kafka_cluster_id", "kafka_broker_id", "topic")]
     + [T.StructField("value", T.DoubleType())]
 )
-END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def streaming_snapshot(samples: DataFrame, allowance: str = OUT_OF_ORDER_ALLOWANCE) -> DataFrame:
@@ -52,10 +51,6 @@ def streaming_snapshot(samples: DataFrame, allowance: str = OUT_OF_ORDER_ALLOWAN
     return latest.select(eval_ts.alias("eval_ts"), "metric", *SERIES_LABELS, "value")
 
 
-def _ensure_control(spark: SparkSession, control_path: str) -> None:
-    spark.createDataFrame([], schemas.METRIC_SAMPLES).write.mode("append").parquet(control_path)
-
-
 def start_metric_rollup(
     spark: SparkSession,
     samples: DataFrame,
@@ -67,9 +62,7 @@ def start_metric_rollup(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Roll up a sample stream into recorded series at output_path (one folder per micro-batch)."""
-    _ensure_control(spark, control_path)
-    control = spark.readStream.schema(schemas.METRIC_SAMPLES).parquet(control_path)
-    snapshot = streaming_snapshot(samples.unionByName(control), allowance)
+    snapshot = streaming_snapshot(with_control(samples, control_path, schemas.METRIC_SAMPLES), allowance)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch.where(F.col("metric").isNotNull())) as snapshot_rows:
@@ -81,10 +74,7 @@ def start_metric_rollup(
 
 def close_input(spark: SparkSession, control_path: str) -> None:
     """Declare a bounded input complete: the next run closes and emits every open tick."""
-    marker = spark.createDataFrame(
-        [(None, None, None, None, None, END_OF_INPUT, None)], schemas.METRIC_SAMPLES
-    )
-    marker.write.mode("append").parquet(control_path)
+    close_control(spark, control_path, schemas.METRIC_SAMPLES, "ts")
 
 
 def read_rollup(spark: SparkSession, output_path: str) -> DataFrame:

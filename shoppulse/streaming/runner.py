@@ -8,12 +8,14 @@ where the last committed micro-batch ended.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BACKFILL = {"availableNow": True}
@@ -116,3 +118,26 @@ def run_concurrently(writes: list[Callable[[], None]], max_workers: int = 8) ->
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         for future in [pool.submit(w) for w in writes]:
             future.result()
+
+
+# End of a bounded input: an event time far beyond any real one.
+END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def with_control(stream: DataFrame, control_path: str, schema: T.StructType) -> DataFrame:
+    """The stream plus a control stream from control_path, which the job itself writes.
+
+    A watermarked job over a bounded input closes its last event-time groups only
+    when the watermark moves past them; ``close_input`` writes one marker row with a
+    far-future event time and no other values into the control stream to do that.
+    """
+    spark = stream.sparkSession
+    spark.createDataFrame([], schema).write.mode("append").parquet(control_path)
+    return stream.unionByName(spark.readStream.schema(schema).parquet(control_path))
+
+
+def close_input(spark: SparkSession, control_path: str, schema: T.StructType, event_time: str) -> None:
+    """Declare a bounded input complete: the next run closes every open event-time group."""
+    row = {f.name: None for f in schema.fields}
+    row[event_time] = END_OF_INPUT
+    spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema).write.mode("append").parquet(control_path)

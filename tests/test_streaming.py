@@ -279,3 +279,27 @@ def test_new_query_takes_its_state_partitions_and_keeps_them(spark, scratch):
         meta = json.loads(f.read().splitlines()[1])
     assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
     assert [tuple(r) for r in changelog_rows(log.records(spark), log.name).collect()] == [("u", 1)]
+
+
+def test_ingest_collapses_a_hot_copy_group_before_the_shuffle(spark, scratch):
+    src = os.path.join(scratch, "records")
+    ts = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    # Made-up records: one record copied 300 times, a malformed one, and one a minute later.
+    rows = [("retail_clicks", 0, 0, None, '{"username":"a"}', ts)] * 300
+    rows += [("retail_clicks", 1, 0, None, "{oops", ts), ("retail_orders", 0, 5, None, '{"username":"b","order_id":1}', ts + dt.timedelta(minutes=1))]
+    _append(spark, src, rows, schemas.TOPIC_RECORDS)
+    out, ckpt, control = (os.path.join(scratch, n) for n in ("out", "ckpt", "control"))
+
+    def run():
+        stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src)
+        finish(ingest.start_ingest(stream, out, ckpt, control_path=control))
+
+    run()
+    ingest.close_input(spark, control)
+    run()
+    assert [tuple(r)[:3] for r in ingest.read_typed(spark, out, schemas.CLICK_TOPIC).collect()] == [(0, 0, "a")]
+    assert [(r.msg_offset, r.username, r.order_id) for r in ingest.read_typed(spark, out, schemas.ORDER_TOPIC).collect()] == [(5, "b", 1)]
+    assert [r.value for r in ingest.read_quarantined(spark, out).collect()] == ["{oops"]
+    plan = ingest.decoded_for_storage(spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src), reduce_copies=True)
+    physical = plan._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in physical
