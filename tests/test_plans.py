@@ -105,3 +105,12 @@ def test_command_line_runner(spark, small_tables, scratch):
     out = f"{scratch}/out"
     assert main(["run", "clicks_by_referrer", small_tables, out]) == 0
     assert spark.read.parquet(out).count() == shop.clicks_by_referrer(spark, small_tables).count()
+
+
+def test_replay_state_partitions_follow_input_size(spark, small_tables):
+    from shoppulse.plans import streams
+
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = streams._state_partitions(spark, small_tables, ["web_clicks"])
+    assert small == min(cap, spark.sparkContext.defaultParallelism)
+    assert streams._state_partitions(spark, small_tables, ["no_such_table"]) >= 1
