@@ -147,7 +147,17 @@ def _ingest(spark: SparkSession, folder: str, job: str, topics) -> str:
     out = run.path("decoded")
     records = _stream(spark, folder, "topic_messages")
     parts = _state_partitions(spark, folder, ["topic_messages"])
-    finish(ingest.start_ingest(records, out, run.path("checkpoint"), topics=topics, state_partitions=parts))
+    control = run.path("control")
+
+    def start():
+        return ingest.start_ingest(
+            records, out, run.path("checkpoint"), topics=topics, state_partitions=parts, control_path=control
+        )
+
+    # A bounded replay: copies collapse map-side, and closing the input emits the rest.
+    finish(start())
+    ingest.close_input(spark, control)
+    finish(start())
     return out
 
 
@@ -239,7 +249,7 @@ def shop_kpi_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
     run = _Run(spark, "shop_kpi_streaming_job")
     parts = _state_partitions(spark, folder, ["topic_messages"])
     records = _stream(spark, folder, "topic_messages")
-    finish(*shop_job.start_shop_pipeline(spark, records, run.root, state_partitions=parts))
+    finish(*shop_job.start_shop_pipeline(spark, records, run.root, state_partitions=parts, bounded=True))
     _, served = shop_job.outputs_under(run.root)
     return shop_job.served_long_table(served, spark)
 

@@ -169,6 +169,7 @@ def start_shop_pipeline(
     trigger: dict | None = None,
     redelivery_horizon: str | None = ingest.REDELIVERY_HORIZON,
     state_partitions: int | None = None,
+    bounded: bool = False,
 ) -> list[StreamingQuery]:
     """Start the whole shop job over a raw record stream: one ingest query and the KPI query.
 
@@ -178,18 +179,32 @@ def start_shop_pipeline(
     query starts, so the typed table it streams from exists. With the default
     available-now trigger both queries replay what is available and stop; with a
     processing-time trigger they keep running and stay current.
+
+    ``bounded=True`` is for replaying a finite record table with the available-now
+    trigger: copies of a record are then collapsed map-side (see
+    ``ingest.start_ingest`` with ``control_path``) and the input is closed before the
+    KPI query starts.
     """
     decoded = posixpath.join(root, "decoded")
-    first = ingest.start_ingest(
-        records,
-        decoded,
-        posixpath.join(root, "checkpoint", "ingest"),
-        trigger=trigger,
-        redelivery_horizon=redelivery_horizon,
-        state_partitions=state_partitions,
-    )
+
+    def start_first() -> StreamingQuery:
+        return ingest.start_ingest(
+            records,
+            decoded,
+            posixpath.join(root, "checkpoint", "ingest"),
+            trigger=trigger,
+            redelivery_horizon=redelivery_horizon,
+            state_partitions=state_partitions,
+            control_path=posixpath.join(root, "control") if bounded else None,
+        )
+
+    first = start_first()
     if (trigger or BACKFILL).get("availableNow"):
         first.awaitTermination()
+        if bounded:
+            ingest.close_input(spark, posixpath.join(root, "control"))
+            first = start_first()
+            first.awaitTermination()
     else:
         first.processAllAvailable()
     logs, served = outputs_under(root)
