@@ -88,6 +88,8 @@ def start_ingest(
     ``close_input`` and one more run emit the records still inside the horizon.
     """
     if control_path:
+        if not redelivery_horizon:
+            raise ValueError("control_path needs a redelivery horizon: its markers close the de-duplication")
         records = with_control(records, control_path, schemas.TOPIC_RECORDS)
     out = decoded_for_storage(records, topics, redelivery_horizon, reduce_copies=control_path is not None)
     return start_file_sink(

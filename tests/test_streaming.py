@@ -303,3 +303,10 @@ def test_ingest_collapses_a_hot_copy_group_before_the_shuffle(spark, scratch):
     plan = ingest.decoded_for_storage(spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src), reduce_copies=True)
     physical = plan._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in physical
+
+
+def test_ingest_control_needs_a_horizon(spark, scratch):
+    os.makedirs(os.path.join(scratch, "none"))
+    stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(os.path.join(scratch, "none"))
+    with pytest.raises(ValueError):
+        ingest.start_ingest(stream, os.path.join(scratch, "o"), os.path.join(scratch, "c"), redelivery_horizon=None, control_path=os.path.join(scratch, "k"))
