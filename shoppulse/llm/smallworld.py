@@ -14,6 +14,9 @@ BUILD_BEAM = 32
 BATCH = 512
 # Vectors whose links a search follows in one step.
 EXPANDED = 4
+# Widest beams: vectors, and share of the graph.
+WIDEST = 64
+WIDEST_SHARE = 1 / 32
 
 
 class Graph:
@@ -128,39 +131,39 @@ class Graph:
 def all_within(graph: Graph, queries: np.ndarray, least: float, recall: float, beam: int = 32) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query number, vector number) of a cosine of at least ``least``, as far as the graph leads to them.
 
-    A query's beam is doubled as long as all in it are that near. All beams are doubled as
-    long as an audit of every 20th query against all vectors finds less than ``recall`` of
-    what it should: the vectors near enough, and in any case the nearest. A beam that would
-    hold a quarter of the graph takes all of it, which compares everything.
+    A query is done when its beam also holds vectors that are not that near; until then, its
+    beam is doubled. Of the queries done with a beam, every 20th is audited against all
+    vectors. If they found less than ``recall`` of what they should (the vectors near enough,
+    and in any case the nearest), all of them go on with the wider beam. Beyond a width of
+    WIDEST, or WIDEST_SHARE of the graph if that is more, comparing everything is cheaper.
     """
     n = len(graph.vectors)
-    audited = np.arange(0, len(queries), 20)
-    exact = queries[audited] @ graph.vectors.T
-    wanted = exact >= np.minimum(least, exact.max(axis=1, keepdims=True))
-    rows, hits, open_queries = [], [], np.arange(len(queries))
-    passed = False
-    while len(open_queries):
-        beam = beam if 4 * beam < n else n
-        found, near = [], []
-        for start in range(0, len(open_queries), BATCH):
-            part = queries[open_queries[start : start + BATCH]]
+    rows, hits, waiting = [], [], np.arange(len(queries))
+    while len(waiting):
+        beam = beam if beam <= max(WIDEST, WIDEST_SHARE * n) else n
+        undone, audit_wanted, audit_found = [], 0, 0
+        new_rows, new_hits = [], []
+        for start in range(0, len(waiting), BATCH):
+            part = waiting[start : start + BATCH]
             if beam == n:
-                found.append(np.broadcast_to(np.arange(n), (len(part), n)))
-                near.append(part @ graph.vectors.T)
+                near = queries[part] @ graph.vectors.T
+                found, done = np.broadcast_to(np.arange(n), near.shape), np.ones(len(part), bool)
             else:
-                ids, cosines = graph.search(part, beam)
-                found.append(ids)
-                near.append(cosines)
-        found, near = np.vstack(found), np.vstack(near)
-        if not passed:  # all queries are still open
-            got = np.zeros_like(wanted)
-            row, column = np.nonzero(found[audited] >= 0)
-            got[row, found[audited][row, column]] = True
-            passed = beam == n or (got & wanted).sum() >= recall * wanted.sum()
-        closed = (near.min(axis=1) < least) | (beam == n) if passed else np.zeros(len(found), bool)
-        row, column = np.nonzero((near >= least) & closed[:, None])
-        rows.append(open_queries[row])
-        hits.append(found[row, column])
-        open_queries = open_queries[~closed]
+                found, near = graph.search(queries[part], beam)
+                done = near[:, -1] < least
+                audited = np.flatnonzero(done & (part % 20 == 0))
+                exact = queries[part[audited]] @ graph.vectors.T
+                wanted = exact >= np.minimum(least, exact.max(axis=1, keepdims=True))
+                row, column = np.nonzero(found[audited] >= 0)
+                audit_wanted += wanted.sum()
+                audit_found += wanted[row, found[audited][row, column]].sum()
+            undone.append(part[~done])
+            row, column = np.nonzero((near >= least) & done[:, None])
+            new_rows.append(part[row])
+            new_hits.append(found[row, column])
+        if audit_found >= recall * audit_wanted:
+            rows += new_rows
+            hits += new_hits
+            waiting = np.concatenate(undone)
         beam *= 2
-    return np.concatenate(rows), np.concatenate(hits)
+    return np.concatenate(rows or [waiting]), np.concatenate(hits or [waiting])
