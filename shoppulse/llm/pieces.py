@@ -24,7 +24,9 @@ SHARPNESS = 1.0
 # Places in filtered word lattices that a task remembers.
 REMEMBERED = 1_000_000
 # Texts encoded at once.
-CHARACTERS = 4_000_000
+CHARACTERS = 1_000_000
+# Multiplier of the rolling hashes by which pieces are looked up.
+ROLL = np.uint64(0x9E3779B97F4A7C15)
 # Weight of a character that has to be spelled in bytes.
 SPELLED = 1e-9
 
@@ -54,57 +56,96 @@ class Vocabulary:
         self.longest = max(map(len, self.weight))
         total = sum(w for _, w in self.weight.values())
         self.weight = {p: (i, w / total) for p, (i, w) in self.weight.items()}
+        self.tables = [self._table(length) for length in range(1, self.longest + 1)]
         self._forget()
 
+    def _table(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the pieces of one length, in order, with their ids and weights."""
+        pieces = [(p, *found) for p, found in self.weight.items() if len(p) == length]
+        codes = _codes("".join(p for p, _, _ in pieces)).reshape(-1, length)
+        hashes = np.zeros(len(pieces), np.uint64)
+        for column in codes.T:
+            hashes = hashes * ROLL + column
+        order = np.argsort(hashes)
+        return hashes[order], np.array([i for _, i, _ in pieces], np.int64)[order], np.array([w for _, _, w in pieces], float)[order]
+
     def _forget(self) -> None:
         self.ends: dict[str, int] = {}
         self.n_places = 0
-        self.share, self.back, self.piece = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def _filter(self, word: str, share: list, back: list, piece: list) -> int:
-        """Add the ways to each place of a word; returns the number of its last place.
+        self.share, self.back, self.piece = np.empty(0), np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def _ways(self, codes: np.ndarray, stop: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All ways between places of the words in ``codes``: from, to, piece and weight, by ``to``."""
+        char = np.arange(len(codes))
+        place, room = char + word, stop[word] - char
+        # A space mark within a word was in the text and is not a space.
+        marks = (codes == ord(SPACE)) & (np.append(-1, word[:-1]) == word)
+        found, hashes = [], np.zeros(len(codes) + 1, np.uint64)
+        for length, (known, ids, weights) in enumerate(self.tables, 1):
+            hashes = hashes[:-1] * ROLL + codes[length - 1 :]
+            if not len(hashes):
+                break
+            at = np.flatnonzero((room[: len(hashes)] >= length) & ~marks[: len(hashes)])
+            entry = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+            hit = known[entry] == hashes[at] if len(known) else np.zeros(len(at), bool)
+            at, entry = place[at[hit]], entry[hit]
+            found.append((at, at + length, ids[entry], weights[entry]))
+        reached = np.zeros(len(codes) + len(stop) + 1, bool)
+        for way in found:
+            reached[way[1]] = True
+        spelled = np.flatnonzero(~reached[place + 1])
+        found.append((place[spelled], place[spelled] + 1, self.size + codes[spelled].astype(np.int64), np.full(len(spelled), SPELLED)))
+        ways = [np.concatenate(column) for column in zip(*found)]
+        order = np.argsort(ways[1], kind="stable")
+        return tuple(column[order] for column in ways)
+
+    def _filter(self, words: list[str]) -> np.ndarray:
+        """Filter the lattices of new words together; returns the number of each word's last place.
 
         A way into place p is stored as p plus the running share of the ways so far, with
-        the place it comes from (-1: the start of the word) and its piece. A character
-        without a piece is spelled in bytes, and so is a space mark that is in the text.
+        the place it comes from (-1: the start of the word) and its piece. A character that
+        no piece ends with is spelled in bytes.
         """
-        first, reached, get = self.n_places, [1.0], self.weight.get
-        for end in range(1, len(word) + 1):
-            ways, total = [], 0.0
-            for start in range(max(0, end - self.longest), end):
-                found = get(word[start:end])
-                if found and (start == 0 or word[start] != SPACE):
-                    total += reached[start] * found[1]
-                    ways.append((total, start, found[0]))
-            if not ways:
-                total = reached[end - 1] * SPELLED
-                ways.append((total, end - 1, self.size + ord(word[end - 1])))
-            for upto, start, number in ways:
-                share.append(first + end + upto / total)
-                back.append(first + start if start else -1)
-                piece.append(number)
-            reached.append(total)
-            if total < 1e-200:  # only the ratios matter
-                reached = [r / total for r in reached]
-        self.n_places += len(word) + 1
-        return first + len(word)
+        codes = _codes("".join([SPACE + w for w in words]))
+        lengths = np.array([len(w) + 1 for w in words])
+        stop = np.cumsum(lengths)
+        first = stop - lengths + np.arange(len(words))
+        start, to, piece, weight = self._ways(codes, stop, np.repeat(np.arange(len(words)), lengths))
+        begin = np.repeat(first, lengths + 1)  # first place of the word that a place belongs to
+        depth = to - begin[to]
+        order = np.argsort(depth, kind="stable")
+        bounds = np.searchsorted(depth[order], np.arange(1, lengths.max() + 2))
+        reached, share = np.zeros(len(begin)), np.empty(len(to))
+        reached[first] = 1
+        for low, high in zip(bounds[:-1], bounds[1:]):  # places at the same depth of all words
+            now = order[low:high]
+            part, into = reached[start[now]] * weight[now], to[now]
+            group = np.flatnonzero(np.append(True, into[1:] != into[:-1]))
+            total, counts = np.add.reduceat(part, group), np.diff(np.append(group, len(now)))
+            running = np.cumsum(part / np.repeat(total, counts))
+            share[now] = np.minimum(running - np.repeat(np.append(0, running[group[1:] - 1]), counts), 1)
+            share[now[np.append(group[1:], len(now)) - 1]] = 1
+            reached[into[group]] = total
+            for at, factor in zip(into[group][total < 1e-200], total[total < 1e-200]):  # only ratios matter
+                reached[max(begin[at], at - self.longest) : at + 1] /= factor
+        self.share = np.concatenate([self.share, self.n_places + to + share])
+        self.back = np.concatenate([self.back, np.where(start == begin[start], -1, self.n_places + start).astype(np.int32)])
+        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
+        ends = self.n_places + first + lengths
+        self.n_places += len(begin)
+        return ends
 
     def encode(self, texts: list[str | None], keys: list[int]) -> list[np.ndarray]:
         """Sampled piece ids of each text; none for a null or empty text. Keys seed the samples."""
         if self.n_places > REMEMBERED:
             self._forget()
-        share, back, piece, ends, counts = [], [], [], [], []
-        for text in texts:
-            words = text.split(" ") if text else []
-            counts.append(len(words))
-            for word in words:
-                end = self.ends.get(word)
-                if end is None:
-                    end = self.ends[word] = self._filter(SPACE + word, share, back, piece)
-                ends.append(end)
-        self.share = np.concatenate([self.share, np.array(share, float)])
-        self.back = np.concatenate([self.back, np.array(back, np.int64)])
-        self.piece = np.concatenate([self.piece, np.array(piece, np.int64)])
+        split = [text.split(" ") if text else [] for text in texts]
+        new = list({w for words in split for w in words}.difference(self.ends))
+        if new:
+            new.sort()
+            self.ends.update(zip(new, self._filter(new).tolist()))
+        ends = [self.ends[w] for words in split for w in words]
+        counts = [len(words) for words in split]
         return self._sample(np.array(ends, np.int64), np.array(counts, np.int64), np.array(keys, np.int64))
 
     def _sample(self, place: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
@@ -112,7 +153,8 @@ class Vocabulary:
         n_words = len(place)
         number = np.arange(n_words) - np.repeat(np.cumsum(counts) - counts, counts)
         state = _mix(np.repeat(keys.view(np.uint64), counts) ^ _mix(number.astype(np.uint64)))
-        word = np.arange(n_words)
+        word = np.argsort(place)  # neighbours in the lattices are looked up together
+        place, state = place[word], state[word]
         words, drawn = [], []
         while len(word):
             state = _mix(state)
@@ -154,6 +196,10 @@ class Vocabulary:
         return b"".join(map(self.text.__getitem__, pieces))[1:].decode()
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each number (the finaliser of SplitMix64)."""
     x = x + np.uint64(0x9E3779B97F4A7C15)

@@ -46,8 +46,8 @@ def test_trees_learn_held_out_rows_and_keep_falling():
 
 
 def test_quality_verdicts(spark):
-    good = [" ".join(f"word{(i * k) % 119}" for i in range(120)) for k in range(2, 42)]
-    bad = [" ".join(f"w{(i * k) % 119}###|" for i in range(120)) for k in range(2, 42)]
+    good = [" ".join(f"word{(i * k) % 127}" for i in range(120)) for k in range(2, 42)]
+    bad = [" ".join(f"w{(i * k) % 127}###|" for i in range(120)) for k in range(2, 42)]
     docs = docs_of(spark, good + bad + TEXTS)
     labels = spark.createDataFrame([(i, int(i < 40)) for i in range(0, 80, 2)] + [(1, None), (None, 1)], "doc_id long, quality int")
     got = {r["doc_id"]: r for r in quality.judge_documents(docs, labels).collect()}
