@@ -35,10 +35,3 @@ def utc_hour(ts: Column | str) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of ts."""
     return F.date_from_unix_date((floor_micros(ts, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def next_minute_micros(ts: Column | str) -> Column:
-    """Smallest whole UTC minute at or after ts, as epoch microseconds."""
-    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    rem = F.pmod(us, F.lit(MICROS_PER_MINUTE))
-    return us - rem + F.when(rem > 0, F.lit(MICROS_PER_MINUTE)).otherwise(F.lit(0))

@@ -9,6 +9,7 @@ state it produced: the current rows of its changelog or served table. Run the
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from shoppulse.session import new_work_dir
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
 from shoppulse.sources.tables import stream_table, table_bytes
 from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, shop_job
-from shoppulse.streaming.runner import finish
+from shoppulse.streaming.runner import finish, rows_dropped_late
 
 # A replay of history proceeds in micro-batches of at most this many files, so that
 # a large table is consumed in steady steps rather than one giant first batch.
@@ -147,17 +148,9 @@ def _ingest(spark: SparkSession, folder: str, job: str, topics) -> str:
     out = run.path("decoded")
     records = _stream(spark, folder, "topic_messages")
     parts = _state_partitions(spark, folder, ["topic_messages"])
-    control = run.path("control")
-
-    def start():
-        return ingest.start_ingest(
-            records, out, run.path("checkpoint"), topics=topics, state_partitions=parts, control_path=control
-        )
-
-    # A bounded replay: copies collapse map-side, and closing the input emits the rest.
-    finish(start())
-    ingest.close_input(spark, control)
-    finish(start())
+    finish(
+        ingest.start_ingest(records, out, run.path("checkpoint"), topics=topics, redelivered=True, state_partitions=parts)
+    )
     return out
 
 
@@ -249,7 +242,7 @@ def shop_kpi_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
     run = _Run(spark, "shop_kpi_streaming_job")
     parts = _state_partitions(spark, folder, ["topic_messages"])
     records = _stream(spark, folder, "topic_messages")
-    finish(*shop_job.start_shop_pipeline(spark, records, run.root, state_partitions=parts, bounded=True))
+    finish(*shop_job.start_shop_pipeline(spark, records, run.root, state_partitions=parts, redelivered=True))
     _, served = shop_job.outputs_under(run.root)
     return shop_job.served_long_table(served, spark)
 
@@ -296,12 +289,19 @@ SHOP_KPI_STREAMING_JOB_SQL = _served_sql()
 
 
 def stream_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The fifteen broker rules computed as a stream, each tick emitted once when it closes."""
+    """The fifteen broker rules computed as a stream, each tick emitted once when it closes.
+
+    Samples are expected in about the order of arrival; those that come later than the
+    allowance are left out, and their number is logged.
+    """
     run = _Run(spark, "stream_metric_rollup")
     control, out, ckpt = run.path("control"), run.path("recorded"), run.path("checkpoint")
     parts = _state_partitions(spark, folder, ["metric_samples"])
     samples = _stream(spark, folder, "metric_samples")
-    finish(metric_rollup.start_metric_rollup(spark, samples, control, out, ckpt, state_partitions=parts))
+    query = metric_rollup.start_metric_rollup(spark, samples, control, out, ckpt, state_partitions=parts)
+    finish(query)
+    if late := rows_dropped_late(query):
+        logging.getLogger(__name__).warning("%d metric samples came too late for their tick and were left out", late)
     metric_rollup.close_input(spark, control)
     finish(metric_rollup.start_metric_rollup(spark, _stream(spark, folder, "metric_samples"), control, out, ckpt))
     return metric_rollup.read_rollup(spark, out)

@@ -12,6 +12,7 @@ from shoppulse import schemas
 from shoppulse.operators import changelogs, reports
 from shoppulse.session import new_work_dir
 from shoppulse.sources import topics
+from shoppulse.sources.sinks import FileServingTable
 from shoppulse.sources.tables import read_table
 
 
@@ -205,29 +206,37 @@ USER_CONVERSION_FROM_CHANGELOGS_SQL = _join_sql("clicks_per_user", "orders_per_u
 REFERRER_CONVERSION_FROM_CHANGELOGS_SQL = _join_sql("clicks_per_referrer", "orders_per_referrer", "referrer", "inner")
 
 
-# Dashboard reports read from the served tables, as the dashboards do: each served
-# table is the current state of its changelog, and the orders report joins two of them.
+# Dashboard reports read from the served tables, as the dashboards do: the changelog is
+# published to its table first, and the orders report joins two of these.
+def published_table(spark: SparkSession, folder: str, topic: str) -> FileServingTable:
+    """Publish a stored changelog to a served table of its own."""
+    keys, schema = schemas.CHANGELOGS[topic]
+    table = FileServingTable(new_work_dir(spark, f"served_{topic}"), keys, schema)
+    table.upsert(changelogs.serving_changes(_changelog_records(spark, folder), topic), 0)
+    return table
+
+
 def served_report_channel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Channels by served conversion rate, highest first."""
-    return reports.report_channel_conversion(served_table("conversion_by_referrer")(spark, folder))
+    return reports.report_channel_conversion(published_table(spark, folder, "conversion_by_referrer").read(spark))
 
 
 def served_report_user_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Users by served conversion rate, highest first, users without orders last."""
-    return reports.report_user_conversion(served_table("retail_conversion_rate")(spark, folder))
+    return reports.report_user_conversion(published_table(spark, folder, "retail_conversion_rate").read(spark))
 
 
 def served_report_orders_and_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Served order counts joined with served average order values, most orders first."""
     joined = reports.orders_with_avg_from_tables(
-        served_table("retail_agg_orders_per_user")(spark, folder), served_table("retail_avg_order_value")(spark, folder)
+        published_table(spark, folder, "retail_agg_orders_per_user").read(spark), published_table(spark, folder, "retail_avg_order_value").read(spark)
     )
     return reports.report_orders_and_avg(joined)
 
 
 def served_report_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Served revenue per user, highest first."""
-    return reports.report_revenue(served_table("retail_sales_revenue")(spark, folder))
+    return reports.report_revenue(published_table(spark, folder, "retail_sales_revenue").read(spark))
 
 
 SERVED_REPORT_CHANNEL_CONVERSION_SQL = f"""

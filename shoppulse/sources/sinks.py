@@ -21,12 +21,12 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse import schemas
+from shoppulse.sources.tables import path_exists
 
 _CHANGELOG_FILE_SCHEMA = T.StructType(
     [
@@ -46,10 +46,8 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """The files at path; no rows if nothing was written there yet. Other errors are raised."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 @dataclass(frozen=True)
@@ -156,14 +154,15 @@ class FileServingTable:
         return self._latest(spark).where(~F.col("deleted")).select(*self.keys, *values)
 
     def compact_to(self, spark: SparkSession, path: str) -> FileServingTable:
-        """Write the live rows, with their offsets, as the first batch of a new table at path.
+        """Write the last change of each key, with its offset, as the first batch of a new table at path.
 
-        Reads of the new table touch only the live rows instead of every change ever
-        written; later upserts go to the returned table. Nothing is removed here.
+        Reads of the new table touch one row per key instead of every change ever written;
+        later upserts go to the returned table. Deletes are kept, so that an old copy of a
+        record does not bring its key back. Nothing is removed here.
         """
-        live = self._latest(spark).where(~F.col("deleted"))
+        last = self._latest(spark)
         compacted = FileServingTable(path, self.keys, self.schema)
-        live.select(*[f.name for f in self._stored_schema.fields]).write.mode("overwrite").parquet(
+        last.select(*[f.name for f in self._stored_schema.fields]).write.mode("overwrite").parquet(
             _batch_path(path, COMPACTED_BASE)
         )
         return compacted
@@ -173,8 +172,10 @@ class FileServingTable:
 class JdbcServingTable:
     """A keyed table in a relational database, kept by one MERGE per micro-batch.
 
-    Each batch is staged with Spark's JDBC writer and merged by key; a deleted row
-    removes the key. ``execute`` runs one SQL statement on the database (Spark has
+    Each batch is staged with Spark's JDBC writer and merged by key. A change applies only
+    if its ``msg_offset`` is higher than the key's last one; a deleted key stays as a row
+    marked ``deleted``, which ``read`` leaves out, so an old copy of a record changes
+    nothing. Rejected records are appended to ``<table>_rejected``. ``execute`` runs one SQL statement on the database (Spark has
     no public call for that); credentials travel in ``properties``. Needs the
     database's JDBC driver on the classpath and a database with MERGE.
     """
@@ -191,26 +192,30 @@ class JdbcServingTable:
     def create_if_missing(self) -> None:
         cols = ", ".join(f'"{f.name}" {self._SQL_TYPES[f.dataType.simpleString()]}' for f in self.schema.fields)
         keys = ", ".join(f'"{k}"' for k in self.keys)
+        cols += ', "deleted" BOOLEAN, "msg_offset" BIGINT'
         self.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}" ({cols}, PRIMARY KEY ({keys}))')
 
     def merge_sql(self, staging: str) -> str:
         on = " AND ".join(f't."{k}" = s."{k}"' for k in self.keys)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        sets = ", ".join(f'"{v}" = s."{v}"' for v in values)
-        cols = ", ".join(f'"{f.name}"' for f in self.schema.fields)
-        vals = ", ".join(f's."{f.name}"' for f in self.schema.fields)
+        names = [*self.schema.names, "deleted", "msg_offset"]
+        sets = ", ".join(f'"{n}" = s."{n}"' for n in names if n not in self.keys)
+        cols = ", ".join(f'"{n}"' for n in names)
+        vals = ", ".join(f's."{n}"' for n in names)
         return (
             f'MERGE INTO "{self.table}" t USING "{staging}" s ON {on} '
-            f"WHEN MATCHED AND s.\"deleted\" THEN DELETE "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
-            f'WHEN NOT MATCHED AND NOT s."deleted" THEN INSERT ({cols}) VALUES ({vals})'
+            f'WHEN MATCHED AND s."msg_offset" > t."msg_offset" THEN UPDATE SET {sets} '
+            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
         )
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         staging = f"{self.table}_staging"
-        cols = [f.name for f in self.schema.fields] + ["deleted"]
+        cols = [*self.schema.names, "deleted", "msg_offset"]
         changes.select(*cols).write.jdbc(self.url, staging, mode="overwrite", properties=self.properties or {})
         self.execute(self.merge_sql(staging))
 
+    def reject(self, rejected: DataFrame, batch_id: int) -> None:
+        rejected.write.jdbc(self.url, f"{self.table}_rejected", mode="append", properties=self.properties or {})
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, f'"{self.table}"', properties=self.properties or {})
+        stored = spark.read.jdbc(self.url, f'"{self.table}"', properties=self.properties or {})
+        return stored.where(~F.col("deleted")).select(*self.schema.names)

@@ -66,6 +66,12 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
     """Stored size of a table in bytes (0 when it does not exist)."""
     jvm = spark.sparkContext._jvm

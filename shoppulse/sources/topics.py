@@ -52,36 +52,19 @@ def kafka_topic_records(
     )
 
 
-def distinct_records(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record id (topic, msg_partition, msg_offset).
 
-    On a batch table this is an exact de-duplication (an aggregation whose partial
-    step drops copies before the shuffle). On a stream, pass the horizon within which
-    a redelivered copy can follow the original by broker append time (``msg_ts``):
-    state is then kept only for that long, and an older copy is dropped as late.
+    On a batch table this is an aggregation whose partial step drops copies before the
+    shuffle. On a stream, the ids seen so far are kept as state, without a time limit: no
+    record is late, in whatever order records arrive. State grows by two small entries per
+    record, so it belongs in RocksDB. Copies are first dropped within each input task's
+    share, so that a record copied many times does not reach one task in all its copies.
     """
-    if records.isStreaming:
-        if not redelivery_horizon:
-            raise ValueError("a streaming de-duplication needs a redelivery horizon")
-        return records.withWatermark("msg_ts", redelivery_horizon).dropDuplicates([*RECORD_ID, "msg_ts"])
-    return records.dropDuplicates(list(RECORD_ID))
-
-
-def distinct_records_reduced(records: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Streaming de-duplication by record id with a map-side step.
-
-    An aggregation by (record id, broker time) under the broker-time watermark, in
-    append mode: copies of a record collapse in each task before the shuffle, so a
-    record copied into a large share of the stream does not load one task. A record
-    is emitted once the watermark passes its broker time (one horizon later); a copy
-    arriving after that is dropped as late. Other columns are taken from any copy
-    (copies are identical). Pass ``horizon=None`` when the stream already carries a
-    watermark on ``msg_ts``.
-    """
-    keys = [*RECORD_ID, "msg_ts"]
-    others = [c for c in records.columns if c not in keys]
-    watermarked = records.withWatermark("msg_ts", horizon) if horizon else records
-    return watermarked.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+    if not records.isStreaming:
+        return records.dropDuplicates(list(RECORD_ID))
+    shared = records.withColumn("input_share", F.spark_partition_id())
+    return shared.dropDuplicates([*RECORD_ID, "input_share"]).drop("input_share").dropDuplicates(list(RECORD_ID))
 
 
 def decode_topic(records: DataFrame, topic: str) -> DataFrame:
@@ -101,11 +84,12 @@ def decode_event_records(records: DataFrame, topics: Sequence[str] = schemas.EVE
 
     Returns (topic, msg_partition, msg_offset, msg_ts, value, well_formed) and one
     struct column ``row_<topic>`` per event topic, set for that topic's well-formed
-    records. One pass serves all topics, so the records are read once.
+    records. One pass serves all topics, so the records are read once. Only the fields that
+    the given topics declare are checked.
     """
     ts = F.col("msg_ts") if "msg_ts" in records.columns else F.lit(None).cast("timestamp").alias("msg_ts")
     own = records.where(F.col("topic").isin(*topics)).select("topic", "msg_partition", "msg_offset", ts, "value")
-    return decode_json_records_by_kind(own, schemas.EVENT_SCHEMAS, F.col("topic"))
+    return decode_json_records_by_kind(own, {t: schemas.EVENT_SCHEMAS[t] for t in topics}, F.col("topic"))
 
 
 def typed_rows(decoded: DataFrame, topic: str) -> DataFrame:

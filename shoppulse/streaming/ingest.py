@@ -18,10 +18,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse import schemas
-from shoppulse.sources.topics import decode_event_records, distinct_records, distinct_records_reduced
-from shoppulse.streaming.runner import END_OF_INPUT, start_file_sink, with_control
+from shoppulse.sources.topics import decode_event_records, distinct_records
+from shoppulse.streaming.runner import start_file_sink
 
-REDELIVERY_HORIZON = "1 hour"
 TYPED, QUARANTINED = "typed", "quarantined"
 
 # Stored layout: one struct per event topic, the raw text of malformed records, and
@@ -39,32 +38,24 @@ STORED = T.StructType(
 
 
 def decoded_for_storage(
-    records: DataFrame,
-    topics: Sequence[str] = schemas.EVENT_TOPICS,
-    redelivery_horizon: str | None = REDELIVERY_HORIZON,
-    reduce_copies: bool = False,
+    records: DataFrame, topics: Sequence[str] = schemas.EVENT_TOPICS, redelivered: bool = False
 ) -> DataFrame:
     """Decoded event records in the stored layout; raw text kept only for malformed ones.
 
-    Decoding is a per-record map and runs before the de-duplication shuffle. With
-    ``redelivery_horizon=None`` records are not de-duplicated: right for a Kafka
-    source, which never delivers the same (topic, partition, offset) twice to one
-    checkpointed query. With ``reduce_copies`` the de-duplication is an aggregation
-    whose map-side step collapses copies before the shuffle (see
-    ``distinct_records_reduced``): safe when one record is copied into a large share of
-    the stream, at the cost of emitting each record one horizon later.
+    Set ``redelivered`` for sources that can hold copies of a record, such as a topic dump:
+    each record id then counts once, however far apart its copies are (see
+    ``distinct_records``). A checkpointed query never gets a Kafka offset twice, so a Kafka
+    source needs no such state.
     """
-    if redelivery_horizon and reduce_copies:
-        watermarked = records.withWatermark("msg_ts", redelivery_horizon)
-        decoded = distinct_records_reduced(decode_event_records(watermarked, topics))
-    else:
-        decoded = decode_event_records(records, topics)
-        if redelivery_horizon:
-            decoded = distinct_records(decoded, redelivery_horizon)
+    own = records.where(F.col("topic").isin(*topics))
+    decoded = decode_event_records(distinct_records(own) if redelivered else own, topics)
     return decoded.select(
         "msg_partition",
         "msg_offset",
-        *[f"row_{t}" for t in schemas.EVENT_TOPICS],
+        *[
+            (F.col(f"row_{t}") if t in topics else F.lit(None).cast(schemas.EVENT_SCHEMAS[t])).alias(f"row_{t}")
+            for t in schemas.EVENT_TOPICS
+        ],
         F.when(~F.col("well_formed"), F.col("value")).alias("value"),
         "topic",
         F.when(F.col("well_formed"), F.lit(TYPED)).otherwise(F.lit(QUARANTINED)).alias("status"),
@@ -77,37 +68,16 @@ def start_ingest(
     checkpoint: str,
     topics: Sequence[str] = schemas.EVENT_TOPICS,
     trigger: dict | None = None,
-    redelivery_horizon: str | None = REDELIVERY_HORIZON,
+    redelivered: bool = False,
     state_partitions: int | None = None,
-    control_path: str | None = None,
 ) -> StreamingQuery:
-    """Decode the given event topics from a record stream into path (partitioned by topic and status).
-
-    With ``control_path`` copies are collapsed map-side (``reduce_copies``) and the job
-    reads an end-of-input control stream there; after a bounded input is consumed,
-    ``close_input`` and one more run emit the records still inside the horizon.
-    """
-    if control_path:
-        if not redelivery_horizon:
-            raise ValueError("control_path needs a redelivery horizon: its markers close the de-duplication")
-        records = with_control(records, control_path, schemas.TOPIC_RECORDS)
-    out = decoded_for_storage(records, topics, redelivery_horizon, reduce_copies=control_path is not None)
+    """Decode the given event topics from a record stream into path (partitioned by topic and status)."""
+    out = decoded_for_storage(records, topics, redelivered)
     return start_file_sink(
         out, path, checkpoint, partition_by=("topic", "status"), trigger=trigger, state_partitions=state_partitions
     )
 
 
-def close_input(spark: SparkSession, control_path: str) -> None:
-    """Declare a bounded record input complete (see ``start_ingest``).
-
-    One marker per event topic, so that it passes the topic filter (which Spark
-    evaluates below the watermark) and moves the watermark. A marker's own record
-    group lies at the end of time, so it is never emitted.
-    """
-    rows = [(t, None, None, None, None, END_OF_INPUT) for t in schemas.EVENT_TOPICS]
-    spark.createDataFrame(rows, schemas.TOPIC_RECORDS).write.mode("append").parquet(control_path)
-
-
 def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(path)
 
@@ -127,11 +97,6 @@ def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
     return stored.where(F.col("status") == QUARANTINED).select("topic", "msg_partition", "msg_offset", "value")
 
 
-def stream_typed(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """Typed rows of one topic from an ingest job's output, as a stream for downstream jobs."""
-    return stream_typed_topics(spark, path, [topic])[topic]
-
-
 def stream_typed_topics(spark: SparkSession, path: str, topics: Sequence[str]) -> dict[str, DataFrame]:
     """Typed rows of several topics from one stream over an ingest job's output.
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoppulse import schemas
 from shoppulse.operators.metrics import BROKER_RULES, recording_rules
 from shoppulse.schemas import SERIES_LABELS
+from shoppulse.sources.tables import path_exists
 from shoppulse.streaming.runner import close_input as close_control
 from shoppulse.streaming.runner import computed_once, start_foreach_batch, with_control
 
@@ -79,7 +79,6 @@ def close_input(spark: SparkSession, control_path: str) -> None:
 
 def read_rollup(spark: SparkSession, output_path: str) -> DataFrame:
     """All recorded series emitted so far: (record, eval_ts, kafka_cluster_id, kafka_broker_id, topic, value)."""
-    try:
-        return spark.read.schema(RECORDED_SERIES).parquet(output_path).select(*RECORDED_SERIES.fieldNames())
-    except AnalysisException:
+    if not path_exists(spark, output_path):
         return spark.createDataFrame([], RECORDED_SERIES)
+    return spark.read.schema(RECORDED_SERIES).parquet(output_path).select(*RECORDED_SERIES.fieldNames())

@@ -9,6 +9,8 @@ where the last committed micro-batch ended.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +19,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.util import inheritable_thread_target
+
+from shoppulse.sources.tables import path_exists
 
 BACKFILL = {"availableNow": True}
 
@@ -87,6 +92,23 @@ def finish(*queries: StreamingQuery) -> None:
         q.awaitTermination()
 
 
+def await_output(spark: SparkSession, query: StreamingQuery, path: str, poll_seconds: float = 0.2) -> None:
+    """Wait until a file-sink query has set up its output folder, while new input keeps arriving.
+
+    From then on, a stream over the folder reads exactly what the query commits. Raises
+    if the query stops before.
+    """
+    while not path_exists(spark, posixpath.join(path, "_spark_metadata")):
+        if not query.isActive:
+            raise query.exception() or RuntimeError(f"the query writing {path} stopped before its first output")
+        time.sleep(poll_seconds)
+
+
+def rows_dropped_late(query: StreamingQuery) -> int:
+    """Rows that a query's watermark has dropped, over the progress reports Spark still holds."""
+    return sum(o["numRowsDroppedByWatermark"] for p in query.recentProgress for o in p["stateOperators"])
+
+
 def with_late_event_allowance(events: DataFrame, delay: str = "5 seconds", ts: str = "ts") -> DataFrame:
     """Declare how far event time may run behind on a click or order stream.
 
@@ -116,7 +138,9 @@ def run_concurrently(writes: list[Callable[[], None]], max_workers: int = 8) ->
     and rewrites every output.
     """
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        for future in [pool.submit(w) for w in writes]:
+        # The threads take over the stream's job group, so that stopping the query stops the writes.
+        inherit = inheritable_thread_target(SparkSession.active())
+        for future in [pool.submit(inherit(w)) for w in writes]:
             future.result()
 
 

@@ -33,7 +33,14 @@ from shoppulse.operators.changelogs import encode_changelog
 from shoppulse.operators.kpis import avg_order_value_expr
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
 from shoppulse.streaming import ingest
-from shoppulse.streaming.runner import BACKFILL, computed_once, run_concurrently, start_foreach_batch
+from shoppulse.streaming.runner import (
+    BACKFILL,
+    await_output,
+    computed_once,
+    run_concurrently,
+    start_foreach_batch,
+    with_late_event_allowance,
+)
 
 USER, REFERRER = "user", "referrer"
 
@@ -167,48 +174,34 @@ def start_shop_pipeline(
     records: DataFrame,
     root: str,
     trigger: dict | None = None,
-    redelivery_horizon: str | None = ingest.REDELIVERY_HORIZON,
+    redelivered: bool = False,
     state_partitions: int | None = None,
-    bounded: bool = False,
 ) -> list[StreamingQuery]:
     """Start the whole shop job over a raw record stream: one ingest query and the KPI query.
 
     Outputs live under root: ``decoded`` (typed and quarantined records of the three
     topics), ``changelogs/<name>`` and ``served/<name>``, with checkpoints under
-    ``checkpoint/``. The ingest query commits a first micro-batch before the KPI
-    query starts, so the typed table it streams from exists. With the default
-    available-now trigger both queries replay what is available and stop; with a
-    processing-time trigger they keep running and stay current.
-
-    ``bounded=True`` is for replaying a finite record table with the available-now
-    trigger: copies of a record are then collapsed map-side (see
-    ``ingest.start_ingest`` with ``control_path``) and the input is closed before the
-    KPI query starts.
+    ``checkpoint/``. With the default available-now trigger both queries replay what is
+    available, one after the other, and stop; with a processing-time trigger they keep
+    running side by side and stay current. Set ``redelivered`` if the records can hold
+    copies (see ``ingest.decoded_for_storage``).
     """
     decoded = posixpath.join(root, "decoded")
-
-    def start_first() -> StreamingQuery:
-        return ingest.start_ingest(
-            records,
-            decoded,
-            posixpath.join(root, "checkpoint", "ingest"),
-            trigger=trigger,
-            redelivery_horizon=redelivery_horizon,
-            state_partitions=state_partitions,
-            control_path=posixpath.join(root, "control") if bounded else None,
-        )
-
-    first = start_first()
+    first = ingest.start_ingest(
+        records,
+        decoded,
+        posixpath.join(root, "checkpoint", "ingest"),
+        trigger=trigger,
+        redelivered=redelivered,
+        state_partitions=state_partitions,
+    )
     if (trigger or BACKFILL).get("availableNow"):
         first.awaitTermination()
-        if bounded:
-            ingest.close_input(spark, posixpath.join(root, "control"))
-            first = start_first()
-            first.awaitTermination()
-    else:
-        first.processAllAvailable()
+    await_output(spark, first, decoded)
     logs, served = outputs_under(root)
     typed = ingest.stream_typed_topics(spark, decoded, schemas.EVENT_TOPICS)
+    for topic in (schemas.CLICK_TOPIC, schemas.ORDER_TOPIC):
+        typed[topic] = with_late_event_allowance(typed[topic])
     kpis = start_shop_kpis(
         *[typed[t] for t in schemas.EVENT_TOPICS],
         logs,

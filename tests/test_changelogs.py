@@ -116,8 +116,10 @@ def test_jdbc_served_table_statements():
     merge = table.merge_sql("stage")
     assert 'PRIMARY KEY ("referrer")' in statements[0]
     assert 'ON t."referrer" = s."referrer"' in merge
-    assert 'WHEN MATCHED AND s."deleted" THEN DELETE' in merge
-    assert 'WHEN NOT MATCHED AND NOT s."deleted" THEN INSERT' in merge
+    # Only newer changes apply, and a deleted key stays as a marked row.
+    assert 'WHEN MATCHED AND s."msg_offset" > t."msg_offset" THEN UPDATE SET' in merge
+    assert '"deleted" = s."deleted", "msg_offset" = s."msg_offset"' in merge
+    assert "DELETE" not in merge and '"msg_offset" BIGINT' in statements[0]
 
 
 def test_encoded_row_without_orders_is_an_update_not_a_delete(spark):
@@ -139,6 +141,8 @@ def test_compacted_copies_read_the_same_and_keep_accepting_changes(spark, scratc
     compacted = table.compact_to(spark, f"{scratch}/served2")
     assert sorted(map(tuple, compacted.read(spark).collect())) == sorted(map(tuple, table.read(spark).collect())) == [("b", 2.0)]
     compacted.upsert(changelogs.serving_changes(_rec(spark, [(t, 4, {"username": "b"}, {"username": "b", "total_amount": 3.0})]), t), 2)
+    # An old copy of a deleted key's record changes nothing.
+    compacted.upsert(changelogs.serving_changes(_rec(spark, [(t, 1, {"username": "a"}, {"username": "a", "total_amount": 1.0})]), t), 3)
     assert sorted(map(tuple, compacted.read(spark).collect())) == [("b", 3.0)]
 
     log = FileChangelog("clicks_per_user", f"{scratch}/log")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from shoppulse import schemas
 from shoppulse.operators import kpis, metrics
@@ -13,10 +16,12 @@ from shoppulse.operators.changelogs import changelog_rows
 from shoppulse.plans import metrics as pm
 from shoppulse.plans import shop, streams
 from shoppulse.plans import topics as pt
+from shoppulse.sources import topics
 from shoppulse.sources.sinks import FileChangelog
+from shoppulse.sources.tables import read_table
 from shoppulse.streaming import ingest, kpi_jobs
 from shoppulse.streaming.metric_rollup import close_input, read_rollup, start_metric_rollup
-from shoppulse.streaming.runner import finish
+from shoppulse.streaming.runner import await_output, finish, rows_dropped_late
 from tests.oracle import assert_matches_sql
 
 UTC = dt.timezone.utc
@@ -134,7 +139,7 @@ def test_ingest_resumes_without_losing_or_repeating(spark, scratch):
     for rows in (first, second):
         _append(spark, src, rows, schemas.TOPIC_RECORDS)
         stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src)
-        finish(ingest.start_ingest(stream, out, ckpt))
+        finish(ingest.start_ingest(stream, out, ckpt, redelivered=True))
     typed = sorted((r.msg_offset, r.username) for r in ingest.read_typed(spark, out, schemas.CLICK_TOPIC).collect())
     assert typed == [(0, "a"), (2, "b")]
     assert [(r.topic, r.value) for r in ingest.read_quarantined(spark, out).collect()] == [("retail_clicks", "{oops")]
@@ -281,32 +286,76 @@ def test_new_query_takes_its_state_partitions_and_keeps_them(spark, scratch):
     assert [tuple(r) for r in changelog_rows(log.records(spark), log.name).collect()] == [("u", 1)]
 
 
-def test_ingest_collapses_a_hot_copy_group_before_the_shuffle(spark, scratch):
+@pytest.mark.parametrize("order", ["by partition", "mixed"])
+def test_ingest_over_many_batches_equals_the_batch_decoder(spark, scratch, small_tables, order):
     src = os.path.join(scratch, "records")
-    ts = dt.datetime(2026, 2, 1, tzinfo=UTC)
-    # Made-up records: one record copied 300 times, a malformed one, and one a minute later.
-    rows = [("retail_clicks", 0, 0, None, '{"username":"a"}', ts)] * 300
-    rows += [("retail_clicks", 1, 0, None, "{oops", ts), ("retail_orders", 0, 5, None, '{"username":"b","order_id":1}', ts + dt.timedelta(minutes=1))]
-    _append(spark, src, rows, schemas.TOPIC_RECORDS)
-    out, ckpt, control = (os.path.join(scratch, n) for n in ("out", "ckpt", "control"))
+    records = read_table(spark, small_tables, "topic_messages")
+    by = ["topic", "msg_partition", "msg_offset"] if order == "by partition" else [F.xxhash64("msg_offset", "topic"), "msg_partition", "topic"]
+    numbered = records.withColumn("n", F.row_number().over(Window.orderBy(*by)))
+    total = records.count()
+    # The stored records in twelve files, and copies of the first file's records at the end.
+    parts = [numbered.where(F.col("n").between(i * total // 12 + 1, (i + 1) * total // 12)).drop("n") for i in range(12)]
+    for part in [*parts, parts[0]]:
+        part.coalesce(1).write.mode("append").parquet(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stream = spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", 3).parquet(src)
+    finish(ingest.start_ingest(stream, out, ckpt, redelivered=True))
+    # Copies that arrive after a restart are still known.
+    parts[1].coalesce(1).write.mode("append").parquet(src)
+    finish(ingest.start_ingest(stream, out, ckpt, redelivered=True))
+    for topic in schemas.EVENT_TOPICS:
+        assert _sorted(ingest.read_typed(spark, out, topic).collect()) == _sorted(topics.ingest_topic(records, topic).collect())
+    assert _sorted(ingest.read_quarantined(spark, out).collect()) == _sorted(topics.quarantine(records).collect())
 
-    def run():
-        stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src)
-        finish(ingest.start_ingest(stream, out, ckpt, control_path=control))
-
-    run()
-    ingest.close_input(spark, control)
-    run()
-    assert [tuple(r)[:3] for r in ingest.read_typed(spark, out, schemas.CLICK_TOPIC).collect()] == [(0, 0, "a")]
-    assert [(r.msg_offset, r.username, r.order_id) for r in ingest.read_typed(spark, out, schemas.ORDER_TOPIC).collect()] == [(5, "b", 1)]
-    assert [r.value for r in ingest.read_quarantined(spark, out).collect()] == ["{oops"]
-    plan = ingest.decoded_for_storage(spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src), reduce_copies=True)
-    physical = plan._jdf.queryExecution().analyzed().toString()
-    assert "Aggregate" in physical
-
-
-def test_ingest_control_needs_a_horizon(spark, scratch):
-    os.makedirs(os.path.join(scratch, "none"))
-    stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(os.path.join(scratch, "none"))
-    with pytest.raises(ValueError):
-        ingest.start_ingest(stream, os.path.join(scratch, "o"), os.path.join(scratch, "c"), redelivery_horizon=None, control_path=os.path.join(scratch, "k"))
+
+def test_shop_pipeline_starts_while_input_never_ends(spark, scratch):
+    from shoppulse.streaming.shop_job import outputs_under, served_long_table, start_shop_pipeline
+
+    # A click every few milliseconds, made up for this test.
+    endless = spark.readStream.format("rate").option("rowsPerSecond", 200).load().select(
+        F.lit("retail_clicks").alias("topic"),
+        F.lit(0).alias("msg_partition"),
+        F.col("value").alias("msg_offset"),
+        F.lit(None).cast("string").alias("msg_key"),
+        F.lit('{"username":"a","referrer":"google"}').alias("value"),
+        F.col("timestamp").alias("msg_ts"),
+    )
+    root = os.path.join(scratch, "root")
+    queries = start_shop_pipeline(spark, endless, root, trigger={"processingTime": "1 second"})
+    try:
+        seen, until = set(), time.time() + 90
+        while len(seen) < 2 and time.time() < until:
+            seen |= {r.clicks for r in served_long_table(outputs_under(root)[1], spark).where("key = 'a' and clicks > 0").collect()}
+            time.sleep(1)
+        assert len(seen) == 2
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def test_waiting_for_a_stopped_query_raises(spark, scratch):
+    class Stopped:
+        isActive = False
+
+        def exception(self):
+            return None
+
+    with pytest.raises(RuntimeError):
+        await_output(spark, Stopped(), os.path.join(scratch, "nothing"))
+
+
+def test_samples_dropped_as_late_are_counted(spark, scratch):
+    def run(name, minutes):
+        src = os.path.join(scratch, name)
+        for n, minute in enumerate(minutes):
+            ts = dt.datetime(2026, 2, 1, 1, tzinfo=UTC) + dt.timedelta(minutes=minute)
+            _append(spark, src, [("log_size", "c", str(n), "t", "0", ts, 1.0)], schemas.METRIC_SAMPLES)
+            time.sleep(0.05)  # files are read in the order of their times
+        stream = spark.readStream.schema(schemas.METRIC_SAMPLES).option("maxFilesPerTrigger", 1).parquet(src)
+        paths = [os.path.join(scratch, name + part) for part in ("-control", "-out", "-checkpoint")]
+        query = start_metric_rollup(spark, stream, *paths)
+        finish(query)
+        return rows_dropped_late(query)
+
+    assert run("ordered", [0, 30, 60, 90]) == 0
+    assert run("unordered", [90, 60, 30, 0]) > 0
