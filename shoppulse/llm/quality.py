@@ -144,8 +144,9 @@ def fit_trees(
             if gain <= 1e-9:  # everything goes left, down to one leaf
                 pending += [(2 * node + 1, at, low, high), (2 * node + 2, at[:0], low, high)]
                 continue
-            feature[t, node], threshold[t, node] = f, edges[f][cut]
             goes_left = binned[at, f] <= cut
+            # Halfway between both sides, so that new rows a little beyond one side's values stay with it.
+            feature[t, node], threshold[t, node] = f, (rows[at[goes_left], f].max() + rows[at[~goes_left], f].min()) / 2
             middle = (left + right) / 2
             bounds = ((middle, high), (low, middle)) if falling[f] else ((low, high), (low, high))
             pending += [(2 * node + 1, at[goes_left], *bounds[0]), (2 * node + 2, at[~goes_left], *bounds[1])]
