@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.columns import MICROS_PER_MINUTE
@@ -29,13 +29,17 @@ METADATA_TOPIC = "__cluster_metadata"
 CLUSTER, BROKER, TOPIC, PARTITION = "kafka_cluster_id", "kafka_broker_id", "topic", "partition"
 
 
-def metric_snapshot(samples: DataFrame, step_minutes: int = 1, lookback_minutes: int = 5) -> DataFrame:
+def metric_snapshot(
+    samples: DataFrame, step_minutes: int = 1, lookback_minutes: int = 5, labels: Sequence[str] = SERIES_LABELS, largest_of_equal: bool = False
+) -> DataFrame:
     """Latest value of every series at each whole-UTC-minute tick, looking back a fixed range.
 
     A sample at ts belongs to tick t when t - lookback < ts <= t, so a sample exactly
     on a tick counts for that tick and the following ones inside the range. Copies of
-    a sample are the same sample; NaN is an ordinary value.
-    Returns (eval_ts, metric, kafka_cluster_id, kafka_broker_id, topic, partition, value).
+    a sample are the same sample; NaN is an ordinary value. If a series can have different
+    values at one time, ``largest_of_equal`` takes the largest (NaN above all numbers).
+    Returns (eval_ts, metric, the labels, value); by default the labels are
+    kafka_cluster_id, kafka_broker_id, topic and partition.
     """
     step = step_minutes * MICROS_PER_MINUTE
     lookback = lookback_minutes * MICROS_PER_MINUTE
@@ -45,10 +49,11 @@ def metric_snapshot(samples: DataFrame, step_minutes: int = 1, lookback_minutes:
     n_ticks = lookback // step
     ticks = F.array(*[first_tick + F.lit(i * step) for i in range(n_ticks)])
     assigned = samples.where(F.col("ts").isNotNull()).select(
-        "metric", *SERIES_LABELS, "ts", "value", F.explode(ticks).alias("tick_us")
+        "metric", *labels, "ts", "value", F.explode(ticks).alias("tick_us")
     )
-    latest = assigned.groupBy("tick_us", "metric", *SERIES_LABELS).agg(F.max_by("value", "ts").alias("value"))
-    return latest.select(F.timestamp_micros("tick_us").alias("eval_ts"), "metric", *SERIES_LABELS, "value")
+    order = F.struct("ts", "value") if largest_of_equal else F.col("ts")
+    latest = assigned.groupBy("tick_us", "metric", *labels).agg(F.max_by("value", order).alias("value"))
+    return latest.select(F.timestamp_micros("tick_us").alias("eval_ts"), "metric", *labels, "value")
 
 
 def _next_multiple(us: Column, step: int) -> Column:
@@ -204,3 +209,40 @@ def promote_attributes(
     keep = [c for c in points.columns if c not in (keys_col, values_col)]
     promoted = [attribute_value(F.col(keys_col), F.col(values_col), n).alias(n.replace(".", "_")) for n in names]
     return points.select(*keep, *promoted)
+
+
+def rules_over_points(points: DataFrame, rules: Sequence[RecordingRule] = BROKER_RULES) -> DataFrame:
+    """All broker rules over raw metric points, whose labels are still resource attributes."""
+    labelled = promote_attributes(points.where(F.col("metric").isin(*rule_metrics(rules))))
+    labels = [c for c in labelled.columns if c not in ("metric", "ts", "value")]
+    return recording_rules(metric_snapshot(labelled, labels=labels, largest_of_equal=True), rules)
+
+
+# Metrics above zero while a partition lacks replicas.
+REPLICATION_TROUBLE = ("partition_under_replicated", "partition_under_min_isr")
+
+
+def replication_incidents(samples: DataFrame) -> DataFrame:
+    """Unbroken spells of whole minutes in which any broker reports a partition in trouble.
+
+    Returns (metric, kafka_cluster_id, topic, partition, started_at, ended_at, minutes,
+    brokers), brokers being the number of known brokers that reported it. A minute without
+    trouble or without a value ends a spell. Ticks minus their rank are constant in a spell.
+    """
+    series = ("metric", CLUSTER, TOPIC, PARTITION)
+    snapshot = metric_snapshot(samples.where(F.col("metric").isin(*REPLICATION_TROUBLE)))
+    trouble = snapshot.where((F.col("value") > 0) & ~F.isnan("value"))
+    minute = (F.unix_micros("eval_ts") / MICROS_PER_MINUTE).cast("long")
+    rank = F.dense_rank().over(Window.partitionBy(*series).orderBy("eval_ts"))
+    return (
+        trouble.withColumn("minute", minute)
+        .withColumn("spell", F.col("minute") - rank)
+        .groupBy(*series, "spell")
+        .agg(
+            F.min("eval_ts").alias("started_at"),
+            F.max("eval_ts").alias("ended_at"),
+            (F.max("minute") - F.min("minute") + 1).alias("minutes"),
+            F.count_distinct(BROKER).alias("brokers"),
+        )
+        .drop("spell")
+    )

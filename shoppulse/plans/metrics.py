@@ -7,9 +7,13 @@ plain GROUP BY per rule.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.operators import metrics as m
+from shoppulse.session import new_work_dir
 from shoppulse.sources.tables import read_table
 
 
@@ -37,7 +41,7 @@ FROM t GROUP BY tick, metric, kafka_cluster_id, kafka_broker_id, topic, "partiti
 """
 
 
-def _rule_sql(rule: m.RecordingRule) -> str:
+def _rule_sql(rule: m.RecordingRule, snapshot: str = METRIC_SNAPSHOT_SQL) -> str:
     labels = [n for n in m.OUTPUT_LABELS if n in rule.by]
     keys = ", ".join(["eval_ts", *labels])
     where = f"metric = '{rule.metric}'"
@@ -56,7 +60,7 @@ def _rule_sql(rule: m.RecordingRule) -> str:
             f"SELECT eval_ts, kafka_cluster_id, topic, \"partition\", max(value) AS value FROM snap "
             f"WHERE {where} GROUP BY eval_ts, kafka_cluster_id, topic, \"partition\") GROUP BY {keys}"
         )
-    return f"WITH snap AS ({METRIC_SNAPSHOT_SQL}) {body}"
+    return f"WITH snap AS ({snapshot}) {body}"
 
 
 def _rule_job(record: str):
@@ -106,9 +110,9 @@ def broker_metric_recording_rules(spark: SparkSession, folder: str) -> DataFrame
     return m.broker_recording_rules(_samples(spark, folder))
 
 
-def _long_rule_sql(rule: m.RecordingRule) -> str:
+def _long_rule_sql(rule: m.RecordingRule, snapshot: str = METRIC_SNAPSHOT_SQL) -> str:
     cols = ", ".join(n if n in rule.by else f"CAST(NULL AS VARCHAR) AS {n}" for n in m.OUTPUT_LABELS)
-    return f"SELECT '{rule.record}' AS record, eval_ts, {cols}, value FROM ({_rule_sql(rule)})"
+    return f"SELECT '{rule.record}' AS record, eval_ts, {cols}, value FROM ({_rule_sql(rule, snapshot)})"
 
 
 BROKER_METRIC_RECORDING_RULES_SQL = "\nUNION ALL\n".join(_long_rule_sql(r) for r in m.BROKER_RULES)
@@ -132,3 +136,50 @@ PROMOTE_ATTRIBUTES_SQL = (
     + ", ".join(_attr_sql(n) for n in m.PROMOTED_ATTRIBUTES)
     + " FROM otlp_points"
 )
+
+
+def broker_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The broker rules from raw metric points, stored as samples named by their record, then read back."""
+    recorded = m.rules_over_points(read_table(spark, folder, "otlp_points"))
+    path = posixpath.join(new_work_dir(spark, "broker-monitoring"), "recorded_samples")
+    recorded.select(F.col("record").alias("metric"), F.col("eval_ts").alias("ts"), *m.OUTPUT_LABELS, "value").write.parquet(path)
+    return spark.read.parquet(path).select(F.col("metric").alias("record"), F.col("ts").alias("eval_ts"), *m.OUTPUT_LABELS, "value")
+
+
+_POINT_LABELS = ", ".join(["metric", "topic", '"partition"', *(n.replace(".", "_") for n in m.PROMOTED_ATTRIBUTES)])
+_POINT_SNAPSHOT_SQL = f"""
+WITH s AS (
+  SELECT {_POINT_LABELS}, timezone('UTC', ts) AS ts, max(value) AS value
+  FROM ({PROMOTE_ATTRIBUTES_SQL}) GROUP BY ALL),
+t AS (
+  SELECT s.*, date_trunc('minute', ts + INTERVAL 59999999 MICROSECOND) + to_minutes(CAST(r.i AS INTEGER)) AS tick
+  FROM s CROSS JOIN range(5) AS r(i))
+SELECT timezone('UTC', tick) AS eval_ts, {_POINT_LABELS}, arg_max(value, ts) AS value
+FROM t GROUP BY tick, {_POINT_LABELS}
+"""
+BROKER_MONITORING_JOB_SQL = "\nUNION ALL\n".join(_long_rule_sql(r, _POINT_SNAPSHOT_SQL) for r in m.BROKER_RULES)
+
+
+def replication_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell in which a topic partition lacked replicas, with its length and brokers."""
+    return m.replication_incidents(_samples(spark, folder))
+
+
+REPLICATION_INCIDENTS_SQL = f"""
+WITH snap AS ({METRIC_SNAPSHOT_SQL}),
+bad AS (
+  SELECT *, CAST(epoch(eval_ts) / 60 AS BIGINT) AS minute FROM snap
+  WHERE metric IN ('partition_under_replicated', 'partition_under_min_isr') AND value > 0 AND NOT isnan(value)),
+ticks AS (SELECT DISTINCT metric, kafka_cluster_id, topic, "partition", minute FROM bad),
+starts AS (
+  SELECT *, minute - 1 IS DISTINCT FROM lag(minute) OVER (PARTITION BY metric, kafka_cluster_id, topic, "partition" ORDER BY minute) AS fresh
+  FROM ticks),
+spells AS (
+  SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY metric, kafka_cluster_id, topic, "partition" ORDER BY minute) AS spell
+  FROM starts)
+SELECT b.metric, b.kafka_cluster_id, b.topic, b."partition", min(eval_ts) AS started_at, max(eval_ts) AS ended_at,
+       count(DISTINCT b.minute) AS minutes, count(DISTINCT kafka_broker_id) AS brokers
+FROM bad b JOIN spells s ON b.metric = s.metric AND b.minute = s.minute AND b.topic IS NOT DISTINCT FROM s.topic
+  AND b.kafka_cluster_id IS NOT DISTINCT FROM s.kafka_cluster_id AND b."partition" IS NOT DISTINCT FROM s."partition"
+GROUP BY b.metric, b.kafka_cluster_id, b.topic, b."partition", s.spell
+"""

@@ -88,7 +88,7 @@ def test_promote_attributes_last_occurrence_and_empty(spark):
     assert "x" not in got[0] and got[1]["kafka_broker_id"] is None
 
 
-RULE_NAMES = ["metric_snapshot", *[r.record for r in m.BROKER_RULES], "broker_metric_recording_rules", "promote_attributes"]
+RULE_NAMES = ["metric_snapshot", *[r.record for r in m.BROKER_RULES], "broker_metric_recording_rules", "promote_attributes", "broker_monitoring_job", "replication_incidents"]
 
 
 @pytest.mark.parametrize("name", RULE_NAMES)

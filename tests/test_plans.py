@@ -8,11 +8,11 @@ import re
 import pytest
 
 from shoppulse.plans import metrics as pm
-from shoppulse.plans import shop, topics
+from shoppulse.plans import purchases, shop, topics
 
 BATCH_JOBS = [
     (mod, name)
-    for mod in (shop, pm, topics)
+    for mod in (shop, pm, topics, purchases)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if not name.startswith("_") and fn.__module__ == mod.__name__ and list(inspect.signature(fn).parameters) == ["spark", "folder"]
 ]
