@@ -9,6 +9,7 @@ page are hashed and the pages of each host that have a subtree are counted in Sp
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import xxhash
@@ -35,32 +36,45 @@ DROPPED = frozenset(
     "applet aside audio button canvas dialog footer form head iframe map menu nav noscript object script select style svg template textarea video".split()
 )
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-# Parts of class names and ids, as in "site-footer" or "cookie_notice".
+# Outside articles, parts of class names and ids, as in "site-footer" or "cookie_notice".
 DROPPED_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices notification overlay
     pagination popup promo promoted promotion related replies respond share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar""".split()
 )
-# First parts with which a name only says that the page has such an element.
-ABOUT_OTHERS = frozenset("has hide no show with without".split())
+# Inside articles only these whole names: ids there are often made from headings, as in "related-work".
+DROPPED_IN_ARTICLES = frozenset(
+    """ad ads advert adverts advertisement ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle
+    comments comment-form comment-list comment-section comments-area comments-section reader-comments user-comments disqus-thread respond
+    cookie-banner cookie-bar cookie-consent cookie-notice consent-banner gdpr-banner gdpr-notice
+    share-bar share-buttons share-links sharing-buttons social-buttons social-links social-share social-sharing sharedaddy
+    related-articles related-links related-posts related-stories newsletter-box newsletter-form newsletter-signup
+    signup-form subscribe-box subscribe-form subscription-form breadcrumb breadcrumbs navbar pagination post-navigation
+    promo-box sidebar site-footer site-header""".split()
+)
+# First parts with which a name only says what the page has or is about.
+ABOUT_OTHERS = frozenset("category has hide no show tag with without".split())
 # A start tag on the left ends an open element on the right, up to the enclosing container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("article aside blockquote body div dl footer form header html main nav ol section table td th ul".split())
 
 
 class Element:
-    __slots__ = ("tag", "names", "dropped", "children")
+    __slots__ = ("tag", "names", "dropped", "by_name", "children")
 
-    def __init__(self, tag: str, names: str = "", dropped: bool = False):
-        self.tag, self.names, self.dropped, self.children = tag, names, dropped, []
+    def __init__(self, tag: str, names: str = "", dropped: bool = False, by_name: bool = False):
+        self.tag, self.names, self.dropped, self.by_name, self.children = tag, names, dropped or by_name, by_name and not dropped, []
 
 
+@lru_cache(10_000)
 def _says_dropped(names: str, in_article: bool) -> bool:
-    """Whether a class or id names something beside the article. An article may have a header of its own."""
-    parts = [re.split("[-_]+", name) for name in names.lower().split()]
-    found = {p for name in parts if name[0] not in ABOUT_OTHERS for p in name} & DROPPED_NAMES
-    return bool(found - {"header"} if in_article else found)
+    """Whether a class or id names something beside the article."""
+    found = names.lower().replace("_", "-").split()
+    if in_article:
+        return not DROPPED_IN_ARTICLES.isdisjoint(found)
+    parts = [re.split("-+", name) for name in found]
+    return any(name[0] not in ABOUT_OTHERS and not DROPPED_NAMES.isdisjoint(name) for name in parts)
 
 
 class _Tree(HTMLParser):
@@ -70,6 +84,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open = [self.root]
+        self.frames: dict[Element, None] = {}
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -84,9 +99,11 @@ class _Tree(HTMLParser):
             or (tag == "header" and not in_article)
             or "hidden" in given
             or given.get("role", "").lower() in DROPPED_ROLES
-            or bool(names and tag not in ("html", "body", "main") and _says_dropped(names, in_article))
         )
-        element = Element(tag, names, dropped)
+        if tag in ("article", "main"):
+            self.frames |= dict.fromkeys(e for e in self.open if e.by_name)
+        by_name = bool(names) and tag not in ("html", "body", "main", "article") and _says_dropped(names, in_article)
+        element = Element(tag, names, dropped, by_name)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -117,10 +134,28 @@ class _Tree(HTMLParser):
         self.open[-1].children.append(data)
 
 
+def _text_length(root: Element) -> int:
+    """Length of the text below ``root``, with what is dropped by name only."""
+    length, stack = 0, [root]
+    while stack:
+        for child in stack.pop().children:
+            if isinstance(child, str):
+                length += len(child.strip())
+            elif not child.dropped or child.by_name:
+                stack.append(child)
+    return length
+
+
 def parse(html: str | None) -> Element:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    if tree.frames:
+        # An element around an article and most of the page's text is its frame, as in "sidebar-left".
+        most = ARTICLE_SHARE * _text_length(tree.root)
+        for frame in tree.frames:
+            if frame.by_name and _text_length(frame) > most:
+                frame.dropped = frame.by_name = False
     return tree.root
 
 

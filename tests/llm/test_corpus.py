@@ -90,6 +90,16 @@ def test_main_text_of_an_article():
     assert pages.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("names", ['class="post category-social tag-cookies"', 'id="promo-42"', 'class="comment"'])
+def test_names_do_not_take_article_text_away(names):
+    parts = '<section id="related-work">Work</section><div id="how-to-share-files">Files</div><h2 id="navigation">Stars</h2>'
+    beside = '<div class="cookie-notice">Cookies</div><div id="comments">Nice</div>'
+    page = f"<article {names}>{parts}{beside}</article>"
+    assert pages.main_text(page) == "Work\nFiles\nStars"
+    assert pages.main_text(f'<div class="sidebar-left">{page}</div><div class="sidebar"><article>Teaser</article></div>') == "Work\nFiles\nStars"
+    assert pages.main_text('<div class="post category-social">Post</div><div class="social">Follow</div>') == "Post"
+
+
 def test_boxes_on_many_pages_of_a_host_go(spark):
     whole = "<article><div>the same article on every page of the host</div></article>"
     rows = [(i, f"https://A.example.com/{i}", PAGE.format(f"page {i}")) for i in range(12)]
