@@ -2,8 +2,9 @@
 
 Two things are left out. Elements that say what they are: navigation, headers, footers,
 sidebars, forms, scripts, adverts, notices, reader comments. And site templates: boxes
-whose markup and text recur on many pages of one host. For these, the subtrees of every
-page are hashed and the pages of each host that have a subtree are counted in Spark.
+whose markup and text recur in many different articles of one host. For these, the subtrees
+of every page are hashed and the articles of each host that come with a subtree are counted
+in Spark. Copies of an article count once, so its own parts are not taken for templates.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from shoppulse.llm.arrow import with_columns
 from shoppulse.session import checkpoint_root
 
-# A box is a template of its host if it stands on at least so many pages and this share of them.
-TEMPLATE_PAGES = 5
+# A box is a template of its host if it comes with at least so many different articles and this share of them.
+TEMPLATE_ARTICLES = 5
 TEMPLATE_SHARE = 0.1
 # A box with more than this share of a page's main text is the article itself, on however many pages.
 ARTICLE_SHARE = 0.5
@@ -206,25 +207,8 @@ def main_parts(root: Element) -> list[Element]:
     return [root]
 
 
-def box_hashes(html: str | None) -> list[int]:
-    """Hashes of the boxes of a page that could be a template of its site, each once."""
-    root = parse(html)
-    hashes = subtrees(root)
-    return sorted({hashes[id(e)][0] for e in walk(root) if e.tag in BOXES and hashes[id(e)][1]})
-
-
-def main_text(html: str | None, site_boxes: frozenset[int] | set[int] = frozenset()) -> str:
-    """Main text: a line for each block, without boxes whose hash is in ``site_boxes``."""
-    root = parse(html)
-    parts = main_parts(root)
-    if site_boxes:
-        hashes = subtrees(root)
-        most = ARTICLE_SHARE * sum(hashes[id(p)][1] for p in parts)
-        for part in parts:
-            for element in walk(part):
-                digest, length = hashes[id(element)]
-                if element.tag in BOXES and digest in site_boxes and length <= most:
-                    element.dropped = True
+def _text(parts: list[Element]) -> str:
+    """Text of elements without what is dropped: a line for each block."""
     blocks: list[list[str]] = [[]]
     for part in parts:
         stack: list = [part]
@@ -243,31 +227,54 @@ def main_text(html: str | None, site_boxes: frozenset[int] | set[int] = frozense
     return "\n".join(x for x in lines if x)
 
 
+def page_hashes(html: str | None) -> tuple[int, list[int]]:
+    """Hash of a page's main text, and those of its boxes that could be a template of its site, each once."""
+    root = parse(html)
+    hashes = subtrees(root)
+    article = xxhash.xxh64_intdigest(_text(main_parts(root))) - (1 << 63)
+    return article, sorted({hashes[id(e)][0] for e in walk(root) if e.tag in BOXES and hashes[id(e)][1]})
+
+
+def main_text(html: str | None, site_boxes: frozenset[int] | set[int] = frozenset()) -> str:
+    """Main text: a line for each block, without boxes whose hash is in ``site_boxes``."""
+    root = parse(html)
+    parts = main_parts(root)
+    if site_boxes:
+        hashes = subtrees(root)
+        most = ARTICLE_SHARE * sum(hashes[id(p)][1] for p in parts)
+        for part in parts:
+            for element in walk(part):
+                digest, length = hashes[id(element)]
+                if element.tag in BOXES and digest in site_boxes and length <= most:
+                    element.dropped = True
+    return _text(parts)
+
+
 def host(url: str = "url") -> Column:
     """Host name of a URL in lower case; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
-    """(host, boxes): hashes of the boxes that recur on many pages of a host.
+def site_templates(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
+    """(host, boxes): hashes of the boxes that recur with many different articles of a host."""
 
-    As each stands on a given share of the host's pages, a host has no more of them than
-    its pages have boxes on average, divided by that share.
-    """
-    boxes = with_columns(pages.select(host().alias("host"), "html"), ["host"], ["html"], lambda x: [[box_hashes(h) for h in x]], "boxes array<long>")
-    # A page counts under the hash zero, so one aggregate gives both counts.
+    def hashes(html):
+        return list(zip(*map(page_hashes, html))) or [[], []]
+
+    boxes = with_columns(pages.select(host().alias("host"), "html"), ["host"], ["html"], hashes, "article long, boxes array<long>")
+    # An article counts under the hash zero, so one aggregate gives both counts.
     counts = (
-        boxes.select("host", F.explode(F.array_append("boxes", F.lit(0).cast("long"))).alias("box"))
+        boxes.select("host", "article", F.explode(F.array_append("boxes", F.lit(0).cast("long"))).alias("box"))
         .groupBy("host", "box")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.count_distinct("article").alias("articles"))
     )
-    often = counts.where((F.col("pages") >= min_pages) & (F.col("host") != ""))
-    all_pages = often.where("box = 0").select("host", F.col("pages").alias("all_pages"))
-    found = often.where("box <> 0").join(all_pages, "host").where(F.col("pages") >= min_share * F.col("all_pages"))
+    often = counts.where((F.col("articles") >= min_articles) & (F.col("host") != ""))
+    all_articles = often.where("box = 0").select("host", F.col("articles").alias("all_articles"))
+    found = often.where("box <> 0").join(all_articles, "host").where(F.col("articles") >= min_share * F.col("all_articles"))
     return found.groupBy("host").agg(F.collect_list("box").alias("boxes"))
 
 
-def extract_pages(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_pages(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
     """One row per page: page_id, url and text, the main text of the whole page.
 
     Blocks are joined by a line feed; character references are decoded and white space in a
@@ -275,7 +282,7 @@ def extract_pages(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_share:
     have no site templates. Repeated rows each give a row; other columns are ignored.
     """
     checkpoint_root(pages.sparkSession)
-    templates = site_templates(pages, min_pages, min_share).checkpoint()
+    templates = site_templates(pages, min_articles, min_share).checkpoint()
     total = templates.agg(F.sum(F.size("boxes"))).first()[0] or 0
     if total <= BROADCAST_TEMPLATES:
         templates = F.broadcast(templates)

@@ -114,6 +114,15 @@ def test_boxes_on_many_pages_of_a_host_go(spark):
     assert pages.extract_pages(df.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_keep_its_parts(spark):
+    parts = "<section>one part</section><ul><li>a list</ul><section>another part</section><div>last part</div>"
+    rows = [(i, f"https://a.example.com/{i}", f"<nav>{i}</nav><article>{parts}</article>") for i in range(8)]
+    rows += [(100 + i, f"https://a.example.com/x{i}", PAGE.format(f"page {i}")) for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == "one part\na list\nanother part\nlast part" for i in range(8))
+    assert all("Read our app" not in got[100 + i] for i in range(12))
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, part string"
     # Chat turns made up for this test.
