@@ -4,6 +4,7 @@ How rare a licence word is comes from the whole corpus: its inverse document fre
 (IDF). Each template is indexed under its rarest words with their positions in it. Where a
 document has such a word, the template's start follows from the relative position, the
 other words are compared from there, and the template's key phrase must stand in its place.
+A key phrase that names the licence is enough, however the rest of the sentence is worded.
 """
 
 from __future__ import annotations
@@ -20,23 +21,26 @@ from shoppulse.llm.arrow import with_columns
 # Phrases that count wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Usual statements: label, text, and the phrase that must be there.
+# Usual statements: label, text, the phrase that must be there, and whether it names the licence.
 STATEMENTS = (
-    ("mit", "released under the MIT License", "mit license"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "permission is hereby granted"),
-    ("apache-2.0", "licensed under the Apache License, Version 2.0", "apache license"),
-    ("gpl", "licensed under the GNU General Public License, version", "general public license"),
-    ("lgpl", "licensed under the GNU Lesser General Public License, version", "lesser general public license"),
-    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution and use"),
-    ("cc-by-nc", "licensed under CC BY-NC 4.0", "cc by nc"),
-    ("cc-by-sa", "licensed under CC BY-SA 4.0", "cc by sa"),
-    ("cc0", "released under CC0 1.0", "cc0"),
+    ("mit", "released under the MIT License", "mit license", True),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "permission is hereby granted", False),
+    ("apache-2.0", "licensed under the Apache License, Version 2.0", "apache license", True),
+    ("gpl", "licensed under the GNU General Public License, version", "general public license", True),
+    ("lgpl", "licensed under the GNU Lesser General Public License, version", "lesser general public license", True),
+    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license", True),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution and use", False),
+    ("cc-by-nc", "licensed under CC BY-NC 4.0", "cc by nc", True),
+    ("cc-by-sa", "licensed under CC BY-SA 4.0", "cc by sa", True),
+    ("cc0", "released under CC0 1.0", "cc0", True),
 )
-# Rarest words that a statement is looked up by, and the share of its IDF weight that must match.
+# Rarest words that a statement is looked up by, and the share of its IDF weight that must match if no name does.
 LOOKUP_WORDS = 3
 MIN_SHARE = 0.6
 
+# Words between a licence's name and its version.
+VERSION_WORDS = frozenset((b"version", b"v", b"ver"))
+
 # Letters and digits in lower case, everything else in ASCII as a space; other characters stay.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -55,14 +59,24 @@ class Template:
     key_start: int
     key_end: int
     phrase: bool
+    named: bool
+
+    def other_version(self, words: list[bytes], at: int) -> bool:
+        """Whether the words from ``at``, behind the licence's name, give another version than the label."""
+        _, dash, version = self.label.rpartition("-")
+        if not dash or not version[0].isdigit():
+            return False
+        after = [w for w in words[at : at + 2] if w not in VERSION_WORDS][:1]
+        digit = after[0].removeprefix(b"v") if after else b""
+        return len(digit) == 1 and digit.isdigit() and digit != version[:1].encode()
 
 
 def templates(phrases: dict[str, str] = PHRASES, statements: tuple = STATEMENTS) -> list[Template]:
-    made = [Template(label, (w := tuple(licence_words(p))), 0, len(w), True) for p, label in phrases.items()]
-    for label, text, key in statements:
+    made = [Template(label, (w := tuple(licence_words(p))), 0, len(w), True, True) for p, label in phrases.items()]
+    for label, text, key, named in statements:
         words, key_words = tuple(licence_words(text)), tuple(licence_words(key))
         start = next(i for i in range(len(words)) if words[i : i + len(key_words)] == key_words)
-        made.append(Template(label, words, start, start + len(key_words), False))
+        made.append(Template(label, words, start, start + len(key_words), False, named))
     return made
 
 
@@ -88,7 +102,7 @@ def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements
     """One row per document: doc_id, n_words and matches.
 
     A match has the label, the number of its first word in the text, the share of the
-    template's IDF weight found there, and whether it is one of ``phrases`` (all places of
+    template's IDF weight found there (its score), and whether it is one of ``phrases`` (all places of
     these are found, word for word). A null text has no words and no matches. Repeated rows
     each give a row; columns other than doc_id and text are ignored.
     """
@@ -99,7 +113,9 @@ def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements
         # A phrase stands wherever its rarest word does, so one word finds all places.
         places = range(t.key_start, t.key_end) if t.phrase else range(len(t.words))
         rarest = sorted(places, key=lambda i: -rarity[t.words[i]])
-        for i in rarest[: 1 if t.phrase else LOOKUP_WORDS]:
+        # A name's rarest word finds it in any sentence.
+        name = [i for i in rarest if t.key_start <= i < t.key_end][: t.named]
+        for i in {*name, *rarest[: 1 if t.phrase else LOOKUP_WORDS]}:
             lookup.setdefault(t.words[i], []).append((number, i))
     weights = [sum(rarity[w] for w in t.words) for t in known]
 
@@ -113,9 +129,11 @@ def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements
                 t = known[number]
                 if start + t.key_start < 0 or tuple(words[start + t.key_start : start + t.key_end]) != t.words[t.key_start : t.key_end]:
                     continue
+                if t.other_version(words, start + t.key_end):
+                    continue
                 here = words[max(start, 0) : start + len(t.words)]
                 share = sum(rarity[w] for w, other in zip(t.words[max(-start, 0) :], here) if w == other) / weights[number]
-                if share >= MIN_SHARE:
+                if t.named or share >= MIN_SHARE:
                     matches.append({"label": t.label, "start": max(start, 0), "share": min(share, 1.0), "phrase": t.phrase})
             counts.append(len(words))
             found.append(matches)

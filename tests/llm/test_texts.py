@@ -81,6 +81,24 @@ def test_licence_places_match_a_plain_search(spark):
     assert licenses.find_licences(docs_of(spark, ["x"]).limit(0)).count() == 0
 
 
+def found_labels(spark, texts):
+    """Labels of each text among documents that lack most licence words, which are rare then."""
+    got = licenses.find_licences(docs_of(spark, texts + ["the terms of this work"] * 50)).collect()
+    return [{m["label"] for m in r["matches"]} for r in sorted(got, key=lambda r: r["doc_id"])][: len(texts)]
+
+
+def test_a_licence_name_is_enough_for_its_label(spark):
+    want = {
+        "Distributed under the terms of the MIT License.": {"mit"},
+        "Mozilla Public License Version 2.0": {"mpl-2.0"},
+        "it uses the Apache License 2.0": {"apache-2.0"},
+        "available under a CC BY-NC 3.0 licence": {"cc-by", "cc-by-nc"},
+        "Mozilla Public License Version 1.1": set(),
+        "redistribution and use of rain water": set(),
+    }
+    assert dict(zip(want, found_labels(spark, list(want)))) == want
+
+
 @tokenizers
 def test_sampled_pieces_restore_the_text(spark):
     import sentencepiece
