@@ -1,10 +1,12 @@
 """Main text of web pages, without what belongs to the site rather than the article.
 
 Two things are left out. Elements that say what they are: navigation, headers, footers,
-sidebars, forms, scripts, adverts, notices, reader comments. And site templates: boxes
-whose markup and text recur in many different articles of one host. For these, the subtrees
-of every page are hashed and the articles of each host that come with a subtree are counted
-in Spark. Copies of an article count once, so its own parts are not taken for templates.
+sidebars, forms, scripts, adverts, notices, reader comments. And site templates: blocks
+whose markup and text recur in different articles of one host. For these, the subtrees of
+every page are hashed and the articles of each host that come with a subtree are counted in
+Spark. Copies of an article count once, so its own parts are not taken for templates. Boxes
+such as lists and sections are templates if a tenth of the host's articles have them; smaller
+blocks such as paragraphs only if most do, so a passage that a few articles share stays.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from shoppulse.session import checkpoint_root
 # A box is a template of its host if it comes with at least so many different articles and this share of them.
 TEMPLATE_ARTICLES = 5
 TEMPLATE_SHARE = 0.1
+# A smaller block must also stand in more than this share of the host's different articles.
+BLOCK_SHARE = 0.5
 # A box with more than this share of a page's main text is the article itself, on however many pages.
 ARTICLE_SHARE = 0.5
-# Templates have some 16 bytes each; up to this many are broadcast.
+# Templates found on pages have some 16 bytes each; up to this many are broadcast.
 BROADCAST_TEMPLATES = 500_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -227,26 +231,52 @@ def _text(parts: list[Element]) -> str:
     return "\n".join(x for x in lines if x)
 
 
-def page_hashes(html: str | None) -> tuple[int, list[int]]:
-    """Hash of a page's main text, and those of its boxes that could be a template of its site, each once."""
+def _blocks(parts: list[Element]):
+    """Elements of the main text that fill lines of their own: blocks, and inline elements between blocks."""
+    for part in parts:
+        for element in walk(part):
+            if element.tag not in INLINE:
+                if element is not part:
+                    yield element
+                inside = [c for c in element.children if not isinstance(c, str) or c.strip()]
+                for i, child in enumerate(inside):
+                    if isinstance(child, str) or child.dropped or child.tag not in INLINE or child.tag in ("td", "th"):
+                        continue
+                    if all(not isinstance(c, str) and c.tag not in INLINE for c in inside[max(i - 1, 0) : i] + inside[i + 1 : i + 2]):
+                        yield child
+
+
+def _all_boxes(root: Element):
+    """Boxes anywhere on the page, also in what is dropped, as other pages may have them in their text."""
+    stack = [root]
+    while stack:
+        element = stack.pop()
+        if element.tag in BOXES:
+            yield element
+        stack += [c for c in element.children if not isinstance(c, str)]
+
+
+def page_hashes(html: str | None) -> tuple[int, list[int], list[int]]:
+    """Hash of a page's main text, and those of its boxes and of the smaller blocks in that text, each once."""
     root = parse(html)
     hashes = subtrees(root)
-    article = xxhash.xxh64_intdigest(_text(main_parts(root))) - (1 << 63)
-    return article, sorted({hashes[id(e)][0] for e in walk(root) if e.tag in BOXES and hashes[id(e)][1]})
+    parts = main_parts(root)
+    article = xxhash.xxh64_intdigest(_text(parts)) - (1 << 63)
+    boxes = {hashes[id(e)][0] for e in _all_boxes(root) if hashes[id(e)][1]}
+    return article, list(boxes), list({hashes[id(e)][0] for e in _blocks(parts) if e.tag not in BOXES and hashes[id(e)][1]})
 
 
-def main_text(html: str | None, site_boxes: frozenset[int] | set[int] = frozenset()) -> str:
-    """Main text: a line for each block, without boxes whose hash is in ``site_boxes``."""
+def main_text(html: str | None, templates: frozenset[int] | set[int] = frozenset()) -> str:
+    """Main text: a line for each block, without blocks whose hash is in ``templates``."""
     root = parse(html)
     parts = main_parts(root)
-    if site_boxes:
+    if templates:
         hashes = subtrees(root)
         most = ARTICLE_SHARE * sum(hashes[id(p)][1] for p in parts)
-        for part in parts:
-            for element in walk(part):
-                digest, length = hashes[id(element)]
-                if element.tag in BOXES and digest in site_boxes and length <= most:
-                    element.dropped = True
+        for element in list(_blocks(parts)):
+            digest, length = hashes[id(element)]
+            if digest in templates and length <= most:
+                element.dropped = True
     return _text(parts)
 
 
@@ -255,26 +285,36 @@ def host(url: str = "url") -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
-    """(host, boxes): hashes of the boxes that recur with many different articles of a host."""
+def page_templates(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, block_share: float = BLOCK_SHARE) -> DataFrame:
+    """(host, page, templates): hashes of the site templates on each page that has any. ``page`` is the hash of its markup."""
 
     def hashes(html):
-        return list(zip(*map(page_hashes, html))) or [[], []]
-
-    boxes = with_columns(pages.select(host().alias("host"), "html"), ["host"], ["html"], hashes, "article long, boxes array<long>")
-    # An article counts under the hash zero, so one aggregate gives both counts.
-    counts = (
-        boxes.select("host", "article", F.explode(F.array_append("boxes", F.lit(0).cast("long"))).alias("box"))
-        .groupBy("host", "box")
-        .agg(F.count_distinct("article").alias("articles"))
+        return list(zip(*map(page_hashes, html))) or [[], [], []]
+
+    known = pages.select(host().alias("host"), F.xxhash64("html").alias("page"), "html").where("host <> ''")
+    parsed = with_columns(known, ["host", "page"], ["html"], hashes, "article long, boxes array<long>, blocks array<long>").checkpoint()
+
+    def often(column):
+        return (
+            parsed.select("host", "article", F.explode(column).alias("block"))
+            .groupBy("host", "block")
+            .agg(F.count_distinct("article").alias("articles"))
+            .where(F.col("articles") >= min_articles)
+        )
+
+    sizes = parsed.groupBy("host").agg(F.count_distinct("article").alias("all_articles"))
+    small = often("blocks").join(sizes, "host").where(F.col("articles") > block_share * F.col("all_articles"))
+    large = often("boxes").join(sizes, "host").where(F.col("articles") >= TEMPLATE_SHARE * F.col("all_articles"))
+    templates = large.select("host", "block").union(small.select("host", "block"))
+    return (
+        parsed.select("host", "page", F.explode(F.concat("boxes", "blocks")).alias("block"))
+        .join(templates, ["host", "block"])
+        .groupBy("host", "page")
+        .agg(F.collect_set("block").alias("templates"))
     )
-    often = counts.where((F.col("articles") >= min_articles) & (F.col("host") != ""))
-    all_articles = often.where("box = 0").select("host", F.col("articles").alias("all_articles"))
-    found = often.where("box <> 0").join(all_articles, "host").where(F.col("articles") >= min_share * F.col("all_articles"))
-    return found.groupBy("host").agg(F.collect_list("box").alias("boxes"))
 
 
-def extract_pages(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_pages(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, block_share: float = BLOCK_SHARE) -> DataFrame:
     """One row per page: page_id, url and text, the main text of the whole page.
 
     Blocks are joined by a line feed; character references are decoded and white space in a
@@ -282,11 +322,11 @@ def extract_pages(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, min_s
     have no site templates. Repeated rows each give a row; other columns are ignored.
     """
     checkpoint_root(pages.sparkSession)
-    templates = site_templates(pages, min_articles, min_share).checkpoint()
-    total = templates.agg(F.sum(F.size("boxes"))).first()[0] or 0
+    templates = page_templates(pages, min_articles, block_share).checkpoint()
+    total = templates.agg(F.sum(F.size("templates"))).first()[0] or 0
     if total <= BROADCAST_TEMPLATES:
         templates = F.broadcast(templates)
-    known = pages.select("page_id", "url", "html", host().alias("host")).join(templates, "host", "left")
+    known = pages.select("page_id", "url", "html", host().alias("host"), F.xxhash64("html").alias("page")).join(templates, ["host", "page"], "left")
     return with_columns(
-        known, ["page_id", "url"], ["html", "boxes"], lambda html, boxes: [[main_text(h, set(b or ())) for h, b in zip(html, boxes)]], "text string"
+        known, ["page_id", "url"], ["html", "templates"], lambda html, found: [[main_text(h, set(t or ())) for h, t in zip(html, found)]], "text string"
     )

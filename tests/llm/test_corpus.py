@@ -123,6 +123,16 @@ def test_copies_of_an_article_keep_its_parts(spark):
     assert all("Read our app" not in got[100 + i] for i in range(12))
 
 
+def test_site_text_in_small_blocks_goes_and_shared_passages_stay(spark):
+    site = "<h2>Follow the site</h2><blockquote>Our motto</blockquote><span>Read more here</span>"
+    page = "<article><p>Own text of page {0}, <b>as told</b> by its author number {0}, long enough.</p>{1}{2}</article>"
+    rows = [(i, f"https://a.example.com/{i}", page.format(i, site, "<p>A shared passage</p>" if i < 7 else "")) for i in range(20)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(20):
+        own = f"Own text of page {i}, as told by its author number {i}, long enough."
+        assert got[i] == own + ("\nA shared passage" if i < 7 else "")
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, part string"
     # Chat turns made up for this test.
