@@ -5,8 +5,9 @@ sidebars, forms, scripts, adverts, notices, reader comments. And site templates:
 whose markup and text recur in different articles of one host. For these, the subtrees of
 every page are hashed and the articles of each host that come with a subtree are counted in
 Spark. Copies of an article count once, so its own parts are not taken for templates. Boxes
-such as lists and sections are templates if a tenth of the host's articles have them; smaller
-blocks such as paragraphs only if most do, so a passage that a few articles share stays.
+such as lists and sections are templates from a fixed number of articles on, whatever the
+size of the host; smaller blocks such as paragraphs only if most of its articles have them,
+so a passage that a few articles share stays.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 from shoppulse.llm.arrow import with_columns
 from shoppulse.session import checkpoint_root
 
-# A box is a template of its host if it comes with at least so many different articles and this share of them.
+# A box is a template of its host if it comes with at least so many different articles.
 TEMPLATE_ARTICLES = 5
-TEMPLATE_SHARE = 0.1
 # A smaller block must also stand in more than this share of the host's different articles.
 BLOCK_SHARE = 0.5
 # A box with more than this share of a page's main text is the article itself, on however many pages.
@@ -257,13 +257,13 @@ def _all_boxes(root: Element):
 
 
 def page_hashes(html: str | None) -> tuple[int, list[int], list[int]]:
-    """Hash of a page's main text, and those of its boxes and of the smaller blocks in that text, each once."""
+    """Hash of a page's main text, those of the boxes on the page, and those of all blocks in that text, each once."""
     root = parse(html)
     hashes = subtrees(root)
     parts = main_parts(root)
     article = xxhash.xxh64_intdigest(_text(parts)) - (1 << 63)
     boxes = {hashes[id(e)][0] for e in _all_boxes(root) if hashes[id(e)][1]}
-    return article, list(boxes), list({hashes[id(e)][0] for e in _blocks(parts) if e.tag not in BOXES and hashes[id(e)][1]})
+    return article, list(boxes), list({hashes[id(e)][0] for e in _blocks(parts) if hashes[id(e)][1]})
 
 
 def main_text(html: str | None, templates: frozenset[int] | set[int] = frozenset()) -> str:
@@ -304,10 +304,9 @@ def page_templates(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, bloc
 
     sizes = parsed.groupBy("host").agg(F.count_distinct("article").alias("all_articles"))
     small = often("blocks").join(sizes, "host").where(F.col("articles") > block_share * F.col("all_articles"))
-    large = often("boxes").join(sizes, "host").where(F.col("articles") >= TEMPLATE_SHARE * F.col("all_articles"))
-    templates = large.select("host", "block").union(small.select("host", "block"))
+    templates = often("boxes").select("host", "block").union(small.select("host", "block"))
     return (
-        parsed.select("host", "page", F.explode(F.concat("boxes", "blocks")).alias("block"))
+        parsed.select("host", "page", F.explode("blocks").alias("block"))
         .join(templates, ["host", "block"])
         .groupBy("host", "page")
         .agg(F.collect_set("block").alias("templates"))

@@ -133,6 +133,15 @@ def test_site_text_in_small_blocks_goes_and_shared_passages_stay(spark):
         assert got[i] == own + ("\nA shared passage" if i < 7 else "")
 
 
+@pytest.mark.parametrize("broadcast", [500_000, 0])
+def test_templates_do_not_depend_on_the_size_of_the_host(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(pages, "BROADCAST_TEMPLATES", broadcast)
+    page = "<article><p>Own text of page {}, long enough.</p>{}</article>"
+    rows = [(i, f"https://a.example.com/{i}", page.format(i, "<div>Our offer</div>" if i < 8 else "")) for i in range(200)]
+    got = pages.extract_pages(spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")).collect()
+    assert len(got) == 201 and all(r["text"] == f"Own text of page {r['page_id']}, long enough." for r in got)
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, part string"
     # Chat turns made up for this test.
