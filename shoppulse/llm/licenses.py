@@ -33,7 +33,61 @@ STATEMENTS = (
     ("cc-by-nc", "licensed under CC BY-NC 4.0", "cc by nc", True),
     ("cc-by-sa", "licensed under CC BY-SA 4.0", "cc by sa", True),
     ("cc0", "released under CC0 1.0", "cc0", True),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify", False),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "free and unencumbered software", True),
 )
+# Other names by which texts give a licence.
+NAMES = {
+    "mit": ("MIT licensed", "Expat License", "MIT OR Apache-2.0", "Apache-2.0 OR MIT"),
+    "apache-2.0": ("Apache Software License", "MIT OR Apache-2.0", "Apache-2.0 OR MIT"),
+    "gpl": ("GNU GPL", "GPL license", "GPLv2", "GPLv3"),
+    "lgpl": ("GNU Library General Public License", "GNU LGPL", "LGPL license", "LGPLv2", "LGPLv3"),
+    "agpl": ("Affero General Public License", "GNU AGPL", "AGPL license", "AGPLv3"),
+    "bsd": ("BSD License", "BSD licensed", "BSD style license", "2-clause BSD", "3-clause BSD", "BSD 2-clause", "BSD 3-clause"),
+    "isc": ("ISC License", "ISC licensed"),
+    "epl": ("Eclipse Public License",),
+    "unlicense": ("the Unlicense",),
+    "zlib": ("zlib License",),
+    "boost": ("Boost Software License",),
+    "artistic": ("Artistic License",),
+    "ofl": ("Open Font License",),
+    "gfdl": ("GNU Free Documentation License",),
+    "eupl": ("European Union Public License",),
+    "cddl": ("Common Development and Distribution License",),
+    "cc0": ("Creative Commons Zero",),
+    "cc-by": ("Creative Commons Attribution",),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-Non-Commercial"),
+    "cc-by-sa": (
+        "CC BY-NC-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike",
+        "Creative Commons Attribution-NonCommercial-ShareAlike", "Creative Commons Attribution-Noncommercial-Share Alike",
+    ),
+    "cc-by-nd": (
+        "CC BY-ND", "CC BY-NC-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives", "Creative Commons Attribution-NonCommercial-NoDerivs",
+    ),
+}
+# SPDX identifiers. As "MIT" is also a university and a German word, they count only in the forms below.
+SPDX = {
+    "MIT": "mit", "Apache-2.0": "apache-2.0", "GPL-2.0": "gpl", "GPL-3.0": "gpl", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "AGPL-3.0": "agpl",
+    "MPL-2.0": "mpl-2.0", "EPL-1.0": "epl", "EPL-2.0": "epl", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "0BSD": "bsd", "ISC": "isc",
+    "Unlicense": "unlicense", "Zlib": "zlib", "BSL-1.0": "boost", "Artistic-2.0": "artistic", "OFL-1.1": "ofl", "GFDL-1.3": "gfdl",
+    "EUPL-1.2": "eupl", "CDDL-1.0": "cddl", "CC0-1.0": "cc0", "CC-BY-4.0": "cc-by", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-SA-4.0": "cc-by-sa",
+}
+SPDX_FORMS = ("SPDX-License-Identifier: {}",)
+VERSIONED_FORMS = ("License: {}", "{} license", "licensed under {}", "licensed under the {}", "released under {}")
+
+
+def _named() -> tuple:
+    """Statements that are just a licence's name, in both spellings."""
+    found = [(label, name) for label, names in NAMES.items() for name in names]
+    for spdx, label in SPDX.items():
+        forms = SPDX_FORMS + (VERSIONED_FORMS if "-" in spdx else ())
+        found += [(label, form.format(spdx)) for form in forms]
+    found += [("mit", "MIT License"), ("apache-2.0", "Apache License"), ("mpl-2.0", "Mozilla Public License")]
+    both = {(label, text.lower().replace("license", spelling)) for label, text in found for spelling in ("license", "licence")}
+    return tuple((label, text, text, True) for label, text in sorted(both))
+
+
 # Rarest words that a statement is looked up by, and the share of its IDF weight that must match if no name does.
 LOOKUP_WORDS = 3
 MIN_SHARE = 0.6
@@ -64,14 +118,14 @@ class Template:
     def other_version(self, words: list[bytes], at: int) -> bool:
         """Whether the words from ``at``, behind the licence's name, give another version than the label."""
         _, dash, version = self.label.rpartition("-")
-        if not dash or not version[0].isdigit():
+        if not dash or not version[0].isdigit() or self.words[self.key_end - 1].isdigit():
             return False
         after = [w for w in words[at : at + 2] if w not in VERSION_WORDS][:1]
         digit = after[0].removeprefix(b"v") if after else b""
         return len(digit) == 1 and digit.isdigit() and digit != version[:1].encode()
 
 
-def templates(phrases: dict[str, str] = PHRASES, statements: tuple = STATEMENTS) -> list[Template]:
+def templates(phrases: dict[str, str] = PHRASES, statements: tuple = STATEMENTS + _named()) -> list[Template]:
     made = [Template(label, (w := tuple(licence_words(p))), 0, len(w), True, True) for p, label in phrases.items()]
     for label, text, key, named in statements:
         words, key_words = tuple(licence_words(text)), tuple(licence_words(key))
@@ -98,7 +152,7 @@ def word_rarity(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, float]:
     return {w: math.log((found.get(b"", 0) + 1) / (found.get(w, 0) + 1)) + 1e-6 for w in vocabulary}
 
 
-def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements: tuple = STATEMENTS) -> DataFrame:
+def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements: tuple = STATEMENTS + _named()) -> DataFrame:
     """One row per document: doc_id, n_words and matches.
 
     A match has the label, the number of its first word in the text, the share of the
@@ -110,12 +164,10 @@ def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, statements
     rarity = word_rarity(docs, {w for t in known for w in t.words})
     lookup: dict[bytes, list[tuple[int, int]]] = {}
     for number, t in enumerate(known):
-        # A phrase stands wherever its rarest word does, so one word finds all places.
-        places = range(t.key_start, t.key_end) if t.phrase else range(len(t.words))
+        # A name stands wherever its rarest word does, so one word finds all places.
+        places = range(t.key_start, t.key_end) if t.named else range(len(t.words))
         rarest = sorted(places, key=lambda i: -rarity[t.words[i]])
-        # A name's rarest word finds it in any sentence.
-        name = [i for i in rarest if t.key_start <= i < t.key_end][: t.named]
-        for i in {*name, *rarest[: 1 if t.phrase else LOOKUP_WORDS]}:
+        for i in rarest[: 1 if t.named else LOOKUP_WORDS]:
             lookup.setdefault(t.words[i], []).append((number, i))
     weights = [sum(rarity[w] for w in t.words) for t in known]
 

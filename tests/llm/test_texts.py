@@ -99,6 +99,20 @@ def test_a_licence_name_is_enough_for_its_label(spark):
     assert dict(zip(want, found_labels(spark, list(want)))) == want
 
 
+def test_usual_licences_and_identifiers_are_known(spark):
+    want = {
+        "SPDX-License-Identifier: MIT": {"mit"},
+        "// SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "under the ISC licence": {"isc"},
+        "Eclipse Public License - v 2.0": {"epl"},
+        "This is free and unencumbered software released into the public domain.": {"unlicense"},
+        "a Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "GNU Affero General Public License": {"agpl", "gpl"},
+        "eine Lizenz mit Auflagen, a talk at MIT": set(),
+    }
+    assert dict(zip(want, found_labels(spark, list(want)))) == want
+
+
 @tokenizers
 def test_sampled_pieces_restore_the_text(spark):
     import sentencepiece
