@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import licenses, mixing, pages, pieces, quality, sharding, simhash, tokens, vectors
+from shoppulse.session import new_work_dir
 from shoppulse.sources.tables import read_table
 
 SHARDS = 40
@@ -29,9 +30,14 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in 40 shuffled shards whose row counts differ by one at most."""
-    shards = sharding.shuffled_shards(read_table(spark, folder, "documents").select("doc_id", "text"), SHARDS)
-    return shards.select(
+    """Place of every document in 40 shuffled shards whose row counts differ by one at most.
+
+    The shards are written to the shared work folder with all columns, and the places read from there.
+    """
+    shards = sharding.shuffled_shards(read_table(spark, folder, "documents"), SHARDS)
+    path = new_work_dir(spark, "shards")
+    sharding.write_shards(shards, path)
+    return spark.read.schema(shards.schema).parquet(path).select(
         "doc_id",
         sharding.row_bytes().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),

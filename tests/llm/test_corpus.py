@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from shoppulse.llm import mixing, pages, preferences, sharding
+from shoppulse.llm import mixing, pages, preferences, queries, sharding
+from shoppulse.sources.tables import read_table
 
 
 def test_shards_hold_every_row_once(spark, scratch):
@@ -33,6 +34,15 @@ def test_shards_hold_every_row_once(spark, scratch):
     assert {r["shard"] for r in sharding.shuffled_shards(docs.limit(2), 10).collect()} <= set(range(10))
 
 
+def test_training_shards_are_written_whole(spark, small_tables, scratch, monkeypatch):
+    path = os.path.join(scratch, "shards")
+    monkeypatch.setattr(queries, "new_work_dir", lambda *_: path, raising=False)
+    places = {(r["doc_id"], r["shard"], r["slot"]) for r in queries.training_shards(spark, small_tables).collect()}
+    docs, written = read_table(spark, small_tables, "documents"), spark.read.parquet(path)
+    assert sorted(map(str, written.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert {(r["doc_id"], r["shard"], r["slot"]) for r in written.collect()} == places
+
+
 def plain_targets(sizes, weights, repeats):
     """Share by weight; cap; share what is above the caps again, until nothing is."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
