@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import licenses, mixing, pages, pieces, quality, sharding, simhash, tokens, vectors
+from shoppulse.llm import codes, licenses, mixing, packing, pages, pieces, quality, sharding, simhash, tokens, vectors
 from shoppulse.session import new_work_dir
 from shoppulse.sources.tables import read_table
 
 SHARDS = 40
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+# Labels have a row of some 50 bytes each; up to this many are broadcast.
+BROADCAST_LABELS = 100_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -99,3 +103,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document, by rules fitted on the labelled ones."""
     judged = quality.judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "score")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = packing.encode_pieces(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizers))
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of every usable embedding with its error, that of all vectors of its label, and the codebooks' digest."""
+    rows, codebooks = codes.compress_vectors(read_table(spark, folder, "embeddings"), keep=("vec_id", "label"))
+    rows = rows.checkpoint()
+    labels = rows.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error")).checkpoint()
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
