@@ -9,7 +9,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import codes, licenses, mixing, packing, pages, pieces, quality, sharding, simhash, tokens, vectors
+from shoppulse.llm import codes, licenses, mixing, packing, pages, pieces, prefixes, quality, sharding, simhash, tokens, vectors
 from shoppulse.session import new_work_dir
 from shoppulse.sources.tables import read_table
 
@@ -122,3 +122,18 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return rows.join(labels, F.col("label").eqNullSafe(F.col("name"))).select(
         "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = prefixes.prefix_trie(turns, conversations)
+    return trie.nodes.join(prefixes.end_digests(trie.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
+    )
