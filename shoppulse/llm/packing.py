@@ -12,6 +12,7 @@ bucket are then taken apart and packed again together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ BUCKET_PIECES = 10_000
 ORDERS = ((0.25, False), (0.15, True), (0.5, True))
 # Text whose tokens are in memory at once, in bytes. A longer document is encoded on its own.
 ENCODED_BYTES = 16 << 20
+# Texts in which upper-case letters may count: special tokens, and marks that combine with letters.
+CASED = "<\\||[\u0300-\u036f]"
 # Words encoded in one call.
 WORDS = 4096
 
@@ -46,32 +49,29 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in turn, and how many each word has."""
-        ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+    def encode_words(self, words: list[str]) -> pa.LargeBinaryArray:
+        """Each word's ids, as bytes of little-endian unsigned 32-bit integers."""
+        ids, bounds = [], [np.zeros(1, np.int64)]
         for first in range(0, len(words), WORDS):
             part = words[first : first + WORDS]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            ends = np.searchsorted(starts, np.cumsum([len(word) + 1 for word in part]))
-            ids.append(np.array(found.ids, "<u4"))
-            counts.append(np.diff(ends, prepend=0))
-        return np.concatenate(ids), np.concatenate(counts)
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """Ids of every text (null: none)."""
+            starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found.ids))
+            ids.append(np.array(found.ids, "<u4").tobytes())
+            bounds.append(np.searchsorted(starts, np.cumsum([len(word) + 1 for word in part])) * 4 + bounds[-1][-1])
+        buffers = [None, pa.py_buffer(np.concatenate(bounds)), pa.py_buffer(b"".join(ids))]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every text (null: none), as ``encode_words`` gives them."""
         spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
-        split = pc.split_pattern(spaced, " ")
+        # The tokenizer lowers letters and parts marks from words in any case; done before, fewer words differ.
+        parted = pc.replace_substring_regex(pc.ascii_lower(spaced), r"([a-z0-9])([.,;:!?]+)( |$)", r"\1 \2\3")
+        split = pc.split_pattern(pc.if_else(pc.match_substring_regex(spaced, CASED), spaced, parted), " ")
         words = split.flatten().dictionary_encode()
-        ids, counts = self.encode_words(words.dictionary.to_pylist())
-        word = words.indices.to_numpy()
-        length = counts[word]
-        ends = np.cumsum(length)
-        # A word's tokens stand at its first place among the different words' ids.
-        moved = np.repeat((np.cumsum(counts) - counts)[word] - (ends - length), length)
-        tokens = ids[moved + np.arange(len(moved))]
-        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return [tokens[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        ids = self.encode_words(words.dictionary.to_pylist()).take(words.indices)
+        _, ends, tokens = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [tokens[a:b].to_pybytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 def _in_parts(column: pa.Array, most: int) -> Iterator[tuple[int, int]]:
@@ -105,7 +105,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
             for first, last in _in_parts(texts, ENCODED_BYTES):
                 row, piece, start, length, ids = [], [], [], [], []
                 for i, tokens in enumerate(encoder.encode(texts.slice(first, last - first)), first):
-                    whole = tokens.tobytes() + end
+                    whole = tokens + end
                     for k in range(0, len(whole), 4 * capacity):
                         part = whole[k : k + 4 * capacity]
                         row.append(i)

@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -34,13 +35,14 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> int:
 def test_words_encoded_once_give_the_ids_of_the_text():
     with open(TOKENIZER, encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
-    import pyarrow as pa
-
     plain = Tokenizer.from_file(TOKENIZER)
-    for texts in (TEXTS, TEXTS[::-1], [None], []):
+    rng = np.random.default_rng(7)
+    signs = ["A", "h", "H\u0331", "'S", "'", ".", "!?", ",", " ", " ", "\n", "\u0300", "é", "É", "7", "<|endoftext|>", "<|ENDOFTEXT|>", "|>", "İ", "Σ", "\u212a", "\x85", "\u3000", "가", "\x00"]
+    mixed = ["".join(rng.choice(signs, 9)) for _ in range(20_000)]
+    for texts in (TEXTS, TEXTS[::-1], [None], [], mixed):
         got = encoder.encode(pa.array(texts, pa.string()))
-        assert [g.tolist() for g in got] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert [g.tolist() for g in encoder.encode(pa.array(TEXTS, pa.string()).slice(3, 2))] == [plain.encode(t, add_special_tokens=False).ids for t in TEXTS[3:5]]
+        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(g, "<u4").tolist() for g in encoder.encode(pa.array(TEXTS, pa.string()).slice(3, 2))] == [plain.encode(t, add_special_tokens=False).ids for t in TEXTS[3:5]]
 
 
 @pytest.mark.parametrize("bucket_pieces", [10_000, 40])
