@@ -20,7 +20,7 @@ from shoppulse.plans import shop, topics
 from shoppulse.session import new_work_dir
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
 from shoppulse.sources.tables import stream_table, table_bytes
-from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, shop_job
+from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, session_job, shop_job
 from shoppulse.streaming.runner import finish, rows_dropped_late
 
 # A replay of history proceeds in micro-batches of at most this many files, so that
@@ -311,3 +311,90 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records of the three event topics, as the ingest job sets them aside."""
     out = _ingest(spark, folder, "quarantine_bad_messages", schemas.EVENT_TOPICS)
     return ingest.read_quarantined(spark, out)
+
+
+def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and orders that arrived five seconds or more behind the newest event of their topic partition.
+
+    The ingest job stores them with all other events, so the metrics count them.
+    """
+    return ingest.read_late_events(spark, _ingest(spark, folder, "stream_late_events", schemas.WATERMARKED_TOPICS))
+
+
+def stream_conversion_changelog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upsert and delete of the two conversion joins, as stored in a history table."""
+    run = _Run(spark, "stream_conversion_changelog_history")
+    records, history = run.path("records"), run.path("history")
+    finish(changelog_jobs.start_conversion_records(_stream(spark, folder, "changelog_records"), records, run.path("checkpoint")))
+    changelog_jobs.read_conversion_history(spark, records).write.parquet(history)
+    return spark.read.parquet(history)
+
+
+def shop_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Shopping sessions with entry channel, orders and abandoned carts, kept current from clicks and orders."""
+    run = _Run(spark, "shop_sessions_job")
+    tables = ["web_clicks", "web_orders"]
+    visits = session_job.visits_table(run.path("visits"))
+    parts = _state_partitions(spark, folder, tables)
+    finish(session_job.start_sessions(*(_stream(spark, folder, t) for t in tables), visits, run.path("checkpoint"), state_partitions=parts))
+    return session_job.read_sessions(spark, visits)
+
+
+STREAM_LATE_EVENTS_SQL = f"""
+WITH e AS (
+  SELECT '{schemas.CLICK_TOPIC}' AS topic, msg_partition, msg_offset, ts FROM ({topics.INGEST_CLICK_TOPIC_SQL})
+  UNION ALL SELECT '{schemas.ORDER_TOPIC}', msg_partition, msg_offset, ts FROM ({topics.INGEST_ORDER_TOPIC_SQL})),
+a AS (SELECT DISTINCT topic, msg_partition, msg_offset, msg_ts FROM topic_messages),
+w AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, msg_partition ORDER BY msg_ts, msg_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark
+  FROM e JOIN a USING (topic, msg_partition, msg_offset) WHERE ts IS NOT NULL)
+SELECT topic, msg_partition, msg_offset, ts, watermark FROM w WHERE ts <= watermark
+"""
+
+
+def _history_sql(target: str) -> str:
+    left, right, key, how = changelog_jobs.CONVERSION_JOINS[target]
+    live = "clicks_live" if how == "left" else "clicks_live AND orders_live"
+    return f"""
+SELECT '{target}' AS target, key, row_number() OVER (PARTITION BY key ORDER BY n) AS change_no,
+       CASE WHEN live THEN 'upsert' ELSE 'delete' END AS op, clicks, orders, conversion_rate
+FROM (
+  SELECT *, lag(state) OVER (PARTITION BY key ORDER BY n) AS before FROM (
+    SELECT key, n, live, CASE WHEN live THEN c END AS clicks, CASE WHEN live THEN o END AS orders,
+           CASE WHEN live THEN CAST(o AS DOUBLE) / nullif(c, 0) END AS conversion_rate,
+           CASE WHEN live THEN concat_ws('/', coalesce(CAST(c AS VARCHAR), '-'), coalesce(CAST(o AS VARCHAR), '-')) ELSE 'none' END AS state
+    FROM (
+      SELECT key, n, coalesce({live}, false) AS live, CAST(json_extract(clicks_value, '$.clicks') AS BIGINT) AS c,
+             CAST(json_extract(orders_value, '$.orders') AS BIGINT) AS o
+      FROM (
+        SELECT key, n, last_value(CASE WHEN side = 0 THEN coalesce(value, 'null') END IGNORE NULLS) OVER w AS clicks_value,
+               last_value(CASE WHEN side = 1 THEN coalesce(value, 'null') END IGNORE NULLS) OVER w AS orders_value,
+               clicks_value <> 'null' AS clicks_live, orders_value <> 'null' AS orders_live
+        FROM (
+          SELECT *, row_number() OVER (PARTITION BY key ORDER BY time, side, msg_offset) AS n FROM (
+            SELECT json_extract_string(key, '$.{key}') AS key, CAST(topic = '{right}' AS INTEGER) AS side, msg_offset, value,
+                   max(msg_ts) OVER (PARTITION BY topic, json_extract_string(key, '$.{key}') ORDER BY msg_offset) AS time
+            FROM (SELECT DISTINCT * FROM changelog_records WHERE topic IN ('{left}', '{right}')))
+          WHERE key IS NOT NULL)
+        WINDOW w AS (PARTITION BY key ORDER BY n)))))
+WHERE state <> coalesce(before, 'none')
+"""
+
+
+STREAM_CONVERSION_CHANGELOG_HISTORY_SQL = " UNION ALL ".join(f"({_history_sql(target)})" for target in changelog_jobs.CONVERSION_JOINS)
+
+SHOP_SESSIONS_JOB_SQL = """
+WITH c AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY username ORDER BY ts) AS pause FROM web_clicks WHERE username IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT *, count(*) FILTER (pause IS NULL OR pause >= INTERVAL 30 MINUTE) OVER (PARTITION BY username ORDER BY ts) AS number FROM c),
+s AS (
+  SELECT username, min(ts) AS session_start, max(ts) AS session_end, count(*) AS clicks,
+         min(referrer) FILTER (ts = first_ts) AS entry_referrer, coalesce(bool_or(page IN ('cart', 'checkout')), false) AS basket
+  FROM (SELECT *, min(ts) OVER (PARTITION BY username, number) AS first_ts FROM n) GROUP BY username, number),
+o AS (
+  SELECT s.username, s.session_start, count(*) AS orders FROM s JOIN web_orders w ON w.username = s.username AND w.ts BETWEEN s.session_start AND s.session_end
+  GROUP BY s.username, s.session_start)
+SELECT username, session_start, session_end, clicks, entry_referrer, coalesce(orders, 0) AS orders, basket AND orders IS NULL AS abandoned
+FROM s LEFT JOIN o USING (username, session_start)
+"""

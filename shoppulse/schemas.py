@@ -13,6 +13,8 @@ CLICK_TOPIC = "retail_clicks"
 ORDER_TOPIC = "retail_orders"
 PAYMENT_TOPIC = "retail_payments"
 EVENT_TOPICS = (CLICK_TOPIC, ORDER_TOPIC, PAYMENT_TOPIC)
+# Topics whose events carry a time of their own as a timestamp.
+WATERMARKED_TOPICS = (CLICK_TOPIC, ORDER_TOPIC)
 
 CLICKS = T.StructType(
     [

@@ -8,14 +8,23 @@ de-duplication step or state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse import schemas
 from shoppulse.operators import changelogs
+from shoppulse.operators.histories import join_history
 from shoppulse.sources.sinks import FileServingTable, JdbcServingTable
 from shoppulse.streaming.kpi_jobs import ChangelogWriter, start_changelog_job
-from shoppulse.streaming.runner import computed_once, start_foreach_batch
+from shoppulse.streaming.runner import computed_once, start_file_sink, start_foreach_batch
+
+# The conversion changelogs and the two changelogs that each is joined from.
+CONVERSION_JOINS = {
+    "retail_conversion_rate": ("clicks_per_user", "orders_per_user", "username", "left"),
+    "conversion_by_referrer": ("clicks_per_referrer", "orders_per_referrer", "referrer", "inner"),
+}
+
 
 def start_publish(
     records: DataFrame,
@@ -83,3 +92,24 @@ def start_referrer_conversion_from_changelogs(
     return start_changelog_join(
         records, "clicks_per_referrer", "orders_per_referrer", "referrer", "inner", "clicks", "orders", write, checkpoint, **job
     )
+
+
+def start_conversion_records(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the records of the four changelogs behind the conversion joins to a table, each exactly once."""
+    topics = [topic for left, right, *_ in CONVERSION_JOINS.values() for topic in (left, right)]
+    own = records.where(F.col("topic").isin(*topics)).select(*schemas.CHANGELOG_RECORDS.names)
+    return start_file_sink(own, path, checkpoint, partition_by=("topic",), trigger=trigger)
+
+
+def read_conversion_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every upsert and delete of both conversion joins over the records appended so far.
+
+    (target, key, change_no, op, clicks, orders, conversion_rate), by the records' own times and
+    offsets: what a stream read first, or in which batch, makes no difference.
+    """
+    records = spark.read.schema(schemas.CHANGELOG_RECORDS).parquet(path)
+    parts = [
+        join_history(records, left, right, key, how, "clicks", "orders").select(F.lit(target).alias("target"), "*")
+        for target, (left, right, key, how) in CONVERSION_JOINS.items()
+    ]
+    return parts[0].unionByName(parts[1])

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse import schemas
+from shoppulse.operators.lateness import late_events
 from shoppulse.sources.topics import decode_event_records, distinct_records
 from shoppulse.streaming.runner import start_file_sink
 
@@ -29,6 +30,7 @@ STORED = T.StructType(
     [
         T.StructField("msg_partition", T.IntegerType()),
         T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_ts", T.TimestampType()),
         *[T.StructField(f"row_{t}", schemas.EVENT_SCHEMAS[t]) for t in schemas.EVENT_TOPICS],
         T.StructField("value", T.StringType()),
         T.StructField("topic", T.StringType()),
@@ -52,6 +54,7 @@ def decoded_for_storage(
     return decoded.select(
         "msg_partition",
         "msg_offset",
+        "msg_ts",
         *[
             (F.col(f"row_{t}") if t in topics else F.lit(None).cast(schemas.EVENT_SCHEMAS[t])).alias(f"row_{t}")
             for t in schemas.EVENT_TOPICS
@@ -97,6 +100,16 @@ def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
     return stored.where(F.col("status") == QUARANTINED).select("topic", "msg_partition", "msg_offset", "value")
 
 
+def read_late_events(spark: SparkSession, path: str, delay: str = "5 seconds") -> DataFrame:
+    """Clicks and orders that came behind the watermark of their topic partition (see ``late_events``).
+
+    They are typed rows like any others, so every metric over the ingested tables counts them.
+    """
+    times = F.coalesce(*(F.col(f"row_{t}.ts") for t in schemas.WATERMARKED_TOPICS))
+    typed = _stored(spark, path).where(F.col("topic").isin(*schemas.WATERMARKED_TOPICS) & (F.col("status") == TYPED))
+    return late_events(typed.select("topic", "msg_partition", "msg_offset", "msg_ts", times.alias("ts")), delay)
+
+
 def stream_typed_topics(spark: SparkSession, path: str, topics: Sequence[str]) -> dict[str, DataFrame]:
     """Typed rows of several topics from one stream over an ingest job's output.
 
