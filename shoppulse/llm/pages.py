@@ -5,15 +5,14 @@ sidebars, forms, scripts, adverts, notices, reader comments. And site templates:
 whose markup and text recur in different articles of one host. For these, the subtrees of
 every page are hashed and the articles of each host that come with a subtree are counted in
 Spark. Copies of an article count once, so its own parts are not taken for templates. Boxes
-such as lists and sections are templates from a fixed number of articles on, whatever the
-size of the host; smaller blocks such as paragraphs only if most of its articles have them,
-so a passage that a few articles share stays.
+such as lists and sections are templates if a fixed number of articles have them in the same
+place, whatever the size of the host; smaller blocks such as paragraphs only if most of its
+articles have them, so a passage or a table that a few articles share stays.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import xxhash
@@ -23,8 +22,10 @@ from pyspark.sql import functions as F
 from shoppulse.llm.arrow import with_columns
 from shoppulse.session import checkpoint_root
 
-# A box is a template of its host if it comes with at least so many different articles.
-TEMPLATE_ARTICLES = 5
+# A box is a template of its host if at least so many different articles have it in the same place.
+TEMPLATE_ARTICLES = 8
+# A div without blocks inside and with more characters than this is a paragraph, not a box.
+PARAGRAPH_CHARS = 60
 # A smaller block must also stand in more than this share of the host's different articles.
 BLOCK_SHARE = 0.5
 # A box with more than this share of a page's main text is the article itself, on however many pages.
@@ -51,13 +52,17 @@ DROPPED_NAMES = frozenset(
 # Inside articles only these whole names: ids there are often made from headings, as in "related-work".
 DROPPED_IN_ARTICLES = frozenset(
     """ad ads advert adverts advertisement ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle
-    comments comment-form comment-list comment-section comments-area comments-section reader-comments user-comments disqus-thread respond
+    comment comment-body comments comment-form comment-list comment-section comments-area comments-section reader-comments user-comments disqus-thread respond
     cookie-banner cookie-bar cookie-consent cookie-notice consent-banner gdpr-banner gdpr-notice
     share-bar share-buttons share-links sharing-buttons social-buttons social-links social-share social-sharing sharedaddy
     related-articles related-links related-posts related-stories newsletter-box newsletter-form newsletter-signup
     signup-form subscribe-box subscribe-form subscription-form breadcrumb breadcrumbs navbar pagination post-navigation
     promo-box sidebar site-footer site-header""".split()
 )
+# Names of an article that is a reader's comment on another one.
+COMMENT = re.compile(r"(?:(?:reader|user|blog|post)-)?(?:comment|reply)(?:-(?:body|content|entry|item|text|wrapper|\d+))?")
+# Different names remembered with what they say.
+KNOWN_NAMES = 10_000
 # First parts with which a name only says what the page has or is about.
 ABOUT_OTHERS = frozenset("category has hide no show tag with without".split())
 # A start tag on the left ends an open element on the right, up to the enclosing container.
@@ -72,9 +77,24 @@ class Element:
         self.tag, self.names, self.dropped, self.by_name, self.children = tag, names, dropped or by_name, by_name and not dropped, []
 
 
-@lru_cache(10_000)
+_known: dict[tuple[str, bool], bool] = {}
+
+
 def _says_dropped(names: str, in_article: bool) -> bool:
     """Whether a class or id names something beside the article."""
+    said = _known.get((names, in_article))
+    if said is None:
+        if len(_known) >= KNOWN_NAMES:
+            _known.clear()
+        said = _known[names, in_article] = _names_other_parts(names, in_article)
+    return said
+
+
+def _is_comment(names: str) -> bool:
+    return any(COMMENT.fullmatch(name) for name in names.lower().replace("_", "-").split())
+
+
+def _names_other_parts(names: str, in_article: bool) -> bool:
     found = names.lower().replace("_", "-").split()
     if in_article:
         return not DROPPED_IN_ARTICLES.isdisjoint(found)
@@ -89,7 +109,11 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open = [self.root]
+        self.open_articles = 0
+        # Elements dropped by name around articles, and around those that are named as comments.
         self.frames: dict[Element, None] = {}
+        self.comment_frames: dict[Element, None] = {}
+        self.comments: list[Element] = []
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -98,20 +122,25 @@ class _Tree(HTMLParser):
             self._end_open(CLOSES[tag])
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         names = f"{given.get('class', '')} {given.get('id', '')}".strip()
-        in_article = any(e.tag == "article" for e in self.open)
+        in_article = self.open_articles > 0
         dropped = (
             tag in DROPPED
             or (tag == "header" and not in_article)
             or "hidden" in given
             or given.get("role", "").lower() in DROPPED_ROLES
         )
+        comment = tag == "article" and _is_comment(names)
         if tag in ("article", "main"):
-            self.frames |= dict.fromkeys(e for e in self.open if e.by_name)
+            frames = self.comment_frames if comment else self.frames
+            frames |= dict.fromkeys(e for e in self.open if e.by_name)
         by_name = bool(names) and tag not in ("html", "body", "main", "article") and _says_dropped(names, in_article)
         element = Element(tag, names, dropped, by_name)
         self.open[-1].children.append(element)
+        if comment:
+            self.comments.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.open_articles += tag == "article"
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -121,16 +150,20 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self._close(i)
                 return
             # An inline end tag does not reach outside its block, nor any but a container's outside a container.
             if (tag in INLINE and self.open[i].tag not in INLINE) or (tag not in CONTAINERS and self.open[i].tag in CONTAINERS):
                 return
 
+    def _close(self, first):
+        self.open_articles -= sum(e.tag == "article" for e in self.open[first:])
+        del self.open[first:]
+
     def _end_open(self, tags):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
-                del self.open[i:]
+                self._close(i)
                 return
             if self.open[i].tag in CONTAINERS:
                 return
@@ -155,15 +188,31 @@ def parse(html: str | None) -> Element:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    if tree.frames:
-        # An element around an article and most of the page's text is its frame, as in "sidebar-left".
-        most = ARTICLE_SHARE * _text_length(tree.root)
-        for frame in tree.frames:
-            if frame.by_name and _text_length(frame) > most:
-                frame.dropped = frame.by_name = False
+    _show_frames(tree.root, tree.frames)
+    if tree.comments:
+        _judge_comments(tree)
     return tree.root
 
 
+def _show_frames(root: Element, frames: dict[Element, None]) -> None:
+    """An element around an article and most of the page's text is its frame, as in "sidebar-left"."""
+    most = ARTICLE_SHARE * _text_length(root) if frames else 0
+    for frame in frames:
+        if frame.by_name and _text_length(frame) > most:
+            frame.dropped = frame.by_name = False
+
+
+def _judge_comments(tree: _Tree) -> None:
+    """Articles named as comments go, unless the page has no other article, nor text beside them in its main part."""
+    for comment in tree.comments:
+        comment.dropped = True
+    if not any(e.tag in ("article", "main") and _text([e]) for e in walk(tree.root)):
+        for comment in tree.comments:
+            comment.dropped = False
+        if not _text([tree.root]):
+            _show_frames(tree.root, tree.comment_frames)
+
+
 def walk(root: Element):
     """Elements that are not dropped, parents first, in page order."""
     stack = [root]
@@ -246,24 +295,31 @@ def _blocks(parts: list[Element]):
                         yield child
 
 
-def _all_boxes(root: Element):
-    """Boxes anywhere on the page, also in what is dropped, as other pages may have them in their text."""
-    stack = [root]
+def _boxes(root: Element, hashes: dict[int, tuple[int, int]]) -> set[tuple[int, int]]:
+    """Hash and place of the boxes anywhere on the page, also in what is dropped, as other pages may have them in their text.
+
+    A box has two places among its neighbours: counted from the first (0, 1, ...) and from the last (-1, -2, ...).
+    """
+    found, stack = set(), [root]
     while stack:
-        element = stack.pop()
-        if element.tag in BOXES:
-            yield element
-        stack += [c for c in element.children if not isinstance(c, str)]
+        inside = [c for c in stack.pop().children if not isinstance(c, str)]
+        for place, element in enumerate(inside):
+            digest, length = hashes[id(element)]
+            if element.tag in BOXES and length:
+                paragraph = element.tag == "div" and length > PARAGRAPH_CHARS and all(isinstance(c, str) or c.tag in INLINE for c in element.children)
+                if not paragraph:
+                    found |= {(digest, place), (digest, place - len(inside))}
+        stack += inside
+    return found
 
 
-def page_hashes(html: str | None) -> tuple[int, list[int], list[int]]:
-    """Hash of a page's main text, those of the boxes on the page, and those of all blocks in that text, each once."""
+def page_hashes(html: str | None) -> tuple[int, list[tuple[int, int]], list[int]]:
+    """Hash of a page's main text, those of the boxes on the page with their places, and those of all blocks in that text, each once."""
     root = parse(html)
     hashes = subtrees(root)
     parts = main_parts(root)
     article = xxhash.xxh64_intdigest(_text(parts)) - (1 << 63)
-    boxes = {hashes[id(e)][0] for e in _all_boxes(root) if hashes[id(e)][1]}
-    return article, list(boxes), list({hashes[id(e)][0] for e in _blocks(parts) if hashes[id(e)][1]})
+    return article, list(_boxes(root, hashes)), list({hashes[id(e)][0] for e in _blocks(parts) if hashes[id(e)][1]})
 
 
 def main_text(html: str | None, templates: frozenset[int] | set[int] = frozenset()) -> str:
@@ -292,19 +348,17 @@ def page_templates(pages: DataFrame, min_articles: int = TEMPLATE_ARTICLES, bloc
         return list(zip(*map(page_hashes, html))) or [[], [], []]
 
     known = pages.select(host().alias("host"), F.xxhash64("html").alias("page"), "html").where("host <> ''")
-    parsed = with_columns(known, ["host", "page"], ["html"], hashes, "article long, boxes array<long>, blocks array<long>").checkpoint()
-
-    def often(column):
-        return (
-            parsed.select("host", "article", F.explode(column).alias("block"))
-            .groupBy("host", "block")
-            .agg(F.count_distinct("article").alias("articles"))
-            .where(F.col("articles") >= min_articles)
-        )
+    parsed = with_columns(known, ["host", "page"], ["html"], hashes, "article long, boxes array<struct<block: long, place: int>>, blocks array<long>").checkpoint()
+
+    def often(found, *keys):
+        counts = found.groupBy("host", *keys).agg(F.count_distinct("article").alias("articles"))
+        return counts.where(F.col("articles") >= min_articles)
 
     sizes = parsed.groupBy("host").agg(F.count_distinct("article").alias("all_articles"))
-    small = often("blocks").join(sizes, "host").where(F.col("articles") > block_share * F.col("all_articles"))
-    templates = often("boxes").select("host", "block").union(small.select("host", "block"))
+    blocks = often(parsed.select("host", "article", F.explode("blocks").alias("block")), "block")
+    small = blocks.join(sizes, "host").where(F.col("articles") > block_share * F.col("all_articles"))
+    boxes = often(parsed.select("host", "article", F.inline("boxes")), "block", "place")
+    templates = boxes.select("host", "block").union(small.select("host", "block")).distinct()
     return (
         parsed.select("host", "page", F.explode("blocks").alias("block"))
         .join(templates, ["host", "block"])

@@ -152,6 +152,53 @@ def test_templates_do_not_depend_on_the_size_of_the_host(spark, monkeypatch, bro
     assert len(got) == 201 and all(r["text"] == f"Own text of page {r['page_id']}, long enough." for r in got)
 
 
+@pytest.mark.parametrize("comments", ['<article class="comment">Nice</article>', '<section><article id="comment-7" class="reply">Nice, ' + "really " * 40 + "nice</article></section>"])
+def test_comments_marked_up_as_articles_go(comments):
+    story = "<p>The story.</p><div class='comment-body'>So true</div>"
+    assert pages.main_text(f"<article>{story}{comments}</article>") == "The story."
+    assert pages.main_text(f"<article>{story}</article><section class='comments'>{comments}</section>") == "The story."
+    assert pages.main_text(f"<main>{story}{comments}</main>".replace("<div class='comment-body'>So true</div>", "")) == "The story."
+    assert pages.main_text(f"<div>The story.</div><div class='comments'>{comments}</div>") == "The story."
+
+
+def test_parts_that_few_articles_share_stay(spark):
+    shared = "<div>Wash the rice until the water runs clear, then let it rest for half an hour.</div>"
+    table = "<table><tr><td>Serves</td><td>4</td></tr></table>"
+    rows = []
+    for i in range(400):
+        own = [f"<p>Step {k} of recipe {i}, told at some length.</p>" for k in range(1 + i % 4)]
+        rows.append((i, f"https://a.example.com/{i}", f"<article>{''.join(own)}{(shared + table) if i < 5 else ''}<p>Enjoy recipe {i}.</p></article>"))
+    got = {r["page_id"]: r["text"] for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("runs clear" in got[i] and "Serves 4" in got[i] for i in range(5))
+    assert all(got[i].endswith(f"Enjoy recipe {i}.") for i in range(400))
+
+
+def test_page_functions_travel_to_workers_without_the_package():
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    job = cloudpickle.dumps((pages.page_hashes, pages.main_text))
+    code = "import pickle, sys; f, g = pickle.loads(sys.stdin.buffer.read()); f('<p>a'); print(g('<article class=x>b'))"
+    # In an empty folder, Python finds the installed libraries but not this package.
+    path = os.pathsep.join(p for p in sys.path if p and not os.path.isdir(os.path.join(p, "shoppulse")))
+    done = subprocess.run([sys.executable, "-c", code], input=job, capture_output=True, cwd="/", env={**os.environ, "PYTHONPATH": path})
+    assert done.stdout.decode().strip() == "b", done.stderr.decode()
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    import time
+
+    def seconds(depth):
+        page, start = "<div>" * depth + "deep", time.process_time()
+        assert pages.main_text(page) == "deep"
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(40_000) < 20 * max(seconds(4_000), 0.01)
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, part string"
     # Chat turns made up for this test.
