@@ -113,6 +113,26 @@ def test_usual_licences_and_identifiers_are_known(spark):
     assert dict(zip(want, found_labels(spark, list(want)))) == want
 
 
+def test_reworded_licence_texts_are_found(spark):
+    mit = """We hereby give permission, free of charge, to every person obtaining a copy of this program and its associated
+    documentation files, to deal in the program without restriction, including the rights to use, copy, modify, merge,
+    publish, distribute, sublicense or sell copies of it, and to permit persons to whom it is furnished to do so, subject to
+    these conditions: the copyright notice above and this permission notice shall be included in all substantial portions."""
+    bsd = """Redistribution and usage in source and binary forms, modified or not, are permitted provided that these conditions are
+    met: Redistributions of the source code must retain the copyright notice above, this list of conditions and this
+    disclaimer. Redistributions in binary form must reproduce that notice, this list of conditions and the disclaimer in the
+    documentation or other materials provided with the distribution."""
+    story = "The distribution of copies free of charge to any person, without restriction, was the notice in the documentation of the town."
+    want = {
+        "intro words " * 30 + mit: {"mit"},
+        mit + " and more " * 300 + bsd: {"mit", "bsd"},
+        story: set(),
+        "artistic license taken by the director": set(),
+        "sublicense merge publish furnished obtaining persons " * 50: set(),
+    }
+    assert dict(zip(want, found_labels(spark, list(want)))) == want
+
+
 @tokenizers
 def test_sampled_pieces_restore_the_text(spark):
     import sentencepiece
