@@ -27,13 +27,13 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the order of the source mix, as often as it takes them."""
+    """Documents as often as the source mix takes them, with their position in it."""
     return mixing.mix_documents(docs)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sampled SentencePiece ids of each document."""
-    return pieces.sample_pieces(docs, tokenizer_file(PIECE_MODEL))
+    """Sampled SentencePiece ids of each document, cut anew at each position in the mix."""
+    return pieces.sample_pieces(docs, tokenizer_file(PIECE_MODEL), keep=("doc_id", "position"))
 
 
 STAGES = [

@@ -156,7 +156,7 @@ def measure(docs: DataFrame, seed: int = SEED) -> DataFrame:
     return docs.select("doc_id", "source", word_count().alias("size"), document_place(seed).alias("place")).checkpoint()
 
 
-def mix_amounts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, budget: float = 1.0) -> DataFrame:
+def mix_amounts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, budget: float = 1.0, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target and ``taken``, the words the mix takes from it.
 
     Sizes are words. A null source is a source of its own. Documents without words (null or
@@ -164,16 +164,23 @@ def mix_amounts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     and text are ignored. An empty table gives an empty result.
     """
     measured = measure(docs)
-    plan = mix_schedule(measured, weights, max_repeats, budget)
+    plan = mix_schedule(measured, weights, max_repeats, budget, bucket_rows)
     taken = F.col("size") * F.size("finishes")
     return plan.finish_times(measured).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, budget: float = 1.0) -> DataFrame:
-    """The mixed corpus: documents with all their columns, in the order of the mix, as often as it takes them."""
+    """The mixed corpus: documents with all their columns, as often as the mix takes them, and their ``position`` in it.
+
+    Sorted by position, sources stay in proportion to their targets from start to end; stored
+    files need not keep rows in order. An input column named position is replaced. Sources,
+    null and blank texts and repeated rows count as in ``mix_amounts``; what it takes nothing
+    of is left out. An empty table gives an empty result.
+    """
     plan = mix_schedule(measure(docs), weights, max_repeats, budget)
+    columns = [docs[f"`{c}`"] for c in docs.columns if c.lower() != "position"]
     whole = docs.select(
-        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), "source", word_count().alias("size"), document_place().alias("place")
+        F.struct(*columns).alias("doc"), "source", word_count().alias("size"), document_place().alias("place")
     )
     queued = plan.finish_times(whole).select("doc", "place", F.explode("finishes").alias("time"))
-    return queued.orderBy("time", "place").select("doc.*")
+    return queued.orderBy("time", "place").select("doc.*", F.col("time").alias("position"))

@@ -21,6 +21,9 @@ SPACE = "▁"
 SEED = 11
 # Weight of a piece: its frequency rank to this power. Larger values keep closer to common, long pieces.
 SHARPNESS = 1.0
+# Different random numbers. Shares of the ways into a place are multiples of 1 / DRAWS, which stay exact
+# when the number of the place is added.
+DRAWS = 1 << 24
 # Places in filtered word lattices that a task remembers.
 REMEMBERED = 1_000_000
 # Texts encoded at once.
@@ -122,8 +125,11 @@ class Vocabulary:
             part, into = reached[start[now]] * weight[now], to[now]
             group = np.flatnonzero(np.append(True, into[1:] != into[:-1]))
             total, counts = np.add.reduceat(part, group), np.diff(np.append(group, len(now)))
-            running = np.cumsum(part / np.repeat(total, counts))
-            share[now] = np.minimum(running - np.repeat(np.append(0, running[group[1:] - 1]), counts), 1)
+            running = part / np.repeat(total, counts)
+            for step in range(1, counts.max()):  # each group on its own, so other words in the batch change nothing
+                at = group[counts > step] + step
+                running[at] += running[at - 1]
+            share[now] = np.floor(np.minimum(running, 1) * DRAWS) / DRAWS
             share[now[np.append(group[1:], len(now)) - 1]] = 1
             reached[into[group]] = total
             for at, factor in zip(into[group][total < 1e-200], total[total < 1e-200]):  # only ratios matter
@@ -158,8 +164,8 @@ class Vocabulary:
         words, drawn = [], []
         while len(word):
             state = _mix(state)
-            draw = ((state >> np.uint64(12)).astype(float) + 1) / (1 << 52)
-            way = np.searchsorted(self.share, place + np.maximum(draw, 1e-9))
+            draw = ((state % np.uint64(DRAWS)).astype(float) + 1) / DRAWS
+            way = np.searchsorted(self.share, place + draw)
             words.append(word)
             drawn.append(self.piece[way])
             place = self.back[way]
@@ -219,17 +225,17 @@ def _groups(texts: list[str | None]):
     yield start, len(texts)
 
 
-def sample_pieces(docs: DataFrame, model: str, seed: int = SEED, sharpness: float = SHARPNESS) -> DataFrame:
-    """One row per document: doc_id, pieces (ids), n_pieces and restored.
+def sample_pieces(docs: DataFrame, model: str, seed: int = SEED, sharpness: float = SHARPNESS, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per document: the columns ``keep``, pieces (ids), n_pieces and restored.
 
     ``model`` is the path of a SentencePiece model file, read where this is called.
     ``restored`` tells whether decoding the pieces gave the text back. Null and empty texts
-    have no pieces. Rows with the same doc_id, a null one included, draw from the same random
-    numbers, so repeated rows are cut alike. Columns other than doc_id and text are ignored.
+    have no pieces. Rows that are equal in ``keep``, nulls included, draw from the same random
+    numbers, so repeated rows are cut alike. Columns other than these and text are ignored.
     """
     with open(model, "rb") as file:
         content = file.read()
-    keyed = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("row_key"))
+    keyed = docs.select(*keep, "text", F.xxhash64(F.lit(seed), *keep).alias("row_key"))
 
     def encoder():
         vocabulary = Vocabulary(content, sharpness)
@@ -242,4 +248,4 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = SEED, sharpness: floa
         return encode
 
     fields = "pieces array<int>, n_pieces long, restored boolean"
-    return with_columns(keyed, ["doc_id"], ["text", "row_key"], encoder, fields, prepared=True)
+    return with_columns(keyed, list(keep), ["text", "row_key"], encoder, fields, prepared=True)

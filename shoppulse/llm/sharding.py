@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 # A bucket is shuffled in one task's memory.
 BUCKET_BYTES = 16 << 20
-# Offsets take 16 bytes a bucket; up to this many they are broadcast.
-BROADCAST_BUCKETS = 500_000
+# Each bucket is a partition, of which Spark can schedule so many. Beyond 1.6 TB, buckets grow instead:
+# at 100 TB they have 1 GB, and a task needs about four times that in memory.
+MOST_BUCKETS = 100_000
 
 
 def row_bytes(text: str = "text") -> Column:
@@ -24,7 +25,7 @@ def row_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + 16
 
 
-def shuffled_shards(docs: DataFrame, n_shards: int, seed: int = 0, size: Column | None = None, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def shuffled_shards(docs: DataFrame, n_shards: int, seed: int = 0, size: Column | None = None, bucket_bytes: int = BUCKET_BYTES, most_buckets: int = MOST_BUCKETS) -> DataFrame:
     """All rows of ``docs`` with their columns, plus ``shard`` (from 0) and ``slot`` (gapless from 0 in a shard).
 
     ``docs`` must be a stored or checkpointed table: rows are dealt by their place in it, so
@@ -35,7 +36,7 @@ def shuffled_shards(docs: DataFrame, n_shards: int, seed: int = 0, size: Column
     size = row_bytes() if size is None else size
     columns = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     rows, total = docs.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-    n_buckets = max(1, math.ceil(total / bucket_bytes))
+    n_buckets = min(max(1, math.ceil(total / bucket_bytes)), most_buckets)
     place = F.monotonically_increasing_id()
     dealt = docs.select(F.struct(place.alias("place"), F.struct(*(docs[f"`{c}`"] for c in columns)).alias("row")).alias("record"))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(n_buckets)).cast("int")
@@ -43,8 +44,6 @@ def shuffled_shards(docs: DataFrame, n_shards: int, seed: int = 0, size: Column
     counts = docs.select(place.alias("place")).groupBy(bucket.alias("bucket")).agg(F.count("*").alias("expected"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("bucket", "expected", F.coalesce(F.sum("expected").over(before), F.lit(0)).alias("offset"))
-    if n_buckets <= BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
 
     shuffled = (
         dealt.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "record.place"), F.lit(n_buckets)).cast("int"))
@@ -53,7 +52,7 @@ def shuffled_shards(docs: DataFrame, n_shards: int, seed: int = 0, size: Column
         .groupBy("bucket")
         .agg(F.array_sort(F.collect_list("record")).alias("records"))
         .select("bucket", F.shuffle("records", seed).alias("records"))
-        .join(offsets, "bucket")
+        .join(F.broadcast(offsets), "bucket")  # 16 bytes a bucket
     )
     whole = F.when(F.size("records") == F.col("expected"), F.col("records")).otherwise(
         F.raise_error(F.lit("rows changed place between two reads; shard a stored or checkpointed table"))

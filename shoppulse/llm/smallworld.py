@@ -12,6 +12,8 @@ import numpy as np
 LINKS = 16
 BUILD_BEAM = 32
 BATCH = 512
+# Queries times vectors that a search keeps marks or cosines for at once.
+COMPARED = 1 << 25
 # Vectors whose links a search follows in one step.
 EXPANDED = 4
 # Widest beams: vectors, and share of the graph.
@@ -132,26 +134,27 @@ def all_within(graph: Graph, queries: np.ndarray, least: float, recall: float, b
     """Pairs (query number, vector number) of a cosine of at least ``least``, as far as the graph leads to them.
 
     A query is done when its beam also holds vectors that are not that near; until then, its
-    beam is doubled. Of the queries done with a beam, every 20th is audited against all
-    vectors. If they found less than ``recall`` of what they should (the vectors near enough,
+    beam is doubled. Of the queries done with a beam, every 20th of a batch, the first included, is
+    audited against all vectors. If they found less than ``recall`` of what they should (the vectors near enough,
     and in any case the nearest), all of them go on with the wider beam. Beyond a width of
     WIDEST, or WIDEST_SHARE of the graph if that is more, comparing everything is cheaper.
     """
     n = len(graph.vectors)
     rows, hits, waiting = [], [], np.arange(len(queries))
+    batch = max(1, min(BATCH, COMPARED // max(n, 1)))
     while len(waiting):
         beam = beam if beam <= max(WIDEST, WIDEST_SHARE * n) else n
         undone, audit_wanted, audit_found = [], 0, 0
         new_rows, new_hits = [], []
-        for start in range(0, len(waiting), BATCH):
-            part = waiting[start : start + BATCH]
+        for start in range(0, len(waiting), batch):
+            part = waiting[start : start + batch]
             if beam == n:
                 near = queries[part] @ graph.vectors.T
                 found, done = np.broadcast_to(np.arange(n), near.shape), np.ones(len(part), bool)
             else:
                 found, near = graph.search(queries[part], beam)
                 done = near[:, -1] < least
-                audited = np.flatnonzero(done & (part % 20 == 0))
+                audited = np.flatnonzero(done)[::20]
                 exact = queries[part[audited]] @ graph.vectors.T
                 wanted = exact >= np.minimum(least, exact.max(axis=1, keepdims=True))
                 row, column = np.nonzero(found[audited] >= 0)

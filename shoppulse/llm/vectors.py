@@ -22,7 +22,8 @@ from shoppulse.session import checkpoint_root
 MIN_COSINE = 0.98
 # Share of the pairs in an audit that a search must find; below it, beams are widened.
 MIN_RECALL = 0.99
-SHARD_VECTORS = 5_000
+# Components of the vectors in a shard: 64 MB in single precision. A task holds two shards and their graph.
+SHARD_COMPONENTS = 1 << 24
 # Pairs verified at once.
 BLOCK = 1 << 17
 
@@ -78,7 +79,7 @@ def _search_shard(min_cosine: float, min_recall: float):
 
 
 def vector_components(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, min_recall: float = MIN_RECALL, shard_vectors: int = SHARD_VECTORS
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, min_recall: float = MIN_RECALL, shard_components: int = SHARD_COMPONENTS
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
@@ -88,6 +89,9 @@ def vector_components(
     have a null, infinite or NaN component, or no label are linked with nothing, and so are
     vectors of different lengths. Equal rows are links of each other. A null vec_id is never
     the smallest. Other columns are ignored; an empty table gives an empty result.
+
+    With n shards in a label, each vector is shuffled about n times: at 64 components, 40
+    times for a label of 10 million.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select("vec_id", "label", "embedding")
@@ -101,7 +105,7 @@ def vector_components(
         .select("*", F.monotonically_increasing_id().alias("node"), F.size("embedding").alias("length"))
         .checkpoint()
     )
-    sizes = nodes.groupBy("label", "length").agg(F.ceil(F.count("*") / shard_vectors).cast("int").alias("shards"))
+    sizes = nodes.groupBy("label", "length").agg(F.ceil(F.count("*") * F.col("length") / shard_components).cast("int").alias("shards"))
     dealt = nodes.join(sizes, ["label", "length"]).select(
         "label", "length", "shards", F.pmod(F.xxhash64("node"), "shards").cast("int").alias("shard"), "node", "copies", "embedding"
     )

@@ -30,6 +30,8 @@ def test_shards_hold_every_row_once(spark, scratch):
     assert sorted(map(str, got)) != sorted(map(str, other))
     sharding.write_shards(shards, os.path.join(scratch, "shards"))
     assert spark.read.parquet(os.path.join(scratch, "shards")).where("shard = 3").count() == len(slots[3])
+    few = sharding.shuffled_shards(docs, 10, seed=3, bucket_bytes=500, most_buckets=3)
+    assert sorted((r["shard"], r["slot"]) for r in few.collect()) == sorted((s, i) for s, n in slots.items() for i in range(len(n)))
     assert sharding.shuffled_shards(docs.limit(0), 10).count() == 0
     assert {r["shard"] for r in sharding.shuffled_shards(docs.limit(2), 10).collect()} <= set(range(10))
 
@@ -59,12 +61,11 @@ def plain_targets(sizes, weights, repeats):
 
 
 @pytest.mark.parametrize("bucket_rows", [1_000, 7])
-def test_mix_meets_its_targets(spark, monkeypatch, bucket_rows):
-    monkeypatch.setattr(mixing, "BUCKET_ROWS", bucket_rows)
+def test_mix_meets_its_targets(spark, bucket_rows):
     sources = ["b"] * 400 + ["a"] * 100 + ["Z"] * 10 + [None] * 90 + ["é"] * 3
     rows = [(i, s, " ".join(["w"] * (5 + i % 11)), 0) for i, s in enumerate(sources)] + [(9000, "empty", "", 0), (9001, "b", None, 0), (None, "b", "x y", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target int")
-    got = mixing.mix_amounts(docs).collect()
+    got = mixing.mix_amounts(docs, bucket_rows=bucket_rows).collect()
     assert len(got) == len(rows)
     sizes: Counter = Counter()
     taken: Counter = Counter()
@@ -79,11 +80,25 @@ def test_mix_meets_its_targets(spark, monkeypatch, bucket_rows):
     assert sum(sizes.values()) - 32 <= sum(taken.values()) <= sum(sizes.values())
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix_amounts(docs.repartition(5)).collect()))
     mixed = mixing.mix_documents(docs)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == [*docs.columns, "position"]
     assert Counter(r["doc_id"] for r in mixed.collect()) == Counter({r["doc_id"]: r["taken"] // r["size"] for r in got if r["taken"]})
     assert mixing.mix_amounts(docs.limit(0)).count() == mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_stored_mix_can_be_put_in_order(spark, scratch):
+    rows = [(i, "ab"[i % 3 > 0], " ".join(["w"] * (5 + i % 7)), 0.5) for i in range(600)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, source string, text string, Position double"), weights=(3, 1))
+    queue = [(r["doc_id"], r["position"]) for r in mixed.collect()]
+    path = os.path.join(scratch, "mix")
+    mixed.repartition(7, "doc_id").write.parquet(path)
+    stored = [(r["doc_id"], r["position"]) for r in spark.read.parquet(path).orderBy("position").collect()]
+    assert sorted(queue, key=lambda x: x[1]) == queue and sorted(stored) == sorted(queue)
+    assert [x[1] for x in stored] == [x[1] for x in queue] and len(set(queue)) == len(queue) > len({x[0] for x in queue})
+    # Any stretch of it has the sources in the same proportion as the whole.
+    words = [[len(rows[i][2].split()) for i, _ in part if rows[i][1] == "a"] for part in (stored[:300], stored[300:600])]
+    assert abs(sum(words[0]) - sum(words[1])) < 100
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="with-sidebar">
 <header>Site</header><nav><ul><li>Menu</ul></nav><div class="cookie-notice">We use cookies</div>
 <div id="page"><article><header><h1>Head &amp; shoulders</h1></header><p>First <b>bold<br>line

@@ -92,7 +92,7 @@ def test_graph_search_finds_the_nearest():
     assert len(smallworld.Graph.build(x[:1]).search(x[:3], 4)[0]) == 3
 
 
-@pytest.mark.parametrize("shard_vectors", [5_000, 60])
+@pytest.mark.parametrize("shard_vectors", [1_000_000, 60])
 def test_vector_groups_match_brute_force(spark, shard_vectors):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
@@ -104,13 +104,23 @@ def test_vector_groups_match_brute_force(spark, shard_vectors):
     odd = [None, [], [0.0] * 16, [float("nan")] + same[1:], [float("inf")] + same[1:], [None] + same[1:], same[:8]]
     rows += [(1000 + i, labels[0], v) for i, v in enumerate(odd)] + [(2000, None, same)]
     df = spark.createDataFrame([(*r, -1) for r in rows], "vec_id long, label int, embedding array<float>, node int")
-    got = {r["vec_id"]: r for r in vectors.vector_components(df, shard_vectors=shard_vectors).collect()}
+    got = {r["vec_id"]: r for r in vectors.vector_components(df, shard_components=shard_vectors * 16).collect()}
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     near = unit @ unit.T >= vectors.MIN_COSINE
     links = [(a, b) for a, b in combinations(range(len(x)), 2) if near[a, b] and labels[a] == labels[b]]
     found = sum(got[i]["n_links"] for i in range(len(x)))
-    assert 0.9 * 2 * len(links) <= found <= 2 * len(links)
-    if found == 2 * len(links):
-        assert {i: got[i]["component_id"] for i in range(len(x))} == brute_components(range(len(x)), links)
+    assert found == 2 * len(links)
+    assert {i: got[i]["component_id"] for i in range(len(x))} == brute_components(range(len(x)), links)
     for i in [*range(1000, 1000 + len(odd)), 2000]:
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
+
+
+def test_no_search_passes_without_an_audit(monkeypatch):
+    x = np.random.default_rng(8).normal(size=(3000, 8)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = smallworld.Graph.build(x)
+    # A search that finds nothing but strangers must be found out, whichever queries it is asked.
+    monkeypatch.setattr(graph, "search", lambda queries, beam: (np.zeros((len(queries), beam), int), np.full((len(queries), beam), -1.0, np.float32)))
+    for first in (1, 5, 20):
+        rows, hits = smallworld.all_within(graph, x[first : first + 15], 0.98, 0.99)
+        assert set(range(15)) <= {int(r) for r, h in zip(rows, hits) if h == r + first}
