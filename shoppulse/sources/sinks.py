@@ -5,13 +5,17 @@ sinks write a batch to its own ``batch_id=<n>`` folder in overwrite mode, so a
 batch replayed after a failure replaces its earlier attempt instead of adding to
 it: the output is exactly-once together with the query checkpoint.
 
+Jobs take anything that has the methods of ``Changelog`` or ``ServedTable``:
+
 * ``FileChangelog``: append-only (key, value, msg_offset) records, the file form of
-  a compacted Kafka topic; ``kafka_changelog_writer`` sends the same records to Kafka.
+  a compacted Kafka topic; ``KafkaChangelog`` sends the same records to Kafka.
 * ``FileServingTable``: a keyed table kept by upserts and deletes; reads return the
   latest row per key (merge on read). ``JdbcServingTable`` does the same in a
   relational database with one MERGE per batch.
 
-Both file forms can be compacted into a new location (``compact_to``), after which
+``BatchMarks`` says up to which micro-batch all outputs of a job are written, so that
+readers of several file tables can see them as they stood at the same moment. Both file
+forms can be compacted into a new location (``compact_to``), after which
 reads touch only the live keys.
 """
 
@@ -19,7 +23,8 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +55,37 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
+class Changelog(Protocol):
+    """Where a job writes the (key, value) records of a keyed changelog."""
+
+    def write(self, records: DataFrame, batch_id: int) -> None: ...
+
+
+class ServedTable(Protocol):
+    """Where a job keeps a keyed table; ``changes`` also have ``deleted`` and ``msg_offset``."""
+
+    def create_if_missing(self) -> None: ...
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None: ...
+
+
+@dataclass(frozen=True)
+class BatchMarks:
+    """Marks each micro-batch whose outputs are all written."""
+
+    path: str
+
+    def mark(self, spark: SparkSession, batch_id: int) -> None:
+        spark.range(1).write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
+
+    def last(self, spark: SparkSession) -> int:
+        """The last marked batch; -1 if there is none."""
+        if not path_exists(spark, self.path):
+            return COMPACTED_BASE
+        marks = spark.read.schema("id bigint, batch_id bigint").parquet(self.path)
+        return marks.agg(F.max("batch_id")).first()[0]
+
+
 @dataclass(frozen=True)
 class FileChangelog:
     """A keyed changelog stored as Parquet files, one folder per micro-batch.
@@ -94,21 +130,17 @@ class FileChangelog:
         )
 
 
-def kafka_changelog_writer(topic: str, bootstrap_servers: str, **options: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer sending (key, value) records to a Kafka topic; needs the Kafka connector."""
+@dataclass(frozen=True)
+class KafkaChangelog:
+    """A keyed changelog as a Kafka topic; needs the Kafka connector."""
 
-    def write(records: DataFrame, batch_id: int) -> None:
-        writer = (
-            records.select("key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-        )
-        for k, v in options.items():
-            writer = writer.option(k, v)
-        writer.save()
+    name: str
+    bootstrap_servers: str
+    options: dict[str, str] = field(default_factory=dict)
 
-    return write
+    def write(self, records: DataFrame, batch_id: int) -> None:
+        writer = records.select("key", "value").write.format("kafka").options(**self.options)
+        writer.option("kafka.bootstrap.servers", self.bootstrap_servers).option("topic", self.name).save()
 
 
 @dataclass(frozen=True)
@@ -131,6 +163,9 @@ class FileServingTable:
             [*self.schema.fields, T.StructField("deleted", T.BooleanType()), T.StructField("msg_offset", T.LongType())]
         )
 
+    def create_if_missing(self) -> None:
+        """Nothing to do: the first micro-batch makes the folder."""
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in self._stored_schema.fields]
         changes.select(*cols).write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
@@ -141,17 +176,20 @@ class FileServingTable:
     def rejected(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, posixpath.join(self.path, "_rejected"), schemas.CHANGELOG_RECORDS)
 
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        stored = _read_or_empty(spark, self.path, self._stored_schema)
+    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        stored = _read_or_empty(spark, self.path, T.StructType([*self._stored_schema.fields, T.StructField("batch_id", T.LongType())]))
+        if upto is not None:
+            stored = stored.where(F.col("batch_id") <= upto)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         last = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct("deleted", "msg_offset", *values), F.struct("msg_offset", "deleted")).alias("last")
         )
         return last.select(*self.keys, *[F.col(f"last.{c}").alias(c) for c in ("deleted", "msg_offset", *values)])
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The live rows, or those after the micro-batch ``upto``."""
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        return self._latest(spark).where(~F.col("deleted")).select(*self.keys, *values)
+        return self._latest(spark, upto).where(~F.col("deleted")).select(*self.keys, *values)
 
     def compact_to(self, spark: SparkSession, path: str) -> FileServingTable:
         """Write the last change of each key, with its offset, as the first batch of a new table at path.
@@ -172,12 +210,13 @@ class FileServingTable:
 class JdbcServingTable:
     """A keyed table in a relational database, kept by one MERGE per micro-batch.
 
-    Each batch is staged with Spark's JDBC writer and merged by key. A change applies only
-    if its ``msg_offset`` is higher than the key's last one; a deleted key stays as a row
-    marked ``deleted``, which ``read`` leaves out, so an old copy of a record changes
-    nothing. Rejected records are appended to ``<table>_rejected``. ``execute`` runs one SQL statement on the database (Spark has
-    no public call for that); credentials travel in ``properties``. Needs the
-    database's JDBC driver on the classpath and a database with MERGE.
+    Each batch is staged with Spark's JDBC writer and merged by key into ``<table>_rows``. A
+    change applies only if its ``msg_offset`` is higher than the key's last one; a deleted key
+    stays there as a row marked ``deleted``, so an old copy of a record changes nothing. The
+    served name is a view of the live rows, so ``select *`` shows no deleted key. Rejected
+    records are appended to ``<table>_rejected``. ``execute`` runs one SQL statement on the
+    database (Spark has no public call for that); credentials travel in ``properties``. Needs
+    the database's JDBC driver on the classpath and a database with MERGE, such as PostgreSQL.
     """
 
     url: str
@@ -193,7 +232,9 @@ class JdbcServingTable:
         cols = ", ".join(f'"{f.name}" {self._SQL_TYPES[f.dataType.simpleString()]}' for f in self.schema.fields)
         keys = ", ".join(f'"{k}"' for k in self.keys)
         cols += ', "deleted" BOOLEAN, "msg_offset" BIGINT'
-        self.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}" ({cols}, PRIMARY KEY ({keys}))')
+        self.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}_rows" ({cols}, PRIMARY KEY ({keys}))')
+        served = ", ".join(f'"{name}"' for name in self.schema.names)
+        self.execute(f'CREATE OR REPLACE VIEW "{self.table}" AS SELECT {served} FROM "{self.table}_rows" WHERE NOT "deleted"')
 
     def merge_sql(self, staging: str) -> str:
         on = " AND ".join(f't."{k}" = s."{k}"' for k in self.keys)
@@ -202,7 +243,7 @@ class JdbcServingTable:
         cols = ", ".join(f'"{n}"' for n in names)
         vals = ", ".join(f's."{n}"' for n in names)
         return (
-            f'MERGE INTO "{self.table}" t USING "{staging}" s ON {on} '
+            f'MERGE INTO "{self.table}_rows" t USING "{staging}" s ON {on} '
             f'WHEN MATCHED AND s."msg_offset" > t."msg_offset" THEN UPDATE SET {sets} '
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
         )
@@ -217,5 +258,4 @@ class JdbcServingTable:
         rejected.write.jdbc(self.url, f"{self.table}_rejected", mode="append", properties=self.properties or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.jdbc(self.url, f'"{self.table}"', properties=self.properties or {})
-        return stored.where(~F.col("deleted")).select(*self.schema.names)
+        return spark.read.jdbc(self.url, f'"{self.table}"', properties=self.properties or {})

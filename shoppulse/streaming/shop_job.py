@@ -31,7 +31,7 @@ from shoppulse import schemas
 from shoppulse.functions.columns import ratio
 from shoppulse.operators.changelogs import encode_changelog
 from shoppulse.operators.kpis import avg_order_value_expr
-from shoppulse.sources.sinks import FileChangelog, FileServingTable
+from shoppulse.sources.sinks import BatchMarks, Changelog, FileChangelog, FileServingTable, ServedTable
 from shoppulse.streaming import ingest
 from shoppulse.streaming.runner import (
     BACKFILL,
@@ -107,13 +107,21 @@ def start_shop_kpis(
     clicks: DataFrame,
     orders: DataFrame,
     payments: DataFrame,
-    changelogs: Mapping[str, FileChangelog],
-    served: Mapping[str, FileServingTable],
+    changelogs: Mapping[str, Changelog],
+    served: Mapping[str, ServedTable],
     checkpoint: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    marks: BatchMarks | None = None,
 ) -> StreamingQuery:
-    """Keep the nine changelogs and the five served tables current from three typed event streams."""
+    """Keep the nine changelogs and the five served tables current from three typed event streams.
+
+    Outputs are named as in ``schemas.CHANGELOGS``; those left out are not written. Served
+    tables are created before the first batch. ``marks`` gets a mark once all outputs of a
+    batch are written.
+    """
+    for table in served.values():
+        table.create_if_missing()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as totals:
@@ -128,6 +136,8 @@ def start_shop_kpis(
                     )
                     writes.append(partial(served[name].upsert, changes, batch_id))
             run_concurrently(writes)
+            if marks:
+                marks.mark(batch.sparkSession, batch_id)
 
     return start_foreach_batch(
         shop_totals(clicks, orders, payments), handle, checkpoint, "update", trigger, state_partitions=state_partitions
@@ -144,6 +154,17 @@ def outputs_under(root: str) -> tuple[dict[str, FileChangelog], dict[str, FileSe
     return logs, served
 
 
+def marks_under(root: str) -> BatchMarks:
+    """The marks of finished micro-batches of a shop job rooted at root."""
+    return BatchMarks(posixpath.join(root, "finished"))
+
+
+def served_at_last_mark(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five file served tables of a shop job, all as they stood after the same micro-batch."""
+    last = marks_under(root).last(spark)
+    return {name: table.read(spark, last) for name, table in outputs_under(root)[1].items()}
+
+
 def served_long_table(served: Mapping[str, FileServingTable], spark) -> DataFrame:
     """The served tables in one long table: (served_table, key, clicks, orders, total_orders,
     total_amount, avg_order, conversion_rate); columns a table lacks are NULL."""
@@ -176,12 +197,15 @@ def start_shop_pipeline(
     trigger: dict | None = None,
     redelivered: bool = False,
     state_partitions: int | None = None,
+    changelogs: Mapping[str, Changelog] | None = None,
+    served: Mapping[str, ServedTable] | None = None,
 ) -> list[StreamingQuery]:
     """Start the whole shop job over a raw record stream: one ingest query and the KPI query.
 
-    Outputs live under root: ``decoded`` (typed and quarantined records of the three
-    topics), ``changelogs/<name>`` and ``served/<name>``, with checkpoints under
-    ``checkpoint/``. With the default available-now trigger both queries replay what is
+    ``decoded`` under root holds typed and quarantined records of the three topics, and
+    ``checkpoint/`` the checkpoints. ``changelogs`` and ``served`` say where the nine changelogs
+    and the five served tables go, such as to Kafka topics and database tables; by default
+    they are files under root, in ``changelogs/<name>`` and ``served/<name>``. With the default available-now trigger both queries replay what is
     available, one after the other, and stop; with a processing-time trigger they keep
     running side by side and stay current. Set ``redelivered`` if the records can hold
     copies (see ``ingest.decoded_for_storage``).
@@ -198,16 +222,17 @@ def start_shop_pipeline(
     if (trigger or BACKFILL).get("availableNow"):
         first.awaitTermination()
     await_output(spark, first, decoded)
-    logs, served = outputs_under(root)
+    files = outputs_under(root)
     typed = ingest.stream_typed_topics(spark, decoded, schemas.EVENT_TOPICS)
     for topic in (schemas.CLICK_TOPIC, schemas.ORDER_TOPIC):
         typed[topic] = with_late_event_allowance(typed[topic])
     kpis = start_shop_kpis(
         *[typed[t] for t in schemas.EVENT_TOPICS],
-        logs,
-        served,
+        files[0] if changelogs is None else changelogs,
+        files[1] if served is None else served,
         posixpath.join(root, "checkpoint", "kpis"),
         trigger,
         state_partitions,
+        marks_under(root),
     )
     return [first, kpis]

@@ -114,7 +114,11 @@ def test_jdbc_served_table_statements():
     table = JdbcServingTable("jdbc:none", "conversion_by_referrer", keys, schema, statements.append)
     table.create_if_missing()
     merge = table.merge_sql("stage")
-    assert 'PRIMARY KEY ("referrer")' in statements[0]
+    assert 'PRIMARY KEY ("referrer")' in statements[0] and 'TABLE IF NOT EXISTS "conversion_by_referrer_rows"' in statements[0]
+    # The served name shows live rows and their columns only.
+    served = 'SELECT "referrer", "clicks", "orders", "conversion_rate" FROM "conversion_by_referrer_rows" WHERE NOT "deleted"'
+    assert statements[1] == f'CREATE OR REPLACE VIEW "conversion_by_referrer" AS {served}' and len(statements) == 2
+    assert merge.startswith('MERGE INTO "conversion_by_referrer_rows" t')
     assert 'ON t."referrer" = s."referrer"' in merge
     # Only newer changes apply, and a deleted key stays as a marked row.
     assert 'WHEN MATCHED AND s."msg_offset" > t."msg_offset" THEN UPDATE SET' in merge

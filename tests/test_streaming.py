@@ -241,6 +241,76 @@ def test_shop_pipeline_stays_current_while_running(spark, scratch):
             q.stop()
 
 
+def _shop_records(spark, src, offset, order_id):
+    """Append one click, order and payment of the same user, made up for the test."""
+    ts = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    values = [
+        ("retail_clicks", '{"username":"u1","ts":"2026-02-01 10:00:00","referrer":"google"}'),
+        ("retail_orders", f'{{"username":"u1","ts":"2026-02-01 10:00:01","order_id":{order_id},"referrer":"google"}}'),
+        ("retail_payments", '{"username":"u1","ts":"2026-02-01 10:00:02","amount":10.0}'),
+    ]
+    _append(spark, src, [(topic, 0, offset, None, value, ts) for topic, value in values], schemas.TOPIC_RECORDS)
+    return spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src)
+
+
+def test_shop_pipeline_writes_to_the_outputs_it_is_given(spark, scratch):
+    from shoppulse.streaming.shop_job import start_shop_pipeline
+
+    class Recorder:
+        def __init__(self):
+            self.created, self.rows = False, []
+
+        def create_if_missing(self):
+            self.created = True
+
+        def write(self, records, batch_id):
+            self.rows += records.collect()
+
+        def upsert(self, changes, batch_id):
+            assert self.created
+            self.write(changes, batch_id)
+
+    changelogs = {name: Recorder() for name in schemas.CHANGELOGS}
+    served = {name: Recorder() for name in schemas.SERVED_CHANGELOGS}
+    stream = _shop_records(spark, os.path.join(scratch, "records"), 0, 7)
+    finish(*start_shop_pipeline(spark, stream, os.path.join(scratch, "job"), changelogs=changelogs, served=served))
+    assert len(changelogs) == 9 and all(r.rows[0].key and r.rows[0].value for r in changelogs.values())
+    assert len(served) == 5 and all(not r.rows[0].deleted for r in served.values())
+    assert served["retail_sales_revenue"].rows[0].total_amount == 10.0
+    assert not os.path.exists(os.path.join(scratch, "job", "served"))
+
+
+def test_served_tables_are_read_at_the_same_batch(spark, scratch, monkeypatch):
+    from shoppulse.sources.sinks import FileServingTable
+    from shoppulse.streaming.shop_job import served_at_last_mark, start_shop_pipeline
+
+    src, root = os.path.join(scratch, "records"), os.path.join(scratch, "job")
+
+    def served():
+        tables = served_at_last_mark(spark, root)
+        orders, revenue = tables["retail_agg_orders_per_user"].collect(), tables["retail_sales_revenue"].collect()
+        return [r.total_orders for r in orders], [r.total_amount for r in revenue]
+
+    assert served() == ([], [])
+    finish(*start_shop_pipeline(spark, _shop_records(spark, src, 0, 7), root))
+    assert served() == ([1], [10.0])
+    upsert = FileServingTable.upsert
+
+    def fails_for_revenue(table, changes, batch_id):
+        if "revenue" in table.path:
+            time.sleep(3)  # the other tables are written by then
+            raise OSError("no space left, made up for this test")
+        upsert(table, changes, batch_id)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(FileServingTable, "upsert", fails_for_revenue)
+        with pytest.raises(Exception, match="no space left"):
+            finish(*start_shop_pipeline(spark, _shop_records(spark, src, 1, 8), root))
+    assert served() == ([1], [10.0])
+    finish(*start_shop_pipeline(spark, spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src), root))
+    assert served() == ([2], [20.0])
+
+
 def test_publish_resumes_and_applies_changes_across_restarts(spark, scratch):
     import json
 
