@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.plans import analytics, metrics, purchases, shop, streams, topics
+from shoppulse.plans import analytics, metrics, purchases, removal, shop, streams, topics
 from shoppulse.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -25,7 +25,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every ready-made job taking (spark, tables_folder), by name."""
     found: dict[str, Job] = {}
-    for module in (shop, purchases, metrics, topics, streams, analytics):
+    for module in (shop, purchases, removal, metrics, topics, streams, analytics):
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or not inspect.isfunction(fn):
                 continue

@@ -20,7 +20,7 @@ from shoppulse.plans import shop, topics
 from shoppulse.session import new_work_dir
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
 from shoppulse.sources.tables import stream_table, table_bytes
-from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, session_job, shop_job
+from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, recovery, session_job, shop_job
 from shoppulse.streaming.runner import finish, rows_dropped_late
 
 # A replay of history proceeds in micro-batches of at most this many files, so that
@@ -340,6 +340,14 @@ def shop_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     return session_job.read_sessions(spark, visits)
 
 
+def quarantine_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed event records decoded again: numbers may be quoted, and an unreadable time becomes NULL."""
+    ingested = _ingest(spark, folder, "quarantine_recovery_job", schemas.EVENT_TOPICS)
+    run = _Run(spark, "quarantine_recovery")
+    finish(recovery.start_recovery(spark, ingested, run.path("decoded"), run.path("checkpoint")))
+    return recovery.read_recovery(spark, run.path("decoded"))
+
+
 STREAM_LATE_EVENTS_SQL = f"""
 WITH e AS (
   SELECT '{schemas.CLICK_TOPIC}' AS topic, msg_partition, msg_offset, ts FROM ({topics.INGEST_CLICK_TOPIC_SQL})

@@ -153,6 +153,40 @@ QUARANTINE_BAD_MESSAGES_SQL = "\nUNION ALL\n".join(
     for t in schemas.EVENT_TOPICS
 )
 
+# Fields of quarantined records under the corrected schema: what a number field takes in quotes, by pattern.
+_QUOTED = {"order_id": ("-?(0|[1-9][0-9]*)", "BIGINT"), "items": ("-?(0|[1-9][0-9]*)", "INTEGER"), "amount": ("-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?", "DOUBLE")}
+
+
+def _recovery_sql(topic: str) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in schemas.EVENT_SCHEMAS[topic].fields}
+    checks = []
+    for check, name in zip(_FIELD_CHECKS[topic], fields):
+        if name in _QUOTED:
+            pattern, kind = _QUOTED[name]
+            text = f"j->>'$.{name}'"
+            check = f"({check} OR (json_type(j, '$.{name}') = 'VARCHAR' AND regexp_full_match({text}, '{pattern}') AND try_cast({text} AS {kind}) IS NOT NULL))"
+        elif name == "ts":
+            check = _STR_OK.format(f="ts")
+        checks.append(check)
+
+    def value(name: str, kind: str, source: str | None = None) -> str:
+        return f"CASE WHEN ok THEN try_cast(j->>'$.{source or name}' AS {kind}) END AS {name}" if (source or name) in fields else f"CAST(NULL AS {kind}) AS {name}"
+
+    time = f"CASE WHEN ok AND {_TS_OK.format(f='ts')} THEN timezone('UTC', try_cast(j->>'$.ts' AS TIMESTAMP)) END AS ts"
+    return f"""
+SELECT topic, msg_partition, msg_offset, ok AS recovered, {value('username', 'VARCHAR')},
+       {time if fields['ts'] == 'timestamp' else 'CAST(NULL AS TIMESTAMPTZ) AS ts'},
+       {value('payment_ts', 'VARCHAR', 'ts') if fields['ts'] == 'string' else 'CAST(NULL AS VARCHAR) AS payment_ts'},
+       {value('page', 'VARCHAR')}, {value('referrer', 'VARCHAR')}, {value('session_id', 'VARCHAR')},
+       {value('order_id', 'BIGINT')}, {value('items', 'INTEGER')}, {value('amount', 'DOUBLE')}
+FROM (
+  SELECT *, coalesce(j IS NOT NULL AND json_type(j) = 'OBJECT' AND {" AND ".join(checks)}, false) AS ok
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM ({QUARANTINE_BAD_MESSAGES_SQL}) WHERE topic = '{topic}'))
+"""
+
+
+QUARANTINE_RECOVERY_JOB_SQL = " UNION ALL ".join(f"({_recovery_sql(topic)})" for topic in schemas.EVENT_TOPICS)
+
 CHANGELOG_CURRENT_STATE_SQL = """
 SELECT topic, key, value FROM (
   SELECT topic, key, value, row_number() OVER (PARTITION BY topic, key ORDER BY msg_offset DESC) AS rn

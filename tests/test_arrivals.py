@@ -1,4 +1,4 @@
-"""Results that must not depend on arrival: late events, changelog history and sessions."""
+"""Jobs that put stored events right: late events, changelog history, sessions, recovered records and removed users."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
-from shoppulse.plans import streams
+from shoppulse.plans import removal, streams, topics
 from shoppulse.sources.tables import read_table
 from shoppulse.streaming import changelog_jobs, ingest, session_job
 from shoppulse.streaming.runner import finish
@@ -20,6 +20,8 @@ JOBS = [
     (streams.stream_late_events, streams.STREAM_LATE_EVENTS_SQL),
     (streams.stream_conversion_changelog_history, streams.STREAM_CONVERSION_CHANGELOG_HISTORY_SQL),
     (streams.shop_sessions_job, streams.SHOP_SESSIONS_JOB_SQL),
+    (streams.quarantine_recovery_job, topics.QUARANTINE_RECOVERY_JOB_SQL),
+    (removal.user_removal_job, removal.USER_REMOVAL_JOB_SQL),
 ]
 
 
@@ -111,3 +113,52 @@ def test_running_values_pass_from_stretch_to_stretch(spark):
         known = [x for x in seen.setdefault(k, []) if x is not None]
         assert got[k, i] == (max(known, default=None), sum(known), known[-1] if known else None)
         seen[k].append(value)
+
+
+def test_recovered_records_are_moved_once(spark, scratch):
+    from shoppulse.streaming import recovery
+
+    src, ingested, again = (os.path.join(scratch, name) for name in ("records", "ingested", "again"))
+    ts = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    # Made-up order records: fine, quoted numbers that pass and do not, an unreadable time, a number as time, broken.
+    values = [
+        '{"username":"a","order_id":1}',
+        '{"username":"b","order_id":"12","items" : "3"}',
+        '{"username":"c","order_id":" 12"}',
+        '{"username":"d","order_id":"1.5"}',
+        '{"username":"e","order_id":4,"ts":"nope"}',
+        '{"username":"f","ts":5}',
+        '{"username":"g"',
+        '{"username":"say \\"order_id\\":\\"7\\"","items":"99999999999"}',
+    ]
+    for part in (values[:5], values[5:], []):
+        start = values.index(part[0]) if part else 0
+        rows = [(schemas.ORDER_TOPIC, 0, start + i, None, value, ts) for i, value in enumerate(part)]
+        spark.createDataFrame(rows, schemas.TOPIC_RECORDS).coalesce(1).write.mode("append").parquet(src)
+        finish(ingest.start_ingest(spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src), ingested, os.path.join(scratch, "c1")))
+        finish(recovery.start_recovery(spark, ingested, again, os.path.join(scratch, "c2")))
+    typed = recovery.read_all_typed(spark, ingested, again, schemas.ORDER_TOPIC).collect()
+    assert sorted((r["msg_offset"], r["username"], r["order_id"], r["items"], r["ts"]) for r in typed) == [(0, "a", 1, None, None), (1, "b", 12, 3, None), (4, "e", 4, None, None)]
+    left = {r["msg_offset"]: r["value"] for r in ingest.read_quarantined(spark, again).collect()}
+    assert left == {i: values[i] for i in (2, 3, 5, 6, 7)}
+
+
+def test_removed_users_leave_all_outputs(spark, small_tables, scratch):
+    import json
+
+    from shoppulse.operators.removal import removed_users
+    from shoppulse.sources.sinks import FileChangelog
+
+    result = {r["referrer"]: r for r in removal.remove_users(spark, small_tables, scratch).collect()}
+    gone = {r["username"] for r in removed_users(read_table(spark, small_tables, "changelog_records")).collect()}
+    assert gone
+    for name in ("web_clicks", "web_orders", "web_payments"):
+        before, after = read_table(spark, small_tables, name), read_table(spark, scratch, name)
+        stay = before.where(F.col("username").isNull() | ~F.col("username").isin(*gone))
+        assert after.count() == stay.count() and after.exceptAll(stay).count() == 0
+    logs = {name: {r["key"]: r["value"] for r in FileChangelog(name, os.path.join(scratch, "changelogs", name)).records(spark).collect()} for name in schemas.CHANGELOGS}
+    for name, (keys, _) in schemas.CHANGELOGS.items():
+        if keys == ("username",):
+            assert {json.loads(k)["username"] for k in logs[name]} == gone and set(logs[name].values()) == {None}
+    rates = {json.loads(k)["referrer"]: json.loads(v)["conversion_rate"] for k, v in logs["conversion_by_referrer"].items() if v}
+    assert rates == pytest.approx({k: r["conversion_rate"] for k, r in result.items()})
