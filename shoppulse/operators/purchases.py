@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.columns import MICROS_PER_DAY, floor_micros
+from shoppulse.functions.columns import MICROS_PER_DAY, floor_micros, utc_day
 from shoppulse.functions.json_codec import parse_event_time
 
 MICROS_PER_SECOND = 1_000_000
@@ -114,3 +114,27 @@ def attribute_revenue(clicks: DataFrame, payments: DataFrame) -> DataFrame:
     by_last = F.struct(*(c.alias(n) for c, n in zip((F.col("last"), nothing, no_amount, F.col("paid"), F.col("amount")), names)))
     credits = credited.select(F.inline(F.array(by_first, by_last)))
     return credits.groupBy("referrer").agg(*(F.sum(n).alias(n) for n in names[1:]))
+
+
+def customer_cohorts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """What customers order and pay in the weeks after their first order, by the week of that order.
+
+    Returns (cohort_week, weeks_after, cohort_users, customers, orders, amount), with a row for
+    each week in which anyone of the cohort orders or pays. Weeks start on Monday, UTC. Rows
+    without a username or a readable time are left out, and so are payments from before a
+    user's first week. Events are first summed up by user and week, of which no user has many.
+    """
+    ordered = orders.select("username", F.col("ts").alias("at"), F.lit(1).alias("ordered"), F.lit(None).cast("double").alias("amount"))
+    paid = payments.select("username", payment_time("ts").alias("at"), F.lit(0).alias("ordered"), "amount")
+    known = ordered.unionByName(paid).where(F.col("username").isNotNull() & F.col("at").isNotNull())
+    monday = F.date_sub(utc_day("at"), F.weekday(utc_day("at"))).alias("week")
+    weeks = known.groupBy("username", monday).agg(F.sum("ordered").alias("orders"), F.sum("amount").alias("amount"))
+    first = F.min(F.when(F.col("orders") > 0, F.col("week"))).over(Window.partitionBy("username"))
+    since = weeks.withColumn("cohort_week", first).where(F.col("week") >= F.col("cohort_week"))
+    after = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_after")
+    found = since.groupBy("cohort_week", after).agg(
+        F.count_if(F.col("orders") > 0).alias("customers"), F.sum("orders").alias("orders"), F.sum("amount").alias("amount")
+    )
+    # Everyone in a cohort orders in its first week.
+    users = F.max(F.when(F.col("weeks_after") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return found.select("cohort_week", "weeks_after", users.alias("cohort_users"), "customers", "orders", "amount")

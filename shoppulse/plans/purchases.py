@@ -59,3 +59,21 @@ SELECT referrer, CAST(sum(f) AS BIGINT) AS first_payments, sum(fa) AS first_amou
        CAST(sum(l) AS BIGINT) AS last_payments, sum(la) AS last_amount
 FROM sides GROUP BY referrer
 """
+
+
+def customer_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers come back in the weeks after their first order, and what they order and pay."""
+    return purchases.customer_cohorts(read_table(spark, folder, "web_orders"), read_table(spark, folder, "web_payments"))
+
+
+CUSTOMER_COHORTS_JOB_SQL = f"""
+WITH e AS (
+  SELECT username, date_trunc('week', timezone('UTC', ts)) AS week, 1 AS o, NULL AS amount FROM web_orders
+  UNION ALL SELECT username, date_trunc('week', {_PAID_AT}), 0, amount FROM web_payments),
+k AS (SELECT * FROM e WHERE username IS NOT NULL AND week IS NOT NULL),
+f AS (SELECT username, min(week) AS cohort_week FROM k WHERE o = 1 GROUP BY username),
+n AS (SELECT cohort_week, count(*) AS cohort_users FROM f GROUP BY cohort_week)
+SELECT CAST(cohort_week AS DATE) AS cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_after, any_value(cohort_users) AS cohort_users,
+       count(DISTINCT username) FILTER (o = 1) AS customers, CAST(sum(o) AS BIGINT) AS orders, sum(amount) AS amount
+FROM k JOIN f USING (username) JOIN n USING (cohort_week) WHERE week >= cohort_week GROUP BY cohort_week, week
+"""

@@ -12,7 +12,7 @@ from shoppulse.plans import purchases as plans
 from tests.oracle import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["purchase_reconciliation_job", "channel_attribution_job"])
+@pytest.mark.parametrize("name", ["purchase_reconciliation_job", "channel_attribution_job", "customer_cohorts_job"])
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_matches_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
@@ -41,3 +41,19 @@ def test_touches_of_earlier_days_and_equal_times(spark):
     )
     got = {tuple(r) for r in purchases.attribute_revenue(clicks, payments).collect()}
     assert got == {("a", 2, 3.0, 0, None), ("c", 0, None, 2, 3.0), (None, 3, 12.0, 3, 12.0)}
+
+
+def test_cohorts_of_returning_customers(spark):
+    # Made-up events around a week's end: 2026-02-08 is a Sunday.
+    orders = spark.sql(
+        """select * from values
+        ('u', timestamp'2026-02-08 23:59:59Z'), ('u', timestamp'2026-02-09 00:00:00Z'), ('u', timestamp'2026-02-09 00:00:00Z'),
+        ('v', timestamp'2026-02-02 00:00:00Z'), (null, timestamp'2026-02-02 00:00:00Z'), ('w', cast(null as timestamp)) as t(username, ts)"""
+    )
+    payments = spark.createDataFrame(
+        [("v", "2026-02-20 10:00:00", 5.0), ("v", "2026-01-20 10:00:00", 9.0), ("u", "2026-02-09 10:00:00", None), ("w", "2026-02-09 10:00:00", 7.0), ("u", "soon", 3.0)],
+        "username string, ts string, amount double",
+    )
+    week = dt.date(2026, 2, 2)
+    got = {tuple(r) for r in purchases.customer_cohorts(orders, payments).collect()}
+    assert got == {(week, 0, 2, 2, 2, None), (week, 1, 2, 1, 2, None), (week, 2, 2, 0, 0, 5.0)}
