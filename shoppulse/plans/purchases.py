@@ -1,4 +1,4 @@
-"""Batch jobs that tie payments to orders and to marketing channels, with reference SQL (DuckDB dialect)."""
+"""Batch jobs that follow shoppers to their orders and payments, with reference SQL (DuckDB dialect)."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import purchases
+from shoppulse.operators.funnel import checkout_funnel
 from shoppulse.session import new_work_dir
 from shoppulse.sources.tables import read_table
 
@@ -77,3 +78,26 @@ SELECT CAST(cohort_week AS DATE) AS cohort_week, CAST(date_diff('day', cohort_we
        count(DISTINCT username) FILTER (o = 1) AS customers, CAST(sum(o) AS BIGINT) AS orders, sum(amount) AS amount
 FROM k JOIN f USING (username) JOIN n USING (cohort_week) WHERE week >= cohort_week GROUP BY cohort_week, week
 """
+
+
+def checkout_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where shoppers are lost between product page, cart, checkout and order, by the channel that started their journey."""
+    return checkout_funnel(read_table(spark, folder, "web_clicks"), read_table(spark, folder, "web_orders"))
+
+
+CHECKOUT_FUNNEL_JOB_SQL = """
+WITH o AS (SELECT DISTINCT username, ts AS ended_at FROM web_orders WHERE username IS NOT NULL AND ts IS NOT NULL),
+c AS (
+  SELECT c.username, c.ts, c.page, c.referrer, coalesce(o.ended_at, TIMESTAMPTZ '9999-01-01 00:00:00Z') AS journey
+  FROM web_clicks c ASOF LEFT JOIN o ON c.username = o.username AND c.ts <= o.ended_at
+  WHERE c.username IS NOT NULL AND c.ts IS NOT NULL),
+p AS (SELECT *, min(ts) OVER j AS entered_at, min(ts) FILTER (page = 'product') OVER j AS product_at FROM c WINDOW j AS (PARTITION BY username, journey)),
+k AS (SELECT *, min(ts) FILTER (page = 'cart' AND ts >= product_at) OVER (PARTITION BY username, journey) AS cart_at FROM p),
+j AS (
+  SELECT min(referrer) FILTER (ts = entered_at) AS entry_referrer, any_value(product_at) AS product_at, any_value(cart_at) AS cart_at,
+         coalesce(bool_or(page = 'checkout' AND ts >= cart_at), false) AS checkout, journey < TIMESTAMPTZ '9999-01-01 00:00:00Z' AS ordered
+  FROM k GROUP BY username, journey)
+SELECT entry_referrer, count(*) AS journeys, count(product_at) AS product, count(cart_at) AS cart, count(*) FILTER (checkout) AS checkout,
+       count(*) FILTER (checkout AND ordered) AS completed, count(*) FILTER (ordered) AS ordered
+FROM j GROUP BY entry_referrer
+"""

@@ -1,4 +1,4 @@
-"""Purchases: reconciliation and attribution against reference SQL and small cases."""
+"""Purchases: reconciliation, attribution, cohorts and the checkout funnel against reference SQL and small cases."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.operators import purchases
+from shoppulse.operators.funnel import checkout_funnel
 from shoppulse.plans import purchases as plans
 from tests.oracle import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["purchase_reconciliation_job", "channel_attribution_job", "customer_cohorts_job"])
+@pytest.mark.parametrize("name", ["purchase_reconciliation_job", "channel_attribution_job", "customer_cohorts_job", "checkout_funnel_job"])
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_matches_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
@@ -57,3 +58,20 @@ def test_cohorts_of_returning_customers(spark):
     week = dt.date(2026, 2, 2)
     got = {tuple(r) for r in purchases.customer_cohorts(orders, payments).collect()}
     assert got == {(week, 0, 2, 2, 2, None), (week, 1, 2, 1, 2, None), (week, 2, 2, 0, 0, 5.0)}
+
+
+def test_journeys_end_with_orders(spark):
+    # Made-up journeys, minute by minute. Page order decides which stages a journey reaches.
+    clicks = [
+        ("a", 0, "home", "x"), ("a", 0, "product", "b"), ("a", 0, "product", None), ("a", 1, "cart", "x"), ("a", 2, "checkout", "x"),  # ordered at 2
+        ("a", 3, "cart", None), ("a", 4, "product", "x"), ("a", 5, "checkout", "x"),  # no cart after the product page
+        ("c", 0, "product", "b"), ("c", 1, "checkout", "b"), ("c", 2, "cart", "b"), ("c", 9, "checkout", "b"),  # ordered at 3, before the checkout
+        ("d", 0, "product", "b"), ("d", 0, "cart", "b"), ("d", 0, "checkout", "b"),
+        (None, 0, "product", "b"), ("e", None, "product", "b"),
+    ]
+    orders = [("a", 2), ("a", 2), ("c", 3), ("c", 4), ("f", 1), (None, 0), ("d", None)]
+    at = F.timestamp_seconds(F.col("minute") * 60).alias("ts")
+    clicks = spark.createDataFrame(clicks * 2, "username string, minute int, page string, referrer string").select("username", at, "page", "referrer")
+    orders = spark.createDataFrame(orders, "username string, minute int").select("username", at)
+    got = {tuple(r) for r in checkout_funnel(clicks, orders).collect()}
+    assert got == {("b", 4, 3, 3, 2, 1, 2), (None, 1, 1, 0, 0, 0, 0)}
