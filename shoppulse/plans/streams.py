@@ -20,7 +20,7 @@ from shoppulse.plans import shop, topics
 from shoppulse.session import new_work_dir
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
 from shoppulse.sources.tables import stream_table, table_bytes
-from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, recovery, session_job, shop_job
+from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, recovery, session_job, shop_job, snapshots
 from shoppulse.streaming.runner import finish, rows_dropped_late
 
 # A replay of history proceeds in micro-batches of at most this many files, so that
@@ -348,6 +348,15 @@ def quarantine_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.read_recovery(spark, run.path("decoded"))
 
 
+def daily_kpi_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five served tables as they stood at every midnight, from one common cut of the event topics."""
+    ingested = _ingest(spark, folder, "daily_kpi_snapshots_job", schemas.EVENT_TOPICS)
+    run = _Run(spark, "daily_kpi_snapshots")
+    finish(snapshots.start_day_totals(spark, ingested, run.root))
+    snapshots.publish_snapshots(spark, run.root)
+    return snapshots.read_snapshots(spark, run.root)
+
+
 STREAM_LATE_EVENTS_SQL = f"""
 WITH e AS (
   SELECT '{schemas.CLICK_TOPIC}' AS topic, msg_partition, msg_offset, ts FROM ({topics.INGEST_CLICK_TOPIC_SQL})
@@ -406,3 +415,28 @@ o AS (
 SELECT username, session_start, session_end, clicks, entry_referrer, coalesce(orders, 0) AS orders, basket AND orders IS NULL AS abandoned
 FROM s LEFT JOIN o USING (username, session_start)
 """
+
+DAILY_KPI_SNAPSHOTS_JOB_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, msg_partition, msg_offset, msg_ts FROM topic_messages),
+d AS (
+  SELECT timezone('UTC', unnest(generate_series(date_trunc('day', timezone('UTC', min(msg_ts))) + INTERVAL 1 DAY,
+    date_trunc('day', timezone('UTC', max(msg_ts))) + INTERVAL 1 DAY, INTERVAL 1 DAY))) AS snapshot_at FROM r),
+e AS (
+  SELECT '{schemas.CLICK_TOPIC}' AS topic, msg_partition, msg_offset, username, referrer, NULL AS order_id, NULL AS amount FROM ({topics.INGEST_CLICK_TOPIC_SQL})
+  UNION ALL SELECT '{schemas.ORDER_TOPIC}', msg_partition, msg_offset, username, referrer, order_id, NULL FROM ({topics.INGEST_ORDER_TOPIC_SQL})
+  UNION ALL SELECT '{schemas.PAYMENT_TOPIC}', msg_partition, msg_offset, username, NULL, NULL, amount FROM ({topics.INGEST_PAYMENT_TOPIC_SQL})),
+s AS (SELECT snapshot_at, e.* FROM e JOIN r USING (topic, msg_partition, msg_offset) JOIN d ON r.msg_ts < snapshot_at),
+u AS (
+  SELECT snapshot_at, username AS key, count(*) FILTER (topic = '{schemas.CLICK_TOPIC}') AS c, count(*) FILTER (topic = '{schemas.ORDER_TOPIC}') AS n,
+         count(order_id) AS k, count(*) FILTER (topic = '{schemas.PAYMENT_TOPIC}') AS m, sum(amount) AS s
+  FROM s WHERE username IS NOT NULL GROUP BY snapshot_at, username),
+f AS (
+  SELECT snapshot_at, referrer AS key, count(*) FILTER (topic = '{schemas.CLICK_TOPIC}') AS c, count(*) FILTER (topic = '{schemas.ORDER_TOPIC}') AS n
+  FROM s WHERE referrer IS NOT NULL GROUP BY snapshot_at, referrer)
+SELECT snapshot_at, 'retail_agg_orders_per_user' AS served_table, key, NULL AS clicks, NULL AS orders, k AS total_orders, NULL AS total_amount,
+       NULL AS avg_order, NULL AS conversion_rate FROM u WHERE n > 0
+UNION ALL SELECT snapshot_at, 'retail_sales_revenue', key, NULL, NULL, NULL, s, NULL, NULL FROM u WHERE m > 0
+UNION ALL SELECT snapshot_at, 'retail_conversion_rate', key, c, nullif(n, 0), NULL, NULL, NULL, CAST(nullif(n, 0) AS DOUBLE) / c FROM u WHERE c > 0
+UNION ALL SELECT snapshot_at, 'retail_avg_order_value', key, NULL, NULL, NULL, NULL, n * s / nullif(CAST(k AS DOUBLE) * m, 0), NULL FROM u WHERE n > 0 AND m > 0
+UNION ALL SELECT snapshot_at, 'conversion_by_referrer', key, c, n, NULL, NULL, NULL, CAST(n AS DOUBLE) / c FROM f WHERE c > 0 AND n > 0
+"""

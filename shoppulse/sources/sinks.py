@@ -46,7 +46,8 @@ _CHANGELOG_FILE_SCHEMA = T.StructType(
 COMPACTED_BASE = -1
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
+    """The folder that a micro-batch writes, and a replay of it replaces."""
     return posixpath.join(root.rstrip("/"), f"batch_id={int(batch_id)}")
 
 
@@ -76,7 +77,7 @@ class BatchMarks:
     path: str
 
     def mark(self, spark: SparkSession, batch_id: int) -> None:
-        spark.range(1).write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
+        spark.range(1).write.mode("overwrite").parquet(batch_path(self.path, batch_id))
 
     def last(self, spark: SparkSession) -> int:
         """The last marked batch; -1 if there is none."""
@@ -100,7 +101,7 @@ class FileChangelog:
     def write(self, records: DataFrame, batch_id: int) -> None:
         """Write (key, value) records of one micro-batch; a replay overwrites the same batch."""
         out = records.select("key", "value", F.lit(int(batch_id)).cast("long").alias("msg_offset"))
-        out.write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
+        out.write.mode("overwrite").parquet(batch_path(self.path, batch_id))
 
     def compact_to(self, spark: SparkSession, path: str) -> FileChangelog:
         """Write the last record of every live key, with its offset, as a new changelog at path.
@@ -114,7 +115,7 @@ class FileChangelog:
         live = last.where(F.col("last.value").isNotNull()).select(
             "key", F.col("last.value").alias("value"), F.col("last.msg_offset").alias("msg_offset")
         )
-        live.write.mode("overwrite").parquet(_batch_path(path, COMPACTED_BASE))
+        live.write.mode("overwrite").parquet(batch_path(path, COMPACTED_BASE))
         return FileChangelog(self.name, path)
 
     def records(self, spark: SparkSession) -> DataFrame:
@@ -168,10 +169,10 @@ class FileServingTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in self._stored_schema.fields]
-        changes.select(*cols).write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
+        changes.select(*cols).write.mode("overwrite").parquet(batch_path(self.path, batch_id))
 
     def reject(self, rejected: DataFrame, batch_id: int) -> None:
-        rejected.write.mode("overwrite").parquet(_batch_path(posixpath.join(self.path, "_rejected"), batch_id))
+        rejected.write.mode("overwrite").parquet(batch_path(posixpath.join(self.path, "_rejected"), batch_id))
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, posixpath.join(self.path, "_rejected"), schemas.CHANGELOG_RECORDS)
@@ -201,7 +202,7 @@ class FileServingTable:
         last = self._latest(spark)
         compacted = FileServingTable(path, self.keys, self.schema)
         last.select(*[f.name for f in self._stored_schema.fields]).write.mode("overwrite").parquet(
-            _batch_path(path, COMPACTED_BASE)
+            batch_path(path, COMPACTED_BASE)
         )
         return compacted
 

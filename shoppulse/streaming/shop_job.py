@@ -20,8 +20,8 @@ all outputs of a micro-batch describe the same moment.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +45,15 @@ from shoppulse.streaming.runner import (
 USER, REFERRER = "user", "referrer"
 
 
-def _event_rows(clicks: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def event_rows(clicks: DataFrame, orders: DataFrame, payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What each event adds to the sums of its user and its channel; columns ``by`` are kept."""
+
     def rows(df: DataFrame, c: int, n: int, k: Column, m: int, amount: Column, with_referrer: bool) -> DataFrame:
         flags = [F.lit(c).alias("c"), F.lit(n).alias("n"), k.alias("k"), F.lit(m).alias("m"), amount.alias("amount")]
         groups = [F.struct(F.lit(USER).alias("kind"), F.col("username").alias("key"))]
         if with_referrer:
             groups.append(F.struct(F.lit(REFERRER).alias("kind"), F.col("referrer").alias("key")))
-        return df.select(F.explode(F.array(*groups)).alias("g"), *flags).select("g.kind", "g.key", "c", "n", "k", "m", "amount")
+        return df.select(*by, F.explode(F.array(*groups)).alias("g"), *flags).select(*by, "g.kind", "g.key", "c", "n", "k", "m", "amount")
 
     none = F.lit(None).cast("double")
     zero = F.lit(0)
@@ -63,42 +65,38 @@ def _event_rows(clicks: DataFrame, orders: DataFrame, payments: DataFrame) -> Da
     )
 
 
-def shop_totals(clicks: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def sum_up(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(kind, key, c, n, k, m, s): clicks, order rows, order ids, payments and amount sum per user and per channel."""
-    return (
-        _event_rows(clicks, orders, payments)
-        .groupBy("kind", "key")
-        .agg(
-            F.sum("c").alias("c"),
-            F.sum("n").alias("n"),
-            F.sum("k").alias("k"),
-            F.sum("m").alias("m"),
-            F.sum("amount").alias("s"),
-        )
-    )
+    sums = [F.sum(c).alias(c) for c in ("c", "n", "k", "m")]
+    return events.groupBy(*by, "kind", "key").agg(*sums, F.sum("amount").alias("s"))
 
 
-def changelog_rows(totals: DataFrame) -> dict[str, DataFrame]:
-    """The nine changelog tables as projections of the totals (full or changed keys)."""
+def shop_totals(clicks: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The sums of all events (see ``sum_up``)."""
+    return sum_up(event_rows(clicks, orders, payments))
+
+
+def changelog_rows(totals: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The nine changelog tables as projections of the totals (full or changed keys); columns ``by`` are kept."""
     c, n, k, m, s = (F.col(x) for x in ("c", "n", "k", "m", "s"))
     user = totals.where(F.col("kind") == USER).withColumnRenamed("key", "username")
     ref = totals.where(F.col("kind") == REFERRER).withColumnRenamed("key", "referrer")
     orders_or_null = F.nullif(n, F.lit(0))
     return {
-        "retail_agg_orders_per_user": user.where(n > 0).select("username", k.alias("total_orders")),
-        "retail_sales_revenue": user.where(m > 0).select("username", s.alias("total_amount")),
-        "clicks_per_user": user.where(c > 0).select("username", c.alias("clicks")),
-        "orders_per_user": user.where(n > 0).select("username", n.alias("orders")),
+        "retail_agg_orders_per_user": user.where(n > 0).select(*by, "username", k.alias("total_orders")),
+        "retail_sales_revenue": user.where(m > 0).select(*by, "username", s.alias("total_amount")),
+        "clicks_per_user": user.where(c > 0).select(*by, "username", c.alias("clicks")),
+        "orders_per_user": user.where(n > 0).select(*by, "username", n.alias("orders")),
         "retail_conversion_rate": user.where(c > 0).select(
-            "username", c.alias("clicks"), orders_or_null.alias("orders"), ratio(orders_or_null, c).alias("conversion_rate")
+            *by, "username", c.alias("clicks"), orders_or_null.alias("orders"), ratio(orders_or_null, c).alias("conversion_rate")
         ),
         "retail_avg_order_value": user.where((n > 0) & (m > 0)).select(
-            "username", avg_order_value_expr(n, k, m, s).alias("avg_order")
+            *by, "username", avg_order_value_expr(n, k, m, s).alias("avg_order")
         ),
-        "clicks_per_referrer": ref.where(c > 0).select("referrer", c.alias("clicks")),
-        "orders_per_referrer": ref.where(n > 0).select("referrer", n.alias("orders")),
+        "clicks_per_referrer": ref.where(c > 0).select(*by, "referrer", c.alias("clicks")),
+        "orders_per_referrer": ref.where(n > 0).select(*by, "referrer", n.alias("orders")),
         "conversion_by_referrer": ref.where((c > 0) & (n > 0) & F.col("referrer").isNotNull()).select(
-            "referrer", c.alias("clicks"), n.alias("orders"), ratio(n, c).alias("conversion_rate")
+            *by, "referrer", c.alias("clicks"), n.alias("orders"), ratio(n, c).alias("conversion_rate")
         ),
     }
 
@@ -165,29 +163,21 @@ def served_at_last_mark(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: table.read(spark, last) for name, table in outputs_under(root)[1].items()}
 
 
-def served_long_table(served: Mapping[str, FileServingTable], spark) -> DataFrame:
-    """The served tables in one long table: (served_table, key, clicks, orders, total_orders,
-    total_amount, avg_order, conversion_rate); columns a table lacks are NULL."""
-    cols = ["clicks", "orders", "total_orders", "total_amount", "avg_order", "conversion_rate"]
-    types = {"clicks": "bigint", "orders": "bigint", "total_orders": "bigint"}
+def served_long_table(served: Mapping[str, FileServingTable], spark: SparkSession) -> DataFrame:
+    """The served tables in one long table (see ``in_one_table``)."""
+    return in_one_table({name: table.read(spark) for name, table in served.items()})
+
+
+def in_one_table(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Served tables below each other: (served_table, key, clicks, orders, total_orders,
+    total_amount, avg_order, conversion_rate), after the columns ``by``; columns a table lacks are NULL."""
+    types = {"clicks": "bigint", "orders": "bigint", "total_orders": "bigint", "total_amount": "double", "avg_order": "double", "conversion_rate": "double"}
     parts = []
-    for name, table in served.items():
-        df = table.read(spark)
-        (key,) = table.keys
-        parts.append(
-            df.select(
-                F.lit(name).alias("served_table"),
-                F.col(key).alias("key"),
-                *[
-                    (F.col(c) if c in df.columns else F.lit(None)).cast(types.get(c, "double")).alias(c)
-                    for c in cols
-                ],
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, df in tables.items():
+        (key,) = schemas.CHANGELOGS[name][0]
+        values = [(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in types.items()]
+        parts.append(df.select(*by, F.lit(name).alias("served_table"), F.col(key).alias("key"), *values))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def start_shop_pipeline(

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shoppulse import schemas
 from shoppulse.plans import removal, streams, topics
+from shoppulse.sources.sinks import BatchMarks
 from shoppulse.sources.tables import read_table
-from shoppulse.streaming import changelog_jobs, ingest, session_job
+from shoppulse.streaming import changelog_jobs, ingest, session_job, snapshots
 from shoppulse.streaming.runner import finish
 from tests.oracle import assert_matches_sql
 
@@ -20,6 +21,7 @@ JOBS = [
     (streams.stream_late_events, streams.STREAM_LATE_EVENTS_SQL),
     (streams.stream_conversion_changelog_history, streams.STREAM_CONVERSION_CHANGELOG_HISTORY_SQL),
     (streams.shop_sessions_job, streams.SHOP_SESSIONS_JOB_SQL),
+    (streams.daily_kpi_snapshots_job, streams.DAILY_KPI_SNAPSHOTS_JOB_SQL),
     (streams.quarantine_recovery_job, topics.QUARANTINE_RECOVERY_JOB_SQL),
     (removal.user_removal_job, removal.USER_REMOVAL_JOB_SQL),
 ]
@@ -65,6 +67,38 @@ def test_history_over_restarts_in_any_order(spark, small_tables, scratch):
     assert_matches_sql(changelog_jobs.read_conversion_history(spark, out), small_tables, streams.STREAM_CONVERSION_CHANGELOG_HISTORY_SQL)
 
 
+def test_snapshots_change_together_and_with_late_records(spark, small_tables, scratch, monkeypatch):
+    src, ingested, checkpoint, root = (os.path.join(scratch, name) for name in ("records", "ingested", "checkpoint", "snapshots"))
+    table = read_table(spark, small_tables, "topic_messages")
+
+    def consume(part):
+        in_files(part, src, F.floor(-F.col("msg_offset") / 40), files=2)
+        stream = spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", 1).parquet(src)
+        finish(ingest.start_ingest(stream, ingested, checkpoint, redelivered=True))
+        finish(snapshots.start_day_totals(spark, ingested, root))
+
+    def published():
+        return sorted(snapshots.read_snapshots(spark, root).collect(), key=str)
+
+    assert published() == []
+    # The records of the later days come first.
+    late = F.dayofmonth("msg_ts") < 20
+    consume(table.where(~late))
+    snapshots.publish_snapshots(spark, root)
+    before = published()
+    assert min(r["snapshot_at"] for r in before).day == 21
+    consume(table.where(late))
+    assert published() == before
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchMarks, "mark", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            snapshots.publish_snapshots(spark, root)
+    assert published() == before
+    for _ in range(2):
+        snapshots.publish_snapshots(spark, root)
+        assert_matches_sql(snapshots.read_snapshots(spark, root), small_tables, streams.DAILY_KPI_SNAPSHOTS_JOB_SQL)
+
+
 def test_late_clicks_extend_and_join_sessions(spark, scratch):
     start = dt.datetime(2026, 2, 1, 10, tzinfo=dt.timezone.utc)
 
