@@ -110,11 +110,14 @@ def read_late_events(spark: SparkSession, path: str, delay: str = "5 seconds") -
     return late_events(typed.select("topic", "msg_partition", "msg_offset", "msg_ts", times.alias("ts")), delay)
 
 
-def stream_typed_topics(spark: SparkSession, path: str, topics: Sequence[str]) -> dict[str, DataFrame]:
+def stream_typed_topics(spark: SparkSession, path: str, topics: Sequence[str], after_micros: int | None = None) -> dict[str, DataFrame]:
     """Typed rows of several topics from one stream over an ingest job's output.
 
     The topics share a single file-stream source, so each new file is listed and
-    read once per micro-batch however many topics a downstream job uses.
+    read once per micro-batch however many topics a downstream job uses. With
+    ``after_micros``, files written up to that time are listed but not read.
     """
     stored = spark.readStream.schema(STORED).parquet(path)
+    if after_micros is not None:
+        stored = stored.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(after_micros)))
     return {t: _typed(stored, t).select(f"row_{t}.*") for t in topics}

@@ -33,6 +33,7 @@ from shoppulse.operators.changelogs import encode_changelog
 from shoppulse.operators.kpis import avg_order_value_expr
 from shoppulse.sources.sinks import BatchMarks, Changelog, FileChangelog, FileServingTable, ServedTable
 from shoppulse.streaming import ingest
+from shoppulse.streaming.handover import hand_over, last_start
 from shoppulse.streaming.runner import (
     BACKFILL,
     await_output,
@@ -71,9 +72,10 @@ def sum_up(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return events.groupBy(*by, "kind", "key").agg(*sums, F.sum("amount").alias("s"))
 
 
-def shop_totals(clicks: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The sums of all events (see ``sum_up``)."""
-    return sum_up(event_rows(clicks, orders, payments))
+def shop_totals(clicks: DataFrame, orders: DataFrame, payments: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """The sums of all events (see ``sum_up``), with those carried over from earlier ones."""
+    events = event_rows(clicks, orders, payments)
+    return sum_up(events.unionByName(carried) if carried is not None else events)
 
 
 def changelog_rows(totals: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -111,17 +113,21 @@ def start_shop_kpis(
     trigger: dict | None = None,
     state_partitions: int | None = None,
     marks: BatchMarks | None = None,
+    carried: DataFrame | None = None,
+    first_batch: int = 0,
 ) -> StreamingQuery:
     """Keep the nine changelogs and the five served tables current from three typed event streams.
 
     Outputs are named as in ``schemas.CHANGELOGS``; those left out are not written. Served
     tables are created before the first batch. ``marks`` gets a mark once all outputs of a
-    batch are written.
+    batch are written. A query that goes on from ``carried`` sums numbers its micro-batches
+    from ``first_batch`` on, so that they follow those of the query before it.
     """
     for table in served.values():
         table.create_if_missing()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
+        batch_id = first_batch + number
         with computed_once(batch) as totals:
             writes = []
             for name, rows in changelog_rows(totals).items():
@@ -138,7 +144,7 @@ def start_shop_kpis(
                 marks.mark(batch.sparkSession, batch_id)
 
     return start_foreach_batch(
-        shop_totals(clicks, orders, payments), handle, checkpoint, "update", trigger, state_partitions=state_partitions
+        shop_totals(clicks, orders, payments, carried), handle, checkpoint, "update", trigger, state_partitions=state_partitions
     )
 
 
@@ -212,17 +218,47 @@ def start_shop_pipeline(
     if (trigger or BACKFILL).get("availableNow"):
         first.awaitTermination()
     await_output(spark, first, decoded)
+    return [first, _start_kpis(spark, root, trigger, state_partitions, changelogs, served)]
+
+
+def _start_kpis(
+    spark: SparkSession,
+    root: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+    changelogs: Mapping[str, Changelog] | None = None,
+    served: Mapping[str, ServedTable] | None = None,
+) -> StreamingQuery:
     files = outputs_under(root)
-    typed = ingest.stream_typed_topics(spark, decoded, schemas.EVENT_TOPICS)
+    start = last_start(spark, root)
+    typed = ingest.stream_typed_topics(spark, posixpath.join(root, "decoded"), schemas.EVENT_TOPICS, start.newest_micros)
     for topic in (schemas.CLICK_TOPIC, schemas.ORDER_TOPIC):
         typed[topic] = with_late_event_allowance(typed[topic])
-    kpis = start_shop_kpis(
+    return start_shop_kpis(
         *[typed[t] for t in schemas.EVENT_TOPICS],
         files[0] if changelogs is None else changelogs,
         files[1] if served is None else served,
-        posixpath.join(root, "checkpoint", "kpis"),
+        start.checkpoint,
         trigger,
         state_partitions,
         marks_under(root),
+        start.carried_sums(spark),
+        start.first_batch,
     )
-    return [first, kpis]
+
+
+def release_state_partitions(
+    spark: SparkSession,
+    root: str,
+    changelogs: Mapping[str, Changelog] | None = None,
+    served: Mapping[str, ServedTable] | None = None,
+) -> None:
+    """Let the next start of the shop job under root choose its ``state_partitions`` anew.
+
+    Stop both queries of the job first, and pass the outputs that it writes to. Events stored
+    but not yet counted are counted here. The next start takes up the saved sums (see
+    ``shoppulse.streaming.handover``) and reads only later events; its first micro-batch
+    writes every key once more, with its latest values.
+    """
+    _start_kpis(spark, root, BACKFILL, None, changelogs, served).awaitTermination()
+    hand_over(spark, root, posixpath.join(root, "decoded"), marks_under(root).last(spark) + 1)

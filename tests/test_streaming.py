@@ -429,3 +429,43 @@ def test_samples_dropped_as_late_are_counted(spark, scratch):
 
     assert run("ordered", [0, 30, 60, 90]) == 0
     assert run("unordered", [90, 60, 30, 0]) > 0
+
+
+def test_shop_job_goes_on_with_more_state_partitions(spark, small_tables, scratch):
+    from shoppulse.streaming import shop_job
+    from shoppulse.streaming.handover import last_start
+
+    src, root = os.path.join(scratch, "records"), os.path.join(scratch, "job")
+    table = read_table(spark, small_tables, "topic_messages")
+    first = F.pmod(F.xxhash64("topic", "msg_partition", "msg_offset"), F.lit(3)) > 0
+
+    def run(state_partitions):
+        stream = spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(src)
+        queries = shop_job.start_shop_pipeline(spark, stream, root, redelivered=True, state_partitions=state_partitions)
+        finish(*queries)
+        return sum(p["numInputRows"] for p in queries[1].recentProgress)
+
+    def state():
+        metadata = spark.read.format("state-metadata").load(last_start(spark, root).checkpoint).first()
+        return metadata["numPartitions"], spark.read.format("statestore").load(last_start(spark, root).checkpoint).count()
+
+    table.where(first).write.parquet(src)
+    run(2)
+    partitions, keys = state()
+    assert partitions == 2
+    shop_job.release_state_partitions(spark, root)
+    table.where(~first).write.mode("append").parquet(src)
+    stored = spark.read.parquet(os.path.join(root, "decoded")).where("status = 'typed'").count()
+    read = run(4)
+    added = spark.read.parquet(os.path.join(root, "decoded")).where("status = 'typed'").count() - stored
+    assert state()[0] == 4
+    assert 0 < added < stored and read == keys + added
+    # Again, and without new events.
+    shop_job.release_state_partitions(spark, root)
+    run(3)
+    assert state()[0] == 3
+    logs, served = shop_job.outputs_under(root)
+    assert_matches_sql(shop_job.served_long_table(served, spark), small_tables, streams.SHOP_KPI_STREAMING_JOB_SQL)
+    assert_matches_sql(shop_job.in_one_table(shop_job.served_at_last_mark(spark, root)), small_tables, streams.SHOP_KPI_STREAMING_JOB_SQL)
+    clicks = f"WITH web_clicks AS ({pt.INGEST_CLICK_TOPIC_SQL}) {shop.CLICKS_BY_REFERRER_SQL}"
+    assert_matches_sql(changelog_rows(logs["clicks_per_referrer"].records(spark), "clicks_per_referrer"), small_tables, clicks)
