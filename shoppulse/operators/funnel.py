@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.operators.running import greatest, in_stretches, with_running
+from shoppulse.operators.running import greatest, in_stretches, tasks_for, with_running
 
 
 def checkout_funnel(clicks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -21,24 +21,28 @@ def checkout_funnel(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     several at that time, the smallest. Rows without a username or ts are left out, and
     repeated rows change nothing.
 
-    Clicks and orders are first reduced to one row per user and time. ``back`` counts these
-    times backwards, so that the running maximum over earlier rows finds the next order and the
+    Clicks and orders are reduced to one row per user and time. ``back`` counts these times
+    backwards, so that the running maximum over earlier rows finds the next order and the
     next checkout, and no user's history has to pass through one task.
     """
-    both = clicks.select("username", "ts", "page", "referrer", F.lit(True).alias("clicked"), F.lit(False).alias("ordered")).unionByName(
-        orders.select("username", "ts", F.lit(False).alias("clicked"), F.lit(True).alias("ordered")), allowMissingColumns=True
-    )
-    pages = [F.bool_or(F.col("page") == page).alias(page) for page in ("product", "cart", "checkout")]
-    moments = (
-        both.where(F.col("username").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("username", (-F.unix_micros("ts")).alias("back"))
-        .agg(F.min("referrer").alias("referrer"), F.bool_or("clicked").alias("clicked"), F.bool_or("ordered").alias("ordered"), *pages)
-    )
     back = F.col("back")
-    order, checkout = F.when(F.col("ordered"), back), F.when(F.col("checkout"), back)
-    ahead = with_running(
-        in_stretches(moments, ["username"], ["back"]), ["username"], ["back"], next_order=greatest(order), next_checkout=greatest(checkout)
+    time = (-F.unix_micros("ts")).alias("back")
+    pages = ("product", "cart", "checkout")
+    seen = [F.coalesce(F.col("page") == page, F.lit(False)).alias(page) for page in pages]
+    both = clicks.select("username", time, "referrer", F.lit(True).alias("clicked"), F.lit(False).alias("ordered"), *seen).unionByName(
+        orders.select("username", time, F.lit(None).cast("string").alias("referrer"), F.lit(False).alias("clicked"), F.lit(True).alias("ordered"), *[F.lit(False).alias(page) for page in pages])
     )
+
+    def combine(cut: DataFrame) -> DataFrame:
+        # Repeated rows go first, by hashing, so that only different ones are sorted.
+        flags = [F.bool_or(flag).alias(flag) for flag in ("clicked", "ordered", *pages)]
+        return cut.distinct().groupBy("username", "back", "stretch").agg(F.min("referrer").alias("referrer"), *flags)
+
+    known = both.where(F.col("username").isNotNull() & back.isNotNull())
+    tasks = tasks_for(clicks.count() + orders.count())
+    moments = in_stretches(known, ["username"], ["back"], tasks, combine)
+    order, checkout = F.when(F.col("ordered"), back), F.when(F.col("checkout"), back)
+    ahead = with_running(moments, ["username"], ["back"], tasks, next_order=greatest(order), next_checkout=greatest(checkout))
     clicked = ahead.where("clicked").withColumns({"end": F.greatest(order, "next_order"), "next_checkout": F.greatest(checkout, "next_checkout")})
     leads_on = F.col("cart") & F.col("next_checkout").isNotNull() & (F.col("end").isNull() | (F.col("next_checkout") >= F.col("end")))
     journeys = clicked.groupBy("username", "end").agg(

@@ -9,7 +9,7 @@ from shoppulse import schemas
 from shoppulse.functions.columns import ratio
 from shoppulse.functions.json_codec import decode_changelog_value
 from shoppulse.operators.changelogs import key_field
-from shoppulse.operators.running import greatest, in_stretches, latest, total, with_running
+from shoppulse.operators.running import greatest, in_stretches, latest, tasks_for, total, with_running
 from shoppulse.sources.topics import distinct_records
 
 APPLIED = ("time", "side", "msg_offset")
@@ -45,12 +45,13 @@ def join_history(
         ).alias("record"),
     )
     by_offset = ("key", "side"), ("msg_offset",)
-    timed = with_running(in_stretches(own.where(F.col("key").isNotNull()), *by_offset), *by_offset, newest=greatest(F.col("msg_ts")))
+    tasks = tasks_for(records.count())
+    timed = with_running(in_stretches(own.where(F.col("key").isNotNull()), *by_offset, tasks), *by_offset, tasks, newest=greatest(F.col("msg_ts")))
     timed = timed.withColumn("time", F.greatest("newest", "msg_ts")).drop("newest", "stretch")
 
-    applied = in_stretches(timed, ("key",), APPLIED)
+    applied = in_stretches(timed, ("key",), APPLIED, tasks)
     sides = {name: latest(F.when(F.col("side") == number, F.col("record")), APPLIED) for number, name in enumerate(("left", "right"))}
-    states = with_running(applied, ("key",), APPLIED, **sides)
+    states = with_running(applied, ("key",), APPLIED, tasks, **sides)
 
     def joined(left: Column, right: Column) -> Column:
         """The joined row, NULL where there is none."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.operators import purchases
 from shoppulse.operators.funnel import checkout_funnel
 from shoppulse.session import new_work_dir
-from shoppulse.sources.tables import read_table
+from shoppulse.sources.tables import in_small_scans, read_table
 
 
 def purchase_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,8 @@ FROM k JOIN f USING (username) JOIN n USING (cohort_week) WHERE week >= cohort_w
 
 def checkout_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where shoppers are lost between product page, cart, checkout and order, by the channel that started their journey."""
-    return checkout_funnel(read_table(spark, folder, "web_clicks"), read_table(spark, folder, "web_orders"))
+    with in_small_scans(spark):  # the funnel reads its tables before it returns
+        return checkout_funnel(read_table(spark, folder, "web_clicks"), read_table(spark, folder, "web_orders"))
 
 
 CHECKOUT_FUNNEL_JOB_SQL = """

@@ -8,6 +8,8 @@ Schemas are declared, never inferred, and only the columns a query uses are read
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,6 +39,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+# Stored clicks take some ten bytes each, so Spark's usual 128 MB hold more than ten million.
+SORTED_SCAN_BYTES = 16 * 1024 * 1024
+
+
+@contextmanager
+def in_small_scans(spark: SparkSession) -> Iterator[None]:
+    """Let tasks read at most 16 MB of a table, for jobs run inside that sort what they read.
+
+    Row groups are never split. The session's own setting is restored at the end.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(SORTED_SCAN_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,

@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoppulse.operators import purchases
+from shoppulse.operators import funnel, purchases, running
 from shoppulse.operators.funnel import checkout_funnel
 from shoppulse.plans import purchases as plans
+from shoppulse.sources.tables import read_table
 from tests.oracle import assert_matches_sql
 
 
@@ -75,3 +76,17 @@ def test_journeys_end_with_orders(spark):
     orders = spark.createDataFrame(orders, "username string, minute int").select("username", at)
     got = {tuple(r) for r in checkout_funnel(clicks, orders).collect()}
     assert got == {("b", 4, 3, 3, 2, 1, 2), (None, 1, 1, 0, 0, 0, 0)}
+
+
+def test_funnel_sorts_parts_of_bounded_size(spark, small_tables, monkeypatch):
+    cuts = []
+
+    def cut(*args):
+        cuts.append(running.in_stretches(*args))
+        return cuts[-1]
+
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(funnel, "in_stretches", cut)
+    got = checkout_funnel(*(read_table(spark, small_tables, name) for name in ("web_clicks", "web_orders")))
+    assert max(r["count"] for r in cuts[0].groupBy("stretch").count().collect()) < 1000
+    assert_matches_sql(got, small_tables, plans.CHECKOUT_FUNNEL_JOB_SQL)
