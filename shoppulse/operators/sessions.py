@@ -7,7 +7,7 @@ first summed up as one visit. Summing up does not depend on arrival, and a user
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.columns import MICROS_PER_MINUTE, floor_micros
@@ -38,30 +38,49 @@ def visits(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     return both.groupBy(*VISIT_KEYS).agg(entry.alias("entry"), F.max("ts").alias("last"), F.count("*").alias("events"), F.max("basket").alias("basket"))
 
 
-def sessions(visited: DataFrame) -> DataFrame:
-    """Sessions from the rows of ``visits``: username, session_start, session_end, clicks, entry_referrer, orders, abandoned."""
-    of_user = Window.partitionBy("username").orderBy("half_hour")
-    pause = F.unix_micros("entry.ts") - F.unix_micros(F.lag("last").over(of_user))
-    runs = visited.where(F.col("order_ts").isNull()).withColumn("opens", F.coalesce(pause >= GAP_MICROS, F.lit(True)).cast("int"))
-    runs = runs.withColumn("number", F.sum("opens").over(of_user))
-    whole = Window.partitionBy("username", "number")
-    runs = runs.select(
-        "username", "half_hour", "number", "entry", "events", "basket", F.min("entry.ts").over(whole).alias("start"), F.max("last").over(whole).alias("end")
+def sessions(visited: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Sessions from the rows of ``visits``: username, session_start, session_end, clicks, entry_referrer, orders, abandoned.
+
+    Orders are first counted per half hour, before, during and after its visit. A session has
+    clicks in each of its half hours, so it holds all of these orders but those before its
+    first and after its last click. ``tasks`` is the number of parts that users are dealt to.
+    """
+    visit = F.col("order_ts").isNull()
+    same = Window.partitionBy("username", "half_hour")
+    beside = visited.withColumns({"first_click": F.min(F.when(visit, F.col("entry.ts"))).over(same), "last_click": F.max(F.when(visit, F.col("last"))).over(same)})
+
+    def orders(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0))
+
+    halves = beside.where(F.col("first_click").isNotNull()).groupBy("username", "half_hour").agg(
+        F.min(F.when(visit, F.col("entry"))).alias("entry"),
+        F.max("last_click").alias("last"),
+        F.sum(F.when(visit, F.col("events"))).alias("clicks"),
+        F.max(F.when(visit, F.col("basket"))).alias("basket"),
+        orders(F.col("order_ts") < F.col("first_click")).alias("before"),
+        orders(F.col("order_ts").between(F.col("first_click"), F.col("last_click"))).alias("during"),
+        orders(F.col("order_ts") > F.col("last_click")).alias("after"),
     )
-    # A session has clicks in each of its half hours, so its orders are found there.
-    bought = visited.where(F.col("order_ts").isNotNull()).select("username", "half_hour", "order_ts", F.col("events").alias("orders"))
-    inside = F.when(F.col("order_ts").between(F.col("start"), F.col("end")), F.col("orders"))
-    orders = runs.join(bought, ["username", "half_hour"]).groupBy("username", "number").agg(F.sum(inside).alias("orders"))
-    found = runs.groupBy("username", "number", "start", "end").agg(
-        F.sum("events").alias("clicks"), F.min("entry").alias("entry"), F.max("basket").alias("basket")
+    if tasks:
+        halves = halves.repartition(tasks, "username")
+    of_user = Window.partitionBy("username").orderBy("half_hour")
+    start, end = F.unix_micros("entry.ts"), F.unix_micros("last")
+    runs = halves.withColumns(
+        {
+            "opens": F.coalesce(start - F.lag(end).over(of_user) >= GAP_MICROS, F.lit(True)),
+            "closes": F.coalesce(F.lead(start).over(of_user) - end >= GAP_MICROS, F.lit(True)),
+        }
+    ).withColumn("number", F.sum(F.col("opens").cast("int")).over(of_user))
+    inside = F.col("during") + F.when(F.col("opens"), 0).otherwise(F.col("before")) + F.when(F.col("closes"), 0).otherwise(F.col("after"))
+    found = runs.groupBy("username", "number").agg(
+        F.min("entry").alias("entry"), F.max("last").alias("end"), F.sum("clicks").alias("clicks"), F.max("basket").alias("basket"), F.sum(inside).alias("orders")
     )
-    count = F.coalesce("orders", F.lit(0).cast("long"))
-    return found.join(orders, ["username", "number"], "left").select(
+    return found.select(
         "username",
-        F.col("start").alias("session_start"),
+        F.col("entry.ts").alias("session_start"),
         F.col("end").alias("session_end"),
         "clicks",
         F.col("entry.referrer").alias("entry_referrer"),
-        count.alias("orders"),
-        (F.col("basket") & (count == 0)).alias("abandoned"),
+        "orders",
+        (F.col("basket") & (F.col("orders") == 0)).alias("abandoned"),
     )

@@ -19,7 +19,7 @@ from shoppulse.operators.changelogs import changelog_rows
 from shoppulse.plans import shop, topics
 from shoppulse.session import new_work_dir
 from shoppulse.sources.sinks import FileChangelog, FileServingTable
-from shoppulse.sources.tables import stream_table, table_bytes
+from shoppulse.sources.tables import in_small_scans, stream_table, table_bytes
 from shoppulse.streaming import changelog_jobs, ingest, kpi_jobs, metric_rollup, recovery, session_job, shop_job, snapshots
 from shoppulse.streaming.runner import finish, rows_dropped_late
 
@@ -31,16 +31,18 @@ REPLAY_FILES_PER_BATCH = 1000
 # A new replay sizes its state stores to its input: one state partition per this many
 # input bytes, but at least one per core and at most the session's shuffle partitions.
 INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+# Visits are nearly as many as clicks, while other jobs keep a row per user or channel.
+INPUT_BYTES_PER_VISIT_PARTITION = 8 * 1024 * 1024
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_table(spark, folder, name, max_files_per_trigger=REPLAY_FILES_PER_BATCH)
 
 
-def _state_partitions(spark: SparkSession, folder: str, tables: list[str]) -> int:
+def _state_partitions(spark: SparkSession, folder: str, tables: list[str], bytes_each: int = INPUT_BYTES_PER_STATE_PARTITION) -> int:
     total = sum(table_bytes(spark, folder, t) for t in tables)
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_size = -(-total // INPUT_BYTES_PER_STATE_PARTITION)
+    by_size = -(-total // bytes_each)
     return max(1, min(cap, max(spark.sparkContext.defaultParallelism, by_size)))
 
 
@@ -335,8 +337,9 @@ def shop_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     run = _Run(spark, "shop_sessions_job")
     tables = ["web_clicks", "web_orders"]
     visits = session_job.visits_table(run.path("visits"))
-    parts = _state_partitions(spark, folder, tables)
-    finish(session_job.start_sessions(*(_stream(spark, folder, t) for t in tables), visits, run.path("checkpoint"), state_partitions=parts))
+    parts = _state_partitions(spark, folder, tables, INPUT_BYTES_PER_VISIT_PARTITION)
+    with in_small_scans(spark):
+        finish(session_job.start_sessions(*(_stream(spark, folder, t) for t in tables), visits, run.path("checkpoint"), state_partitions=parts))
     return session_job.read_sessions(spark, visits)
 
 

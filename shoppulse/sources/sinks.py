@@ -177,20 +177,32 @@ class FileServingTable:
     def rejected(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, posixpath.join(self.path, "_rejected"), schemas.CHANGELOG_RECORDS)
 
-    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        stored = _read_or_empty(spark, self.path, T.StructType([*self._stored_schema.fields, T.StructField("batch_id", T.LongType())]))
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return _read_or_empty(spark, self.path, T.StructType([*self._stored_schema.fields, T.StructField("batch_id", T.LongType())]))
+
+    def changes(self, spark: SparkSession) -> int:
+        """How many changes are stored, which is at least the number of live rows."""
+        return self._stored(spark).count()
+
+    def _latest(self, spark: SparkSession, upto: int | None = None, partitions: tuple[int | str, ...] = ()) -> DataFrame:
+        stored = self._stored(spark)
         if upto is not None:
             stored = stored.where(F.col("batch_id") <= upto)
+        if partitions:
+            stored = stored.repartition(*partitions)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         last = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct("deleted", "msg_offset", *values), F.struct("msg_offset", "deleted")).alias("last")
         )
         return last.select(*self.keys, *[F.col(f"last.{c}").alias(c) for c in ("deleted", "msg_offset", *values)])
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The live rows, or those after the micro-batch ``upto``."""
+    def read(self, spark: SparkSession, upto: int | None = None, partitions: tuple[int | str, ...] = ()) -> DataFrame:
+        """The live rows, or those after the micro-batch ``upto``.
+
+        ``partitions``, a number and some of the keys, says how the rows are dealt to tasks.
+        """
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        return self._latest(spark, upto).where(~F.col("deleted")).select(*self.keys, *values)
+        return self._latest(spark, upto, partitions).where(~F.col("deleted")).select(*self.keys, *values)
 
     def compact_to(self, spark: SparkSession, path: str) -> FileServingTable:
         """Write the last change of each key, with its offset, as the first batch of a new table at path.

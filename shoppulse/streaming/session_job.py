@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse.operators.running import tasks_for
 from shoppulse.operators.sessions import VISIT_KEYS, sessions, visits
 from shoppulse.sources.sinks import FileServingTable
 from shoppulse.streaming.runner import start_foreach_batch
@@ -50,4 +51,5 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, table: FileServingTable) -> DataFrame:
     """The sessions of all clicks and orders consumed so far."""
-    return sessions(table.read(spark))
+    tasks = tasks_for(table.changes(spark))
+    return sessions(table.read(spark, partitions=(tasks, "username", "half_hour")), tasks)

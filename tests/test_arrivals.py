@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
+from shoppulse.operators import running
 from shoppulse.plans import removal, streams, topics
 from shoppulse.sources.sinks import BatchMarks
-from shoppulse.sources.tables import read_table
+from shoppulse.sources.tables import read_table, stream_table
 from shoppulse.streaming import changelog_jobs, ingest, session_job, snapshots
 from shoppulse.streaming.runner import finish
 from tests.oracle import assert_matches_sql
@@ -196,3 +197,13 @@ def test_removed_users_leave_all_outputs(spark, small_tables, scratch):
             assert {json.loads(k)["username"] for k in logs[name]} == gone and set(logs[name].values()) == {None}
     rates = {json.loads(k)["referrer"]: json.loads(v)["conversion_rate"] for k, v in logs["conversion_by_referrer"].items() if v}
     assert rates == pytest.approx({k: r["conversion_rate"] for k, r in result.items()})
+
+
+def test_sessions_are_read_in_parts_of_bounded_size(spark, small_tables, scratch, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 100)
+    table = session_job.visits_table(os.path.join(scratch, "visits"))
+    inputs = [stream_table(spark, small_tables, name) for name in ("web_clicks", "web_orders")]
+    finish(session_job.start_sessions(*inputs, table, os.path.join(scratch, "checkpoint")))
+    got = session_job.read_sessions(spark, table)
+    assert got.rdd.getNumPartitions() == running.tasks_for(table.changes(spark)) > 10
+    assert_matches_sql(got, small_tables, streams.SHOP_SESSIONS_JOB_SQL)
