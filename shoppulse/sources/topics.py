@@ -12,6 +12,7 @@ set aside, with its position and raw text, in a quarantine table.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoppulse import schemas
 from shoppulse.functions.json_codec import decode_json_records, decode_json_records_by_kind, encode_json_object
+from shoppulse.sources.tables import path_exists
 
 RECORD_ID = ("topic", "msg_partition", "msg_offset")
 
@@ -132,8 +134,18 @@ def export_events(clicks: DataFrame, orders: DataFrame, payments: DataFrame) ->
 
 
 def write_event_records(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write (topic, value) records as UTF-8 JSON lines, one folder per topic."""
-    records.write.mode(mode).partitionBy("topic").text(path)
+    """Write (topic, value) records as UTF-8 JSON lines, one folder per topic.
+
+    Spark sorts what a task writes to several folders, whole records included. Each event topic
+    is therefore written by itself, which needs no sort; of the output of ``export_events``,
+    that reads each table once. Records of other topics come first, as they are fewest.
+    """
+    if mode == "ignore" and path_exists(records.sparkSession, path):
+        return
+    known = F.coalesce(F.col("topic").isin(*schemas.EVENT_TOPICS), F.lit(False))
+    records.where(~known).write.mode(mode).partitionBy("topic").text(path)
+    for topic in schemas.EVENT_TOPICS:
+        records.where(F.col("topic") == topic).select("value").write.mode("append").text(posixpath.join(path, f"topic={topic}"))
 
 
 def read_event_records(spark: SparkSession, path: str) -> DataFrame:
