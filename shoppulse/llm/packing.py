@@ -34,20 +34,32 @@ ORDERS = ((0.25, False), (0.15, True), (0.5, True))
 ENCODED_BYTES = 16 << 20
 # Texts in which upper-case letters may count: special tokens, and marks that combine with letters.
 CASED = "<\\||[\u0300-\u036f]"
-# Words encoded in one call.
-WORDS = 4096
+# A letter or digit with punctuation behind it that ends a word. These letters stay single letters in lower case.
+WORD_END = "([a-z0-9À-ÖØ-öø-įı-ɏ])([!-/:;?]+)( |$)"
+# Words encoded in one call: few enough for the processor's cache.
+WORDS = 128
+# Words and their ids that a task remembers, in bytes. Beyond that, it starts over.
+KNOWN_BYTES = 32 << 20
 
 PIECES = "piece int, start long, length long, ids binary"
 PLACES = "row long, sequence_id long, offset long, full boolean"
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that drops white space: each different word is encoded once."""
+    """Token ids of texts for a tokenizer that drops white space: each different word is encoded once.
 
-    def __init__(self, tokenizer: str):
+    Words are remembered from one call to the next, up to ``known_bytes``.
+    """
+
+    def __init__(self, tokenizer: str, known_bytes: int = KNOWN_BYTES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.known_bytes = known_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode_words(self, words: list[str]) -> pa.LargeBinaryArray:
         """Each word's ids, as bytes of little-endian unsigned 32-bit integers."""
@@ -61,15 +73,26 @@ class WordEncoder:
         buffers = [None, pa.py_buffer(np.concatenate(bounds)), pa.py_buffer(b"".join(ids))]
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), buffers)
 
+    def places(self, words: pa.LargeStringArray) -> pa.Int32Array:
+        """Where the ids of these words, all different, are in ``ids``. New words are encoded."""
+        if self.words.nbytes + self.ids.nbytes > self.known_bytes:
+            self.forget()
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        added = pa.array(np.arange(len(self.words), len(self.words) + len(new), dtype=np.int32))
+        self.ids = pa.concat_arrays([self.ids, self.encode_words(new.to_numpy(zero_copy_only=False).tolist())])
+        self.words = pa.concat_arrays([self.words, new])
+        return pc.replace_with_mask(found, found.is_null(), added)
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of every text (null: none), as ``encode_words`` gives them."""
         spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
         # The tokenizer lowers letters and parts marks from words in any case; done before, fewer words differ.
-        parted = pc.replace_substring_regex(pc.ascii_lower(spaced), r"([a-z0-9])([.,;:!?]+)( |$)", r"\1 \2\3")
+        parted = pc.replace_substring_regex(pc.ascii_lower(spaced), WORD_END, r"\1 \2\3")
         split = pc.split_pattern(pc.if_else(pc.match_substring_regex(spaced, CASED), spaced, parted), " ")
         words = split.flatten().dictionary_encode()
-        ids = self.encode_words(words.dictionary.to_pylist()).take(words.indices)
-        _, ends, tokens = ids.buffers()
+        places = self.places(words.dictionary).take(words.indices)
+        _, ends, tokens = self.ids.take(places).buffers()
         bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()]
         return [tokens[a:b].to_pybytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 

@@ -45,6 +45,32 @@ def test_words_encoded_once_give_the_ids_of_the_text():
     assert [np.frombuffer(g, "<u4").tolist() for g in encoder.encode(pa.array(TEXTS, pa.string()).slice(3, 2))] == [plain.encode(t, add_special_tokens=False).ids for t in TEXTS[3:5]]
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        content = file.read()
+    plain = Tokenizer.from_str(content)
+    encoded = []
+    encode_words = packing.WordEncoder.encode_words
+    monkeypatch.setattr(packing.WordEncoder, "encode_words", lambda self, words: encoded.append(sorted(words)) or encode_words(self, words))
+    calls = [["über. Über%%% über", "it's über."], ["it's new: über%%%", None], ["new"]]
+    for known_bytes, expected in ((1 << 20, [["%%%", ".", "it's", "Über", "über"], ["", ":", "new"], []]), (0, None)):
+        encoder = packing.WordEncoder(content, known_bytes)
+        for texts in calls:
+            got = encoder.encode(pa.array(texts, pa.string()))
+            assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert expected is None or encoded == expected
+
+
+def test_punctuation_behind_any_letter_gives_the_ids_of_the_text():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        content = file.read()
+    plain = Tokenizer.from_str(content)
+    signs = [chr(c) for c in range(33, 127) if not chr(c).isalnum()]
+    texts = [" ".join(f"a{chr(c)}{sign} {chr(c)}'s{sign}{sign}" for sign in signs) for c in (*range(33, 127), *range(0xA0, 0x250))]
+    got = packing.WordEncoder(content).encode(pa.array(texts, pa.string()))
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("bucket_pieces", [10_000, 40])
 def test_sequences_hold_every_token_once(spark, bucket_pieces, monkeypatch):
     rng = np.random.default_rng(5)
