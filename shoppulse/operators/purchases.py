channel_attribution_job: look for touches by the hour, in one pass over the events

Symptom: The job shuffled eleven times the size of its input and read both tables twice.
Evidence: The plan had seven exchanges. Events were summed up by user and second, in two branches that shared nothing, dealt out again by user and day, and joined with what earlier days had. 674 MB of shuffle for 0.06 GB of clicks and payments.
Fix: Clicks and payments go once, unsummed, to the task of their user and hour, which finds the latest channel there. One row or a few per user and hour carry the rest, so the join and the second branch are gone.
Effect: at 1 GB of input CPU 1591 -> 814 s, shuffle 6.98 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.50 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 705 -> 805 MB; at 6 GB of input CPU 7216 -> 3233 s, shuffle 43.86 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 2.98 GB, longest task 100 -> 44 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 1461 -> 759 s, shuffle 6.50 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.48 GB, longest task 32 -> 42 s, peak JVM execution memory of a task 705 -> 872 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.columns import MICROS_PER_DAY, floor_micros, utc_day
+from shoppulse.functions.columns import MICROS_PER_HOUR, floor_micros, utc_day
 from shoppulse.functions.json_codec import parse_event_time
 
 MICROS_PER_SECOND = 1_000_000
@@ -77,37 +77,43 @@ def attribute_revenue(clicks: DataFrame, payments: DataFrame) -> DataFrame:
     at the same time, the smallest referrer counts. Payments without a touch are credited to
     the NULL referrer, so both counts add up to all payments.
 
-    Clicks and payments are first reduced to one row per user and second. The touches so
-    far are then found within each user's day, and those of earlier days are carried in from
-    one row per day, so that not even the busiest user's history has to pass through one task.
+    The latest touch is first looked for within the hour of the payment. Each user's hours are
+    then summed up, payments by the channel found, and get what earlier hours lack from one
+    row or a few per hour. So not even the busiest user's history has to pass through one task.
     """
-    us = F.unix_micros("ts")
     touches = clicks.where("username is not null and ts is not null and referrer is not null").select(
-        "username",
-        floor_micros("ts", MICROS_PER_SECOND).alias("second"),
-        F.struct(us.alias("order"), "referrer").alias("first"),
-        F.struct((-us).alias("order"), "referrer").alias("last"),  # the latest has the smallest order
-        F.lit(0).alias("paid"),
+        "username", F.unix_micros("ts").alias("at"), "referrer", F.lit(None).cast("double").alias("amount")
     )
-    paid = payments.select("username", floor_micros(payment_time("ts"), MICROS_PER_SECOND).alias("second"), F.lit(1).alias("paid"), "amount")
-    seconds = (
-        touches.unionByName(paid, allowMissingColumns=True)
-        .groupBy("username", "second")
-        .agg(F.min("first").alias("first"), F.min("last").alias("last"), F.sum("paid").alias("paid"), F.sum("amount").alias("amount"))
-        .withColumn("day", F.floor(F.col("second") / MICROS_PER_DAY))
+    end_of_second = floor_micros(payment_time("ts"), MICROS_PER_SECOND) + MICROS_PER_SECOND - 1
+    paid = payments.select("username", end_of_second.alias("at"), F.lit(None).cast("string").alias("referrer"), "amount")
+    at, is_payment = F.col("at"), F.col("referrer").isNull()
+    events = touches.unionByName(paid).select(
+        # Payments at an unknown time have no touches. They stay apart by input task, as there can be many of one user.
+        F.when(at.isNotNull(), F.col("username")).alias("username"),
+        F.coalesce(at - F.pmod(at, F.lit(MICROS_PER_HOUR)), F.spark_partition_id()).alias("hour"),
+        "at",
+        "referrer",
+        "amount",
     )
-    within = Window.partitionBy("username", "day").orderBy("second")
-    earlier = Window.partitionBy("username").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = seconds.groupBy("username", "day").agg(F.min("first").alias("first"), F.min("last").alias("last"))
-    carried = days.where("username is not null and day is not null").select(
-        "username", "day", F.min("first").over(earlier).alias("first_before"), F.min("last").over(earlier).alias("last_before")
-    )
-    credited = (
-        seconds.withColumns({"first": F.min("first").over(within), "last": F.min("last").over(within)})
-        .where("paid > 0")
-        .join(carried, ["username", "day"], "left")
-        .select(F.least("first", "first_before")["referrer"].alias("first"), F.least("last", "last_before")["referrer"].alias("last"), "paid", "amount")
+    # Of touches at the same time, the smallest referrer comes last, and payments after all of them.
+    in_hour = Window.partitionBy("username", "hour").orderBy("at", F.desc_nulls_last("referrer"))
+    latest = F.last("referrer", True).over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hours = (
+        events.withColumn("latest", F.when(is_payment, latest))
+        .groupBy("username", "hour", "latest")
+        .agg(
+            F.min(F.when(~is_payment, F.struct(at, "referrer")))["referrer"].alias("first"),
+            F.min(F.when(~is_payment, F.struct(-at, "referrer")))["referrer"].alias("last"),
+            F.count_if(is_payment).alias("paid"),
+            F.sum("amount").alias("amount"),
+        )
     )
+    by_hour = Window.partitionBy("username").orderBy("hour")
+    before = by_hour.rangeBetween(Window.unboundedPreceding, -1)
+    until_now = by_hour.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Payments with a touch in their own hour come after the first touch of that hour.
+    first = F.when(F.col("latest").isNull(), F.first("first", True).over(before)).otherwise(F.first("first", True).over(until_now))
+    credited = hours.select(first.alias("first"), F.coalesce("latest", F.last("last", True).over(before)).alias("last"), "paid", "amount").where("paid > 0")
     nothing, no_amount = F.lit(0).cast("long"), F.lit(None).cast("double")
     names = ("referrer", "first_payments", "first_amount", "last_payments", "last_amount")
     by_first = F.struct(*(c.alias(n) for c, n in zip((F.col("first"), F.col("paid"), F.col("amount"), nothing, no_amount), names)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,39 @@ def test_touches_of_earlier_days_and_equal_times(spark):
     assert got == {("a", 2, 3.0, 0, None), ("c", 0, None, 2, 3.0), (None, 3, 12.0, 3, 12.0)}
 
 
+def test_touches_within_the_hour_and_before(spark):
+    clicks = spark.sql(
+        """select * from values
+        ('u', timestamp'2026-02-01 10:10:00Z', 'a'), ('u', timestamp'2026-02-01 10:30:00Z', 'b'), ('u', timestamp'2026-02-01 10:30:00Z', 'c'),
+        ('u', timestamp'2026-02-01 10:50:00Z', 'a'), ('u', timestamp'2026-02-01 10:59:59.999999Z', 'd'), ('u', timestamp'2026-02-01 12:30:00Z', 'e'),
+        ('v', timestamp'2026-02-01 10:30:00Z', 'e'), ('v', cast(null as timestamp), 'f'), ('', timestamp'2026-02-01 10:00:00Z', '') as t(username, ts, referrer)"""
+    )
+    payments = [
+        ("u", "2026-02-01 10:09:59", 1.0), ("u", "2026-02-01 10:20:00", 2.0), ("u", "2026-02-01 10:30:00", 4.0), ("u", "2026-02-01 10:30:00", 4.0),
+        ("u", "2026-02-01 10:55:00", None), ("u", "2026-02-01 10:59:59", 8.0), ("u", "2026-02-01 11:00:00", 16.0), ("u", "2026-02-01 12:00:00", 32.0),
+        ("v", "2026-02-01 10:00:00", 64.0), ("v", "soon", 128.0), (None, "soon", 256.0), (None, "2026-02-01 10:40:00", None), ("", "2026-02-01 10:00:00", None),
+    ]
+    paid = spark.createDataFrame(payments, "username string, ts string, amount double").repartition(3)
+    got = {tuple(r) for r in purchases.attribute_revenue(clicks, paid).collect()}
+    assert got == {
+        ("a", 7, 66.0, 2, 2.0), ("b", 0, None, 2, 8.0), ("d", 0, None, 3, 56.0), ("", 1, None, 1, None), (None, 5, 449.0, 5, 449.0)
+    }
+
+
+def test_attribution_without_clicks_or_payments(spark, small_tables):
+    clicks, payments = (read_table(spark, small_tables, name) for name in ("web_clicks", "web_payments"))
+    assert purchases.attribute_revenue(clicks, payments.limit(0)).count() == 0
+    only = purchases.attribute_revenue(clicks.limit(0), payments).collect()
+    assert [(r.referrer, r.first_payments, r.last_payments) for r in only] == [(None, payments.count(), payments.count())]
+
+
+def test_attribution_reads_each_table_once_and_shuffles_events_once(spark, small_tables):
+    plan = plans.channel_attribution_job(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+    # Events by user and hour, then a user's hours, then the channels.
+    assert len(re.findall(r"Exchange (\w+)", plan)) == 3 and "Join" not in plan
+
+
 def test_cohorts_of_returning_customers(spark):
     # Made-up events around a week's end: 2026-02-08 is a Sunday.
     orders = spark.sql(
