broker_monitoring_job: shuffle five ticks of a series in one row

Symptom: The job shuffled many times the size of its points, 100 MB written and 156 MB read for 180,000 points.
Evidence: The snapshot copied each point to its five ticks before the shuffle, with all labels of its series each time: 893,517 rows. The rules then shuffled one row per tick again, 1.4 million.
Fix: A row of the snapshot, and of the sums of the rules, now holds five neighbouring ticks side by side and is spread out after the shuffle. A point goes into two rows at most. Partial aggregation before the shuffle stays.
Effect: at 1 GB of input CPU 398 -> 438 s, shuffle 1.13 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.09 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 285 MB; at 6 GB of input CPU 1463 -> 1172 s, shuffle 7.12 -> 2.72 GB, spill 1.70 -> 0.00 GB, read 0.81 -> 0.57 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 973 -> 1074 MB; with hot keys, at 1 GB of input CPU 384 -> 391 s, shuffle 1.13 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 285 MB.

@@ -8,9 +8,11 @@ count a series once per scrape.
 
 The snapshot assigns every sample to the ticks whose look-back range holds it
 (five ticks for a 5-minute look-back and 1-minute step) and keeps the latest
-sample per (tick, series) with ``max_by``. That is one hash aggregation whose
-partial, map-side step collapses a series' neighbouring samples before the
-shuffle, so a series with a very large share of the samples is no hot spot.
+sample per tick and series. A row of that aggregation holds as many ticks as a
+look-back has, one after the other, so a sample goes into two rows at most and the
+labels of a series are shuffled once for all of them. The partial, map-side step
+collapses a series' neighbouring samples before the shuffle, so a series with a
+very large share of the samples is no hot spot.
 """
 
 from __future__ import annotations
@@ -45,15 +47,31 @@ def metric_snapshot(
     lookback = lookback_minutes * MICROS_PER_MINUTE
     if lookback % step:
         raise ValueError("lookback must be a whole number of steps")
-    first_tick = _next_multiple(F.unix_micros(F.col("ts")), step)
-    n_ticks = lookback // step
-    ticks = F.array(*[first_tick + F.lit(i * step) for i in range(n_ticks)])
-    assigned = samples.where(F.col("ts").isNotNull()).select(
-        "metric", *labels, "ts", "value", F.explode(ticks).alias("tick_us")
-    )
-    order = F.struct("ts", "value") if largest_of_equal else F.col("ts")
-    latest = assigned.groupBy("tick_us", "metric", *labels).agg(F.max_by("value", order).alias("value"))
-    return latest.select(F.timestamp_micros("tick_us").alias("eval_ts"), "metric", *labels, "value")
+    timed = samples.where(F.col("ts").isNotNull()).withColumn("first_tick", _next_multiple(F.unix_micros(F.col("ts")), step))
+    first, last = F.col("first_tick"), F.col("first_tick") + (lookback - step)
+    ranges = F.array_distinct(F.array(first - F.pmod(first, F.lit(lookback)), last - F.pmod(last, F.lit(lookback))))
+    assigned = timed.select("metric", *labels, "ts", "value", "first_tick", F.explode(ranges).alias("tick_us"))
+    values = []
+    for i, offset in enumerate(range(0, lookback, step)):
+        counts = (F.col("tick_us") + offset).between(first, last)
+        if largest_of_equal:
+            latest = F.max(F.when(counts, F.struct("ts", "value")))["value"]
+        else:
+            latest = F.max_by("value", F.when(counts, F.col("ts")))
+        values += [latest.alias(f"value_{i}"), F.bool_or(counts).alias(f"present_{i}")]
+    series = ["metric", *labels]
+    # Comparing structs makes Spark sort by these keys. Rows of one series then lie together and compress well.
+    keys = [*series, "tick_us"] if largest_of_equal else ["tick_us", *series]
+    return _one_row_per_tick(assigned.groupBy(*keys).agg(*values), series, range(0, lookback, step))
+
+
+def _one_row_per_tick(rows: DataFrame, keys: Sequence[str], offsets: Sequence[int]) -> DataFrame:
+    """(eval_ts, keys, value) from rows with a ``value_<i>`` for each i-th offset from ``tick_us``, where ``present_<i>``."""
+    entries = [
+        F.struct(F.timestamp_micros(F.col("tick_us") + offset).alias("eval_ts"), F.col(f"value_{i}").alias("value"), F.col(f"present_{i}").alias("present"))
+        for i, offset in enumerate(offsets)
+    ]
+    return rows.select(*keys, F.inline(F.array(*entries))).where("present").select("eval_ts", *keys, "value")
 
 
 def _next_multiple(us: Column, step: int) -> Column:
@@ -161,7 +179,15 @@ def recording_rules(snapshot: DataFrame, rules: Sequence[RecordingRule] = BROKER
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return rows.groupBy("record", "eval_ts", *OUTPUT_LABELS).agg(F.sum("value").alias("value"))
+    # A row sums up five minutes side by side, as a series mostly has values at neighbouring ticks.
+    us, minutes = F.unix_micros("eval_ts"), range(5)
+    minute = F.floor(F.pmod(us, F.lit(len(minutes) * MICROS_PER_MINUTE)) / MICROS_PER_MINUTE)
+    placed = rows.withColumn("minute", minute).withColumn("tick_us", us - F.col("minute") * MICROS_PER_MINUTE)
+    sums = [F.sum(F.when(F.col("minute") == i, F.col("value"))).alias(f"value_{i}") for i in minutes]
+    present = [F.bool_or(F.col("minute") == i).alias(f"present_{i}") for i in minutes]
+    summed = placed.groupBy("record", "tick_us", *OUTPUT_LABELS).agg(*sums, *present)
+    recorded = _one_row_per_tick(summed, ["record", *OUTPUT_LABELS], [i * MICROS_PER_MINUTE for i in minutes])
+    return recorded.select("record", "eval_ts", *OUTPUT_LABELS, "value")
 
 
 def rule_metrics(rules: Sequence[RecordingRule]) -> list[str]:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoppulse import schemas
 from shoppulse.operators import metrics as m
@@ -27,6 +29,58 @@ def test_sample_on_a_tick_counts_for_five_ticks(spark):
     assert [t.minute for t in ticks] == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("step,lookback,largest", [(1, 5, True), (1, 5, False), (2, 6, True), (3, 3, False)])
+def test_snapshot_against_a_plain_search(spark, step, lookback, largest):
+    # Made-up samples around midnight of 1970-01-01, some of them on a tick, copied, or without a value.
+    rng = random.Random(step)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    seconds = [rng.choice([rng.randrange(-1800, 1800), 60 * rng.randrange(-30, 30)]) for _ in range(60)]
+    value = {(s, t): rng.choice([None, float("nan"), rng.random()]) for s in seconds for t in ("t", None)}
+    rows = [("m", None, "1", rng.choice(["t", None]), "0", s) for s in seconds * 2]
+    samples = [(*r[:5], epoch + dt.timedelta(seconds=r[5]), value[r[5], r[3]]) for r in rows]
+    if largest:
+        samples += [(*r[:6], -1.0) for r in samples]
+    samples.append(("m", None, "1", "t", "0", None, 1.0))
+    want = {}
+    for minute in range(-60, 60, step):
+        tick = epoch + dt.timedelta(minutes=minute)
+        for topic in ("t", None):
+            held = [(r[5], r[6] is not None, str(r[6]) == "nan", r[6]) for r in samples if r[3] == topic and r[5] and tick - dt.timedelta(minutes=lookback) < r[5] <= tick]
+            if held:
+                want[tick, topic] = str(max(held, key=lambda h: (*h[:3], 0.0 if h[2] else h[3] or 0.0))[3])
+    got = m.metric_snapshot(_samples(spark, samples), step, lookback, largest_of_equal=largest).select((F.unix_seconds("eval_ts") / 60).cast("int"), "topic", "value").collect()
+    assert len(got) == len(want)
+    assert {(epoch + dt.timedelta(minutes=r[0]), r[1]): str(r[2]) for r in got} == want
+
+
+@pytest.mark.parametrize("largest", [True, False])
+def test_snapshot_shuffles_a_sample_at_most_twice(spark, largest):
+    def shuffled(plan) -> int:
+        written = plan.metrics().get("shuffleRecordsWritten")
+        children = plan.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(shuffled(children.apply(i)) for i in range(children.size()))
+
+    samples = _samples(spark, [("log_size", "c", "1", "t", "0", _t(hour, 7), 1.0) for hour in range(20)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        snapshot = m.metric_snapshot(samples, largest_of_equal=largest)
+        assert len(snapshot.collect()) == 100
+        assert shuffled(snapshot._jdf.queryExecution().executedPlan()) == 40
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_rules_keep_every_tick_and_groups_without_a_value(spark):
+    ticks = [_t(0, 59), _t(1, 0), _t(1, 4), _t(1, 5), _t(1, 5, 30)]
+    rows = [(tick, "log_size", "c", None, "t", "0", value) for tick in ticks for value in (None, float(tick.minute), 1.0)]
+    rows.append((_t(1, 1), "log_size", None, None, "t", "0", None))
+    snapshot = spark.createDataFrame(rows, "eval_ts timestamp, metric string, kafka_cluster_id string, kafka_broker_id string, topic string, partition string, value double")
+    got = m.recording_rules(snapshot, [m.RULES_BY_NAME["log_size_by_broker"]]).select(F.unix_seconds("eval_ts"), "kafka_cluster_id", "value").collect()
+    assert len(got) == 6
+    assert {tuple(r) for r in got} == {(int(tick.timestamp()), "c", tick.minute + 1.0) for tick in ticks} | {(int(_t(1, 1).timestamp()), None, None)}
+
+
 def test_latest_sample_wins_and_copies_count_once(spark):
     s = _samples(
         spark,
